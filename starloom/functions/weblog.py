@@ -4,8 +4,14 @@ Line layout (a space, or Apache's colon, between date and time)::
 
     ip - user [dd/Mon/yyyy HH:MM:SS +zzzz] "request" status size "referrer" "agent"
 
-Everything here is a built-in expression, so parsing runs inside whole-stage
-code generation with no Python in the loop.
+A line is valid when it matches ``STRICT_PATTERN`` and its bracket time is a
+real calendar time.  Validity costs one regex pass; the fields of a valid
+line are then cut out with plain substring operations, because the strict
+match fixes where every field starts and ends: the bracket is the first
+" [" (the tokens before it hold no spaces) and has a fixed width, and the
+quoted fields after it hold no double quotes.  The rejection reason is
+computed only for lines that fail.  Everything is a built-in expression, so
+parsing stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -14,9 +20,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ip, ident, user, [bracket], "request", status, size, "referrer", "agent"
-LINE_PATTERN = r'^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$'
+LAYOUT_PATTERN = r'^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$'
 # day/Mon/year, space or colon, HH:MM:SS, space, sign and four offset digits
-TIME_PATTERN = r"^(\d{2})/([A-Za-z]{3})/(\d{4})[ :](\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})$"
+TIME_PATTERN = r"\d{2}/[A-Za-z]{3}/\d{4}[ :]\d{2}:\d{2}:\d{2} [+-]\d{4}"
+STATUS_PATTERN = r"[+-]?\d{1,18}"
+# The layout with the bracket time and the status held to their shapes.
+STRICT_PATTERN = (
+    r'^\S+ \S+ \S+ \[' + TIME_PATTERN + r'\] "[^"]*" ' + STATUS_PATTERN + r' \S+ "[^"]*" "[^"]*"$'
+)
+BRACKET_WIDTH = 26  # len("dd/Mon/yyyy HH:MM:SS +zzzz")
 # English month abbreviations, in calendar order.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
@@ -29,9 +41,21 @@ def month_number(abbrev: Column) -> Column:
     return F.element_at(F.create_map(*pairs), F.upper(abbrev))
 
 
-def offset_seconds(sign: Column, hours: Column, minutes: Column) -> Column:
-    magnitude = hours.cast("int") * 3600 + minutes.cast("int") * 60
-    return F.when(sign == "-", -magnitude).otherwise(magnitude)
+def clock_time(text: Column, pos: Column) -> tuple[Column, Column]:
+    """(local clock time, offset in seconds) of a bracket time starting at ``pos``.
+
+    The clock time is NULL when the date or time is not a real one (31 Feb).
+    """
+    def part(offset: int, length: int) -> Column:
+        return text.substr(pos + offset, F.lit(length))
+
+    local = F.try_make_timestamp_ntz(
+        part(7, 4).try_cast("int"), month_number(part(3, 3)), part(0, 2).try_cast("int"),
+        part(12, 2).try_cast("int"), part(15, 2).try_cast("int"), part(18, 2).try_cast("int"),
+    )
+    magnitude = part(22, 2).try_cast("int") * 3600 + part(24, 2).try_cast("int") * 60
+    offset = F.when(part(21, 1) == "-", -magnitude).otherwise(magnitude)
+    return local, offset
 
 
 def device_of(agent: Column) -> Column:
@@ -39,68 +63,52 @@ def device_of(agent: Column) -> Column:
     return F.trim(F.substring_index(F.substring_index(agent, ";", 1), "(", -1))
 
 
-_SEP = "\u0001"
-
-
-def regex_groups(col: Column, pattern: str, n: int) -> Column:
-    """Groups 1..n of ``pattern`` as an array, in one regex pass; NULL when no match.
-
-    A single replace-and-split evaluates the pattern once per row instead of
-    once per extracted field.
-    """
-    template = _SEP.join(f"${i}" for i in range(1, n + 1))
-    return F.when(col.rlike(pattern), F.split(F.regexp_replace(col, pattern, template), _SEP, -1))
-
-
-def parse_groups(logs: Column) -> dict[str, Column]:
-    """Stage one of parsing: the line's and the bracket time's regex groups."""
-    line = regex_groups(logs, LINE_PATTERN, 9)
-    return {"__line": line, "__time": regex_groups(F.element_at(line, 4), TIME_PATTERN, 9)}
+def _quoted(rest: Column, n: int) -> Column:
+    """The n-th double-quoted field of ``rest`` (which starts with a quote)."""
+    return F.substring_index(F.substring_index(rest, '"', 2 * n), '"', -1)
 
 
-def parse_fields(line: Column, tparts: Column, offset_mode: str = "utc") -> dict[str, Column]:
-    """Stage two: typed fields, validity and rejection reason from the groups.
+def line_fields(logs: Column, offset_mode: str = "utc") -> dict[str, Column]:
+    """Fields of a line that matches ``STRICT_PATTERN``; validity included.
 
     ``offset_mode="utc"`` subtracts the zone offset (true UTC); ``"add"`` adds
     it to the clock time, reproducing the source load's arithmetic.
     """
     if offset_mode not in ("utc", "add"):
         raise ValueError("offset_mode must be 'utc' or 'add'")
+    start = F.instr(logs, " [") + 2
+    local, offset = clock_time(logs, start)
+    shift = -offset if offset_mode == "utc" else offset
+    head = F.substring_index(logs, " [", 1)  # "ip ident user"
+    rest = logs.substr(start + BRACKET_WIDTH + 2, F.lit(1 << 30))  # from the request's quote
+    numbers = F.trim(F.substring_index(F.substring_index(rest, '"', 3), '"', -1))  # "status size"
+    size_txt = F.substring_index(numbers, " ", -1)
+    agent = _quoted(rest, 3)
+    return {
+        "valid": logs.rlike(STRICT_PATTERN) & local.isNotNull(),
+        "client_ip": F.substring_index(logs, " ", 1),
+        "user_name": F.substring_index(head, " ", -1),
+        "time": F.timestamp_add("SECOND", shift, local),
+        "request": _quoted(rest, 1),
+        "url": _quoted(rest, 2),
+        "response": F.substring_index(numbers, " ", 1).try_cast("bigint"),
+        "request_size": F.when(size_txt.rlike(r"^[+-]?\d{1,18}$"), size_txt.try_cast("bigint")),
+        "user_agent": agent,
+        "device": device_of(agent),
+    }
 
-    def g(i: int) -> Column:
-        return F.element_at(line, i)
-
-    def t(i: int) -> Column:
-        return F.element_at(tparts, i)
 
-    local = F.try_make_timestamp_ntz(
-        t(3).cast("int"), month_number(t(2)), t(1).cast("int"),
-        t(4).cast("int"), t(5).cast("int"), t(6).cast("int"),
-    )
-    shift = offset_seconds(t(7), t(8), t(9))
-    if offset_mode == "utc":
-        shift = -shift
-    parsed_time = F.timestamp_add("SECOND", shift, local)
-    response = F.when(g(6).rlike(r"^[+-]?\d{1,18}$"), g(6).cast("bigint"))
-    request_size = F.when(g(7).rlike(r"^[+-]?\d{1,18}$"), g(7).cast("bigint"))
-    reason = (
-        F.when(line.isNull(), F.lit("layout"))
-        .when(parsed_time.isNull(), F.lit("time"))
-        .when(response.isNull(), F.lit("number"))
+def rejection_reason(logs: Column) -> Column:
+    """Why a line is invalid: 'layout', 'time' or 'number' (evaluate on invalid lines only)."""
+    bracket = F.regexp_extract(logs, LAYOUT_PATTERN, 4)
+    status = F.regexp_extract(logs, LAYOUT_PATTERN, 6)
+    local, _ = clock_time(bracket, F.lit(1))
+    return (
+        F.when(~logs.rlike(LAYOUT_PATTERN), F.lit("layout"))
+        .when(~bracket.rlike("^" + TIME_PATTERN + "$") | local.isNull(), F.lit("time"))
+        .when(~status.rlike("^" + STATUS_PATTERN + "$"), F.lit("number"))
+        .otherwise(F.lit("layout"))
     )
-    return {
-        "valid": reason.isNull(),
-        "reason": reason,
-        "client_ip": g(1),
-        "user_name": g(3),
-        "time": parsed_time,
-        "request": g(5),
-        "url": g(8),
-        "response": response,
-        "request_size": request_size,
-        "user_agent": g(9),
-        "device": device_of(g(9)),
-    }
 
 
 def format_ipv4(n: Column) -> Column:

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.weblog import (
+    device_of,
     format_ipv4,
     format_log_time,
-    parse_fields,
-    parse_groups,
+    line_fields,
+    rejection_reason,
 )
 
 PARSED_COLUMNS = (
@@ -28,28 +29,35 @@ def parse_lines(lines: DataFrame, offset_mode: str = "utc") -> DataFrame:
 
     Fields are NULL on invalid lines; ``logs`` always keeps the raw text.
     """
-    staged = lines.select("logs", *[c.alias(n) for n, c in parse_groups(F.col("logs")).items()])
-    fields = parse_fields(F.col("__line"), F.col("__time"), offset_mode)
-    valid = fields["valid"]
-    out = [F.col("logs"), valid.alias("valid"), fields["reason"].alias("reason")]
-    for name in PARSED_COLUMNS[:-1]:
-        out.append(F.when(valid, fields[name]).alias(name))
-    return staged.select(*out)
+    f = line_fields(F.col("logs"), offset_mode)
+    valid = f["valid"]
+    out = [
+        F.col("logs"), valid.alias("valid"),
+        F.when(~valid, rejection_reason(F.col("logs"))).alias("reason"),
+    ]
+    out += [F.when(valid, f[name]).alias(name) for name in PARSED_COLUMNS[:-1]]
+    return lines.select(*out)
 
 
 def valid_parsed(lines: DataFrame, offset_mode: str = "utc") -> DataFrame:
-    """Valid lines only, in the parsed web-log table layout."""
-    return parse_lines(lines, offset_mode).where("valid").select(*PARSED_COLUMNS)
+    """Valid lines only, in the parsed web-log table layout.
+
+    The cheap validity test filters first; fields are cut only from lines
+    that passed it.
+    """
+    f = line_fields(F.col("logs"), offset_mode)
+    return lines.where(f["valid"]).select(
+        *[f[name].alias(name) for name in PARSED_COLUMNS[:-1]], F.col("logs")
+    )
 
 
 def quarantined(lines: DataFrame) -> DataFrame:
     """Lines that cannot be parsed, with the reason: layout, time or number."""
-    return parse_lines(lines).where(~F.col("valid")).select("logs", "reason")
+    f = line_fields(F.col("logs"))
+    return lines.where(~f["valid"]).select("logs", rejection_reason(F.col("logs")).alias("reason"))
 
 
 def extract_device(agents: DataFrame, agent_col: str = "user_agent") -> DataFrame:
-    from starloom.functions.weblog import device_of
-
     return agents.withColumn("device", device_of(F.col(agent_col)))
 
 

@@ -165,6 +165,7 @@ class Warehouse:
         self.run = run
         self.store = TableStore(spark, f"{self.root}/tables")
         self.audit = AuditLog(spark, f"{self.root}/audit")
+        self.last_fact_candidate: str | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, run: LoadRun = DEFAULT_RUN) -> "Warehouse":
@@ -306,3 +307,86 @@ class Warehouse:
 def _stage(snapshot: DataFrame, spec: DimensionSpec):
     staged = snapshot.select(*spec.business_columns)
     return staged, staged.count()
+
+
+# -- guarded publication and incremental facts ------------------------------------------
+def publish_if_valid(
+    warehouse: Warehouse, table: str, candidate: DataFrame, key_cols: tuple[str, ...] = ("row_key",),
+    job_name: str | None = None,
+) -> bool:
+    """Write ``candidate`` apart, check its key, and publish it only if the check passes.
+
+    The check (key unique and never NULL) runs on the written candidate, so
+    what is checked is exactly what would be published.  On failure the
+    previous version stays current and the failure is logged.
+    """
+    from starloom.operators.quality import check_primary_key
+
+    job_name = job_name or f"publish_{table}"
+
+    def body(steps: StepRunner) -> LoadOutcome:
+        path = steps.run(1, "write candidate", lambda: (warehouse.store.write_candidate(table, candidate), None))
+        written = warehouse.spark.read.parquet(path)
+
+        def check():
+            bad = check_primary_key(written, table, key_cols).agg(F.count(F.lit(1))).first()[0]
+            if bad:
+                raise LoadFailed("KEY_CHECK_FAILED", f"{bad} key values of {table} are repeated or NULL")
+            return None, 0
+
+        steps.run(2, "check candidate", check)
+        rows = written.count()
+        steps.run(3, "publish", lambda: (warehouse.store.publish(table, path, rows), rows))
+        return LoadOutcome(job_name, "Completed", rows, path)
+
+    return warehouse._job(job_name, body).status == "Completed"
+
+
+def facts_for_lines(
+    orders: DataFrame, items: DataFrame, channel: Channel, buyer_dim: DataFrame, product_dim: DataFrame
+) -> DataFrame:
+    """Resolvable fact rows for a batch of item rows (totals summed over the batch's lines)."""
+    lines = order_lines(orders, price_lines(items), channel)
+    spec, fact_keys, dim_keys = BUYER_DIMENSION[channel.name]
+    with_buyer = lookup_version(lines, buyer_dim, fact_keys, dim_keys, "datetime_of_order", "__buyer_key")
+    with_product = lookup_version(
+        with_buyer, product_dim, (channel.seller_col, "product_id"), ("company_cuit", "product_id"),
+        "datetime_of_order", "__product_key",
+    )
+    resolved = F.col("__buyer_key").isNotNull() & F.col("__product_key").isNotNull()
+    return _fact_projection(with_product, channel, resolved).where("resolved").drop("resolved")
+
+
+def upsert_facts(
+    warehouse: Warehouse, table: str, batch_facts: DataFrame, batch_id: str, key: str = "order_item_id"
+) -> bool:
+    """Merge a batch of fact rows into ``table`` by ``key``; returns False if already applied.
+
+    Rows of the batch replace existing rows with the same key, new keys are
+    inserted, nothing is deleted.  The merged table is written as a new
+    version and published; the batch id is recorded so a rerun is a no-op.
+    """
+    applied_path = f"{warehouse.root}/applied_batches"
+    try:
+        seen = warehouse.spark.read.parquet(applied_path).where(
+            (F.col("table_name") == table) & (F.col("batch_id") == batch_id)
+        ).count()
+    except Exception:
+        seen = 0
+    if seen:
+        return False
+    batch = batch_facts.dropDuplicates([key])
+    current = warehouse.store.current_path(table)
+    if current:
+        existing = warehouse.spark.read.parquet(current).select(*batch.columns)
+        kept = existing.join(batch.select(key), key, "left_anti").select(*batch.columns)
+        merged = kept.unionByName(batch)
+    else:
+        merged = batch
+    path = warehouse.store.write_candidate(table, merged)
+    rows = warehouse.spark.read.parquet(path).count()
+    warehouse.store.publish(table, path, rows)
+    warehouse.spark.createDataFrame(
+        [(table, batch_id, dt.datetime.now())], "table_name string, batch_id string, applied_at timestamp_ntz"
+    ).coalesce(1).write.mode("append").parquet(applied_path)
+    return True
