@@ -174,3 +174,38 @@ def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     j = grid.join(F.broadcast(counts), ["table_name", "check_name"], "left")
     v = F.coalesce(F.col("v"), F.lit(0)).cast("bigint")
     return j.select("table_name", "check_name", v.alias("violations"), (v == 0).alias("passed"))
+
+
+# -- reference SQL (DuckDB) stating what the checks return ----------------------------------
+NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    + ("CAST(" + " || '|' || ".join(f"CAST({k} AS VARCHAR)" for k in PRIMARY_KEYS[t]) + " AS VARCHAR)"
+       if len(PRIMARY_KEYS[t]) > 1 else f"CAST({PRIMARY_KEYS[t][0]} AS VARCHAR)")
+    + f" AS row_id FROM {t} WHERE {c} IS NULL"
+    for t in SOURCE_TABLES for c in REQUIRED[t]
+)
+
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, key_value, COUNT(*) AS occurrences FROM ("
+    f"SELECT " + " || '|' || ".join(f"CAST({k} AS VARCHAR)" for k in PRIMARY_KEYS[t]) + f" AS key_value FROM {t}"
+    f") GROUP BY key_value HAVING key_value IS NULL OR COUNT(*) > 1"
+    for t in SOURCE_TABLES
+)
+
+ORPHAN_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{r.name}' AS reference, CAST(c.{PRIMARY_KEYS[r.child][0]} AS VARCHAR) AS row_id, "
+    + " || '|' || ".join(f"CAST(c.{k} AS VARCHAR)" for k in r.child_cols)
+    + f" AS missing_value FROM {r.child} c WHERE "
+    + " AND ".join(f"c.{k} IS NOT NULL" for k in r.child_cols)
+    + f" AND NOT EXISTS (SELECT 1 FROM {r.parent} p WHERE "
+    + " AND ".join(f"p.{pk} = c.{ck}" for pk, ck in zip(r.parent_cols, r.child_cols)) + ")"
+    for r in REFERENCES
+)
+
+DOMAIN_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{r.column}' AS column_name, CAST({PRIMARY_KEYS[t][0]} AS VARCHAR) AS row_id, "
+    f"CAST({r.column} AS VARCHAR) AS value FROM {t} WHERE "
+    + (f"({r.column} < 0 OR {r.column} >= 4294967296)" if r.kind == "uint32"
+       else f"{r.column} < 0" if r.kind == "non_negative" else f"length({r.column}) > {r.limit}")
+    for t in SOURCE_TABLES for r in DOMAINS[t]
+)

@@ -497,3 +497,266 @@ def fact_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
             (F.col("source_lines") - F.col("fact_lines")).alias("unresolved_lines"), "header_missing",
         ))
     return parts[0].unionByName(parts[1])
+
+
+# -- reference SQL (DuckDB) stating what the jobs above return ---------------------------
+_LINES_CTE = """
+WITH b2b_l AS (
+  SELECT order_item_id, order_id, supplier_id AS seller_id, product_id, price, quantity,
+         CAST(price AS BIGINT) * CAST(quantity AS BIGINT) AS total_item_value
+  FROM (SELECT DISTINCT ON (order_item_id) * FROM b2b_order_items)
+), b2c_l AS (
+  SELECT order_item_id, order_id, company_id AS seller_id, product_id, price, quantity,
+         CAST(price AS BIGINT) * CAST(quantity AS BIGINT) AS total_item_value
+  FROM (SELECT DISTINCT ON (order_item_id) * FROM b2c_order_items)
+), b2b_h AS (
+  SELECT o.order_id, o.company_id AS buyer_id, o.datetime_of_order,
+         CASE WHEN s.n IS NOT NULL THEN s.line_sum ELSE o.total_order_value END AS total_order_value,
+         COALESCE(s.n, 0) AS line_count
+  FROM b2b_orders o LEFT JOIN (
+    SELECT order_id, CAST(SUM(total_item_value) AS BIGINT) AS line_sum, COUNT(*) AS n FROM b2b_l GROUP BY order_id
+  ) s USING (order_id)
+), b2c_h AS (
+  SELECT o.order_id, o.customer_id AS buyer_id, o.datetime_of_order,
+         CASE WHEN s.n IS NOT NULL THEN s.line_sum ELSE o.total_order_value END AS total_order_value,
+         COALESCE(s.n, 0) AS line_count
+  FROM b2c_orders o LEFT JOIN (
+    SELECT order_id, CAST(SUM(total_item_value) AS BIGINT) AS line_sum, COUNT(*) AS n FROM b2c_l GROUP BY order_id
+  ) s USING (order_id)
+), all_h AS (
+  SELECT 'b2b' AS channel, * FROM b2b_h UNION ALL SELECT 'b2c' AS channel, * FROM b2c_h
+), all_l AS (
+  SELECT 'b2b' AS channel, l.*, h.buyer_id, h.datetime_of_order, h.total_order_value
+  FROM b2b_l l JOIN b2b_h h USING (order_id)
+  UNION ALL
+  SELECT 'b2c' AS channel, l.*, h.buyer_id, h.datetime_of_order, h.total_order_value
+  FROM b2c_l l JOIN b2c_h h USING (order_id)
+)
+"""
+
+PRICED_LINES_SQL = _LINES_CTE + """
+SELECT 'b2b' AS channel, order_item_id, order_id, seller_id, product_id, price, quantity, total_item_value FROM b2b_l
+UNION ALL
+SELECT 'b2c', order_item_id, order_id, seller_id, product_id, price, quantity, total_item_value FROM b2c_l
+"""
+
+ORDER_TOTALS_SQL = _LINES_CTE + """
+SELECT channel, order_id, buyer_id, datetime_of_order, total_order_value, CAST(line_count AS BIGINT) AS line_count FROM all_h
+"""
+
+B2C_ORDER_LINES_SQL = _LINES_CTE + """
+SELECT order_item_id, order_id, buyer_id AS customer_id, datetime_of_order, total_order_value,
+       seller_id AS company_id, product_id, price, quantity, total_item_value
+FROM all_l WHERE channel = 'b2c'
+"""
+
+ALL_SALES_LINES_SQL = _LINES_CTE + """
+SELECT channel, order_item_id, order_id, buyer_id, seller_id, product_id, datetime_of_order, quantity,
+       total_item_value, total_order_value
+FROM all_l
+"""
+
+CATALOGUE_SQL = """
+SELECT cp.company_cuit, cp.product_id, p.product_name, c.category_name AS product_category, cp.uom,
+       cp.stock_quantity, cp.price
+FROM (SELECT DISTINCT ON (company_cuit, product_id) * FROM company_products) cp
+JOIN products p ON p.product_id = cp.product_id
+JOIN categories c ON c.category_id = p.product_category
+"""
+
+ORDER_TOTAL_MISMATCH_SQL = _LINES_CTE + """
+SELECT channel, order_id, delivered_total, line_sum, delivered_total - line_sum AS difference FROM (
+  SELECT 'b2b' AS channel, o.order_id, o.total_order_value AS delivered_total, CAST(s.line_sum AS BIGINT) AS line_sum
+  FROM b2b_orders o JOIN (SELECT order_id, SUM(total_item_value) AS line_sum FROM b2b_l GROUP BY order_id) s USING (order_id)
+  UNION ALL
+  SELECT 'b2c', o.order_id, o.total_order_value, CAST(s.line_sum AS BIGINT)
+  FROM b2c_orders o JOIN (SELECT order_id, SUM(total_item_value) AS line_sum FROM b2c_l GROUP BY order_id) s USING (order_id)
+) WHERE delivered_total IS NULL OR delivered_total IS DISTINCT FROM line_sum
+"""
+
+REPEATED_ITEM_ROWS_SQL = """
+SELECT 'b2b' AS channel, order_item_id, COUNT(*) AS copies,
+       COUNT(DISTINCT (order_id, supplier_id, product_id, price, quantity, total_item_value)) = 1 AS identical
+FROM b2b_order_items GROUP BY order_item_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'b2c', order_item_id, COUNT(*),
+       COUNT(DISTINCT (order_id, company_id, product_id, price, quantity, total_item_value)) = 1
+FROM b2c_order_items GROUP BY order_item_id HAVING COUNT(*) > 1
+"""
+
+MONTHLY_SALES_BY_CHANNEL_SQL = _LINES_CTE + """
+SELECT channel, month, COUNT(*) AS orders, CAST(SUM(lines) AS BIGINT) AS lines,
+       CAST(SUM(units) AS BIGINT) AS units, CAST(SUM(total) AS BIGINT) AS sales
+FROM (
+  SELECT channel, order_id, CAST(date_trunc('month', datetime_of_order) AS DATE) AS month, COUNT(*) AS lines,
+         SUM(quantity) AS units, ANY_VALUE(total_order_value) AS total
+  FROM all_l WHERE datetime_of_order IS NOT NULL GROUP BY channel, order_id, 3
+) GROUP BY channel, month
+"""
+
+SALES_BY_CATEGORY_SQL = _LINES_CTE + """
+SELECT CAST(year(l.datetime_of_order) AS INTEGER) AS year, c.category_name, COUNT(*) AS lines,
+       CAST(SUM(l.quantity) AS BIGINT) AS units, CAST(SUM(l.total_item_value) AS BIGINT) AS value
+FROM all_l l JOIN products p ON p.product_id = l.product_id JOIN categories c ON c.category_id = p.product_category
+WHERE l.datetime_of_order IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TOP_SELLERS_BY_REVENUE_SQL = _LINES_CTE + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC NULLS LAST, seller_id) AS INTEGER) AS rank, seller_id,
+       (SELECT name FROM companies WHERE cuit_number = seller_id) AS name, revenue, lines
+FROM (
+  SELECT seller_id, CAST(SUM(total_item_value) AS BIGINT) AS revenue, COUNT(*) AS lines
+  FROM (SELECT seller_id, total_item_value FROM b2b_l UNION ALL SELECT seller_id, total_item_value FROM b2c_l)
+  GROUP BY seller_id
+) ORDER BY revenue DESC NULLS LAST, seller_id LIMIT 20
+"""
+
+TOP_B2B_BUYERS_SQL = _LINES_CTE + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY value DESC NULLS LAST, company_id) AS INTEGER) AS rank, company_id,
+       (SELECT name FROM companies WHERE cuit_number = company_id) AS name, orders, value
+FROM (SELECT buyer_id AS company_id, COUNT(*) AS orders, CAST(SUM(total_order_value) AS BIGINT) AS value
+      FROM b2b_h GROUP BY buyer_id)
+ORDER BY value DESC NULLS LAST, company_id LIMIT 20
+"""
+
+REVENUE_BY_COUNTRY_REGION_SQL = _LINES_CTE + """
+SELECT upper(trim(c.country)) AS country, upper(trim(c.region)) AS region, COUNT(DISTINCT h.buyer_id) AS customers,
+       COUNT(*) AS orders, CAST(SUM(h.total_order_value) AS BIGINT) AS value
+FROM b2c_h h JOIN customers c ON c.document_id = h.buyer_id
+GROUP BY 1, 2
+"""
+
+CUSTOMER_PURCHASE_SUMMARY_SQL = _LINES_CTE + """
+SELECT c.document_id, COALESCE(s.orders, 0) AS orders, s.first_order, s.last_order,
+       COALESCE(s.spend, 0) AS spend,
+       CAST(date_diff('day', CAST(s.last_order AS DATE), DATE '2023-01-01') AS INTEGER) AS days_since_last
+FROM customers c LEFT JOIN (
+  SELECT buyer_id, COUNT(*) AS orders, MIN(datetime_of_order) AS first_order, MAX(datetime_of_order) AS last_order,
+         CAST(SUM(total_order_value) AS BIGINT) AS spend
+  FROM b2c_h GROUP BY buyer_id
+) s ON s.buyer_id = c.document_id
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH m AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', datetime_of_order) AS DATE) AS month
+  FROM b2c_orders WHERE datetime_of_order IS NOT NULL
+), c AS (SELECT customer_id, MIN(month) AS cohort FROM m GROUP BY customer_id),
+s AS (SELECT cohort, COUNT(*) AS cohort_size FROM c GROUP BY cohort),
+a AS (
+  SELECT c.cohort, CAST(date_diff('month', c.cohort, m.month) AS INTEGER) AS months_after, COUNT(*) AS buyers
+  FROM m JOIN c USING (customer_id) GROUP BY 1, 2
+)
+SELECT a.cohort, a.months_after, a.buyers, s.cohort_size, a.buyers / s.cohort_size AS retention
+FROM a JOIN s USING (cohort) WHERE a.months_after BETWEEN 0 AND 12
+"""
+
+STOCK_VALUE_BY_SELLER_SQL = """
+SELECT cp.company_cuit, (SELECT name FROM companies WHERE cuit_number = cp.company_cuit) AS name,
+       COUNT(*) AS listings, CAST(SUM(stock_quantity) AS BIGINT) AS units,
+       CAST(SUM(CAST(stock_quantity AS BIGINT) * CAST(price AS BIGINT)) AS BIGINT) AS stock_value
+FROM company_products cp GROUP BY cp.company_cuit
+"""
+
+LATE_ARRIVING_ORDERS_SQL = """
+WITH o AS (
+  SELECT 'b2b' AS channel, order_id, datetime_of_order FROM b2b_orders WHERE datetime_of_order IS NOT NULL
+  UNION ALL
+  SELECT 'b2c', order_id, datetime_of_order FROM b2c_orders WHERE datetime_of_order IS NOT NULL
+), w AS (
+  SELECT *, MAX(datetime_of_order) OVER (PARTITION BY channel ORDER BY order_id
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+  FROM o
+)
+SELECT channel, order_id, datetime_of_order, high_water,
+       CAST(floor(date_diff('second', datetime_of_order, high_water) / 86400) AS INTEGER) AS lag_days
+FROM w WHERE datetime_of_order < high_water
+"""
+
+PRODUCT_COPURCHASE_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM b2c_order_items),
+s AS (SELECT product_id, COUNT(*) AS support FROM b GROUP BY product_id)
+SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS orders,
+       ANY_VALUE(sa.support) AS support_a, ANY_VALUE(sb.support) AS support_b
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN s sa ON sa.product_id = x.product_id JOIN s sb ON sb.product_id = y.product_id
+GROUP BY 1, 2 HAVING COUNT(*) >= 5
+"""
+
+WEEKDAY_WEEKEND_SALES_SQL = _LINES_CTE + """
+SELECT CASE WHEN dayofweek(datetime_of_order) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS weekend,
+       strftime(datetime_of_order, '%A') AS day, COUNT(*) AS orders, CAST(SUM(total_order_value) AS BIGINT) AS sales
+FROM all_h
+WHERE datetime_of_order IS NOT NULL AND CAST(datetime_of_order AS DATE) BETWEEN DATE '2000-01-01' AND DATE '2023-01-15'
+GROUP BY 1, 2
+"""
+
+WEEKLY_SALES_SQL = _LINES_CTE + """
+SELECT strftime(datetime_of_order, '%Y') AS year,
+       lpad(CAST(CAST(floor((dayofyear(CAST(datetime_of_order AS DATE) - CAST(dayofweek(datetime_of_order) AS INTEGER)) - 1) / 7) + 1 AS INTEGER) AS VARCHAR), 2, '0') AS week_of_year,
+       COUNT(*) AS orders, CAST(SUM(total_order_value) AS BIGINT) AS sales
+FROM all_h WHERE datetime_of_order IS NOT NULL GROUP BY 1, 2
+"""
+
+# Facts as a first load at 2023-01-15 resolves them: every snapshot key has one
+# version valid from 1900-01-01, keyed 1..n in business-key order.
+_FACTS_CTE = _LINES_CTE + """
+, cat AS (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY company_cuit, product_id) AS rk FROM (""" + CATALOGUE_SQL + """)
+), comp AS (
+  SELECT cuit_number, ROW_NUMBER() OVER (ORDER BY cuit_number) AS rk FROM (SELECT DISTINCT cuit_number FROM companies)
+), cust AS (
+  SELECT document_id, ROW_NUMBER() OVER (ORDER BY document_id) AS rk FROM (SELECT DISTINCT document_id FROM customers)
+), f_b2b AS (
+  SELECT l.order_item_id AS row_key, l.order_id, l.order_item_id, comp.rk AS company_id, l.datetime_of_order,
+         l.total_order_value, l.seller_id AS supplier_id, cat.rk AS product_id, l.price, l.quantity, l.total_item_value
+  FROM all_l l JOIN comp ON comp.cuit_number = l.buyer_id
+  JOIN cat ON cat.company_cuit = l.seller_id AND cat.product_id = l.product_id
+  WHERE l.channel = 'b2b' AND l.datetime_of_order IS NOT NULL
+), f_b2c AS (
+  SELECT l.order_item_id AS row_key, l.order_id, l.order_item_id, cust.rk AS customer_id, l.datetime_of_order,
+         l.total_order_value, l.seller_id AS company_id, cat.rk AS product_id, l.price, l.quantity, l.total_item_value
+  FROM all_l l JOIN cust ON cust.document_id = l.buyer_id
+  JOIN cat ON cat.company_cuit = l.seller_id AND cat.product_id = l.product_id
+  WHERE l.channel = 'b2c' AND l.datetime_of_order IS NOT NULL
+)
+"""
+
+FACT_B2B_SQL = _FACTS_CTE + "SELECT * FROM f_b2b"
+FACT_B2C_SQL = _FACTS_CTE + "SELECT * FROM f_b2c"
+
+MONTHLY_SALES_2021_SQL = _FACTS_CTE + """
+SELECT CAST(y AS VARCHAR) || '-' || CAST(m AS VARCHAR) AS year_month, CAST(sales AS BIGINT) AS sales FROM (
+  SELECT year(datetime_of_order) AS y, month(datetime_of_order) AS m, SUM(total_order_value) AS sales
+  FROM (SELECT datetime_of_order, total_order_value FROM f_b2b UNION ALL SELECT datetime_of_order, total_order_value FROM f_b2c)
+  WHERE datetime_of_order >= TIMESTAMP '2021-01-01' AND datetime_of_order < TIMESTAMP '2022-01-01'
+  GROUP BY 1, 2
+) ORDER BY y, m
+"""
+
+MONTHLY_SALES_BY_ORDER_2021_SQL = _FACTS_CTE + """
+SELECT CAST(y AS VARCHAR) || '-' || CAST(m AS VARCHAR) AS year_month, CAST(sales AS BIGINT) AS sales FROM (
+  SELECT year(datetime_of_order) AS y, month(datetime_of_order) AS m, SUM(total_order_value) AS sales FROM (
+    SELECT DISTINCT 'b2b' AS c, order_id, datetime_of_order, total_order_value FROM f_b2b
+    UNION ALL
+    SELECT DISTINCT 'b2c', order_id, datetime_of_order, total_order_value FROM f_b2c
+  ) WHERE datetime_of_order >= TIMESTAMP '2021-01-01' AND datetime_of_order < TIMESTAMP '2022-01-01'
+  GROUP BY 1, 2
+) ORDER BY y, m
+"""
+
+POPULAR_PRODUCTS_SQL = _FACTS_CTE + """
+SELECT f.product_id, ANY_VALUE(cat.product_name) AS product_name, COUNT(*) AS number_of_times_purchased,
+       CAST(SUM(f.quantity) AS BIGINT) AS quantity
+FROM (SELECT product_id, quantity FROM f_b2b UNION ALL SELECT product_id, quantity FROM f_b2c) f
+JOIN cat ON cat.rk = f.product_id
+GROUP BY f.product_id
+ORDER BY number_of_times_purchased DESC, quantity DESC NULLS LAST, product_id
+"""
+
+FACT_PRODUCT_LINES_SQL = _FACTS_CTE + """
+SELECT f.order_item_id, cat.rk AS product_row_key, cat.company_cuit, cat.product_name, cat.product_category,
+       f.quantity, f.total_item_value
+FROM f_b2c f JOIN cat ON cat.rk = f.product_id
+"""

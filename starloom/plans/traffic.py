@@ -186,3 +186,144 @@ def export_weblogs_csv(spark: SparkSession, source_dir: str, target_dir: str | N
     path = target_dir or new_run_dir(spark, "weblogs-csv")
     write_log_csv(Sources(spark, source_dir).weblogs, path)
     return read_log_csv(spark, path)
+
+
+# -- reference SQL (DuckDB) stating what the jobs above return ---------------------------
+PARSED_WEBLOGS_CTE = r"""
+WITH g AS (
+  SELECT logs,
+         regexp_matches(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$') AS layout_ok,
+         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 4) AS bracket,
+         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 6) AS status_txt,
+         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 7) AS size_txt,
+         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 1) AS client_ip,
+         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 3) AS user_name,
+         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 5) AS request,
+         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 8) AS url,
+         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 9) AS user_agent
+  FROM weblogs
+), t AS (
+  SELECT *,
+         regexp_matches(bracket, '^\d{2}/[A-Za-z]{3}/\d{4}[ :]\d{2}:\d{2}:\d{2} [+-]\d{4}$') AS time_shape_ok,
+         try_strptime(substr(bracket, 1, 11) || ' ' || substr(bracket, 13, 8), '%d/%b/%Y %H:%M:%S') AS clock,
+         (CASE WHEN substr(bracket, 22, 1) = '-' THEN -1 ELSE 1 END)
+           * (TRY_CAST(substr(bracket, 23, 2) AS INTEGER) * 3600 + TRY_CAST(substr(bracket, 25, 2) AS INTEGER) * 60) AS off_s,
+         regexp_matches(status_txt, '^[+-]?\d{1,18}$') AS status_ok
+  FROM g
+), parsed AS (
+  SELECT logs,
+         (layout_ok AND time_shape_ok AND clock IS NOT NULL AND status_ok) AS valid,
+         CASE WHEN NOT layout_ok THEN 'layout'
+              WHEN NOT time_shape_ok OR clock IS NULL THEN 'time'
+              WHEN NOT status_ok THEN 'number' END AS reason,
+         client_ip, user_name,
+         clock - to_seconds(off_s) AS time,
+         clock + to_seconds(off_s) AS time_added,
+         request, url,
+         TRY_CAST(status_txt AS BIGINT) AS response,
+         CASE WHEN regexp_matches(size_txt, '^[+-]?\d{1,18}$') THEN TRY_CAST(size_txt AS BIGINT) END AS request_size,
+         user_agent,
+         trim(string_split(split_part(user_agent, ';', 1), '(')[-1]) AS device
+  FROM t
+), v AS (SELECT * FROM parsed WHERE valid)
+"""
+
+PARSE_WEBLOGS_SQL = PARSED_WEBLOGS_CTE + """
+SELECT logs, valid,
+       CASE WHEN valid THEN client_ip END AS client_ip, CASE WHEN valid THEN user_name END AS user_name,
+       CASE WHEN valid THEN time END AS time, CASE WHEN valid THEN request END AS request,
+       CASE WHEN valid THEN url END AS url, CASE WHEN valid THEN response END AS response,
+       CASE WHEN valid THEN request_size END AS request_size, CASE WHEN valid THEN user_agent END AS user_agent
+FROM parsed
+"""
+
+PARSE_WEBLOGS_ADD_OFFSET_SQL = PARSED_WEBLOGS_CTE + "SELECT logs, client_ip, time_added AS time FROM v"
+
+WEBLOGS_TABLE_SQL = PARSED_WEBLOGS_CTE + """
+SELECT client_ip, user_name, time, request, url, response, request_size, user_agent, device, logs FROM v
+"""
+
+QUARANTINE_SQL = PARSED_WEBLOGS_CTE + "SELECT logs, reason FROM parsed WHERE NOT valid"
+
+TOP_DEVICES_SQL = PARSED_WEBLOGS_CTE + """
+SELECT device, COUNT(*) AS used_count FROM v GROUP BY device ORDER BY used_count DESC, device LIMIT 5
+"""
+
+DEVICE_COUNTS_SQL = PARSED_WEBLOGS_CTE + """
+SELECT device, COUNT(*) AS used_count, COUNT(*) / (SELECT COUNT(*) FROM v) AS share FROM v GROUP BY device
+"""
+
+ERROR_RATE_BY_DEVICE_SQL = PARSED_WEBLOGS_CTE + """
+SELECT device, COUNT(*) AS requests, CAST(SUM(CASE WHEN response >= 400 THEN 1 ELSE 0 END) AS BIGINT) AS errors,
+       SUM(CASE WHEN response >= 400 THEN 1 ELSE 0 END) / COUNT(*) AS error_rate
+FROM v GROUP BY device
+"""
+
+HOURLY_TRAFFIC_SQL = PARSED_WEBLOGS_CTE + """
+SELECT date_trunc('hour', time) AS hour, COUNT(*) AS requests, CAST(SUM(request_size) AS BIGINT) AS bytes,
+       COUNT(DISTINCT client_ip) AS clients
+FROM v GROUP BY 1
+"""
+
+STATUS_CODE_SUMMARY_SQL = PARSED_WEBLOGS_CTE + """
+SELECT month, response, requests, requests / SUM(requests) OVER (PARTITION BY month) AS share FROM (
+  SELECT CAST(date_trunc('month', time) AS DATE) AS month, response, COUNT(*) AS requests FROM v GROUP BY 1, 2
+)
+"""
+
+TOP_CLIENT_IPS_SQL = PARSED_WEBLOGS_CTE + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY requests DESC, client_ip) AS INTEGER) AS rank, client_ip, requests,
+       requests / (SELECT COUNT(*) FROM v) AS share, users, first_seen, last_seen
+FROM (SELECT client_ip, COUNT(*) AS requests, COUNT(DISTINCT user_name) AS users, MIN(time) AS first_seen,
+             MAX(time) AS last_seen FROM v GROUP BY client_ip)
+ORDER BY requests DESC, client_ip LIMIT 10
+"""
+
+TOP_USERS_BY_REQUESTS_SQL = PARSED_WEBLOGS_CTE + """
+SELECT month, rank, user_name, requests FROM (
+  SELECT month, user_name, requests,
+         CAST(ROW_NUMBER() OVER (PARTITION BY month ORDER BY requests DESC, user_name) AS INTEGER) AS rank
+  FROM (SELECT CAST(date_trunc('month', time) AS DATE) AS month, user_name, COUNT(*) AS requests
+        FROM v WHERE user_name <> '-' AND user_name <> '' GROUP BY 1, 2)
+) WHERE rank <= 5
+"""
+
+SESSIONIZE_WEBLOGS_SQL = PARSED_WEBLOGS_CTE + """
+, d AS (SELECT DISTINCT ON (logs) client_ip, user_agent, time FROM v),
+f AS (
+  SELECT *, CASE WHEN date_diff('second', LAG(time) OVER w, time) IS NULL
+                   OR date_diff('second', LAG(time) OVER w, time) > 1800 THEN 1 ELSE 0 END AS new_session
+  FROM d WINDOW w AS (PARTITION BY client_ip, user_agent ORDER BY time)
+), s AS (
+  SELECT *, SUM(new_session) OVER (PARTITION BY client_ip, user_agent ORDER BY time
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_index
+  FROM f
+)
+SELECT client_ip, user_agent, CAST(session_index AS INTEGER) AS session_index, MIN(time) AS session_start,
+       MAX(time) AS session_end, COUNT(*) AS requests
+FROM s GROUP BY 1, 2, 3
+"""
+
+EXTRACT_DEVICE_SQL = """
+SELECT agent_id, user_agent, trim(string_split(split_part(user_agent, ';', 1), '(')[-1]) AS device FROM agent_pool
+"""
+
+ASSIGN_AGENTS_SQL = """
+SELECT e.event_id, a.agent_id, a.user_agent
+FROM events e LEFT JOIN agent_pool a ON a.agent_id = 1 + (e.event_id % (SELECT COUNT(*) FROM agent_pool))
+"""
+
+FORMAT_WEBLOGS_SQL = """
+SELECT e.event_id,
+  COALESCE(CAST(((167772160 + e.event_id) // 16777216) % 256 AS VARCHAR) || '.' ||
+           CAST(((167772160 + e.event_id) // 65536) % 256 AS VARCHAR) || '.' ||
+           CAST(((167772160 + e.event_id) // 256) % 256 AS VARCHAR) || '.' ||
+           CAST((167772160 + e.event_id) % 256 AS VARCHAR), '-')
+  || ' - ' || COALESCE('user' || CAST(e.user_id AS VARCHAR), '-')
+  || ' [' || COALESCE(strftime(date_trunc('second', e.ts), '%d/%b/%Y %H:%M:%S') || ' +0500', '-') || '] "'
+  || COALESCE('GET /' || e.event_type || ' HTTP/1.1', '-') || '" '
+  || CASE WHEN e.event_type = 'error' THEN '400' ELSE '200' END || ' '
+  || COALESCE(CAST(100 + e.event_id % 3901 AS VARCHAR), '-')
+  || ' "example.com/start" "' || COALESCE(a.user_agent, '-') || '"' AS logs
+FROM events e LEFT JOIN agent_pool a ON a.agent_id = 1 + (e.event_id % (SELECT COUNT(*) FROM agent_pool))
+"""
