@@ -83,8 +83,11 @@ def assign_agents(events: DataFrame, pool: DataFrame, broadcast_limit: int = 1_0
     return keyed.join(side, "agent_id", "left")
 
 
-def format_lines(events_with_agents: DataFrame) -> DataFrame:
-    """Render events as combined-format lines; NULL fields print as '-'."""
+def format_lines(events_with_agents: DataFrame, keep: tuple[str, ...] = ("event_id",)) -> DataFrame:
+    """Render events as combined-format lines; NULL fields print as '-'.
+
+    Returns the ``keep`` columns and ``logs``.
+    """
     e = F.col("event_id")
     dash = F.lit("-")
     ip = F.coalesce(format_ipv4(F.lit(167772160) + e), dash)
@@ -98,4 +101,4 @@ def format_lines(events_with_agents: DataFrame) -> DataFrame:
         ip, F.lit(" - "), user, F.lit(" ["), when, F.lit('] "'), request, F.lit('" '),
         status, F.lit(" "), size, F.lit(' "example.com/start" "'), agent, F.lit('"'),
     )
-    return events_with_agents.select("event_id", line.alias("logs"))
+    return events_with_agents.select(*keep, line.alias("logs"))
