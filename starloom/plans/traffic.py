@@ -24,11 +24,11 @@ from starloom.operators.weblogs import (
 )
 from starloom.session import new_run_dir
 from starloom.sources.logfiles import read_log_csv, write_log_csv
-from starloom.sources.tables import Sources, spread
+from starloom.sources.tables import Sources
 
 
 def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spread(Sources(spark, source_dir).weblogs)
+    return Sources(spark, source_dir).weblogs
 
 
 def _valid(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -192,21 +192,28 @@ class Warehouse:
         def body(steps: StepRunner) -> LoadOutcome:
             steps.run(1, "clear staging", lambda: (None, 0))
             staged = steps.run(2, "fill staging", lambda: _stage(snapshot, spec))
-            current = self.store.read_or(spec.name, empty_dimension(self.spark, spec))
-            offset = current.agg(F.max("row_key")).first()[0] or 0
-            merged = scd2_merge(current, staged, spec, self.run, key_offset=offset)
-            inserted_rows = merged.inserted.count()  # reads the keyed checkpoint
-            path = self.store.write_candidate(spec.name, merged.dimension)
-            written = self.spark.read.parquet(path)
-            expired_rows = written.where(
-                (F.col("is_active") == 0)
-                & (F.col("updated_at") == F.lit(self.run.run_ts).cast("timestamp_ntz"))
-            ).count()
+            current_path = self.store.current_path(spec.name)
+            if current_path is None:
+                next_dim = first_load(staged, spec, self.run)
+            else:
+                current = self.spark.read.parquet(current_path)
+                offset = current.agg(F.max("row_key")).first()[0] or 0
+                next_dim = scd2_merge(current, staged, spec, self.run, key_offset=offset).dimension
+            stamped = F.col("updated_at") == F.lit(self.run.run_ts).cast("timestamp_ntz")
+            created = F.col("created_at") == F.lit(self.run.run_ts).cast("timestamp_ntz")
+            obs = Observation(f"merge_{spec.name}")
+            observed = next_dim.observe(
+                obs, F.count(F.lit(1)).alias("rows"),
+                F.sum(F.when((F.col("is_active") == 0) & stamped, 1).otherwise(0)).alias("expired"),
+                F.sum(F.when((F.col("is_active") == 1) & created, 1).otherwise(0)).alias("inserted"),
+            )
+            path = self.store.write_candidate(spec.name, observed)
+            expired_rows = _observed(obs, "expired")
+            inserted_rows = _observed(obs, "inserted")
             steps.run(3, "expire changed versions", lambda: (None, expired_rows))
 
             def insert():
-                total = self.spark.read.parquet(path).count()
-                self.store.publish(spec.name, path, total)
+                self.store.publish(spec.name, path, _observed(obs, "rows"))
                 return None, inserted_rows
 
             steps.run(4, "insert new versions", insert)

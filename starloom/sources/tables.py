@@ -38,11 +38,13 @@ class Sources:
         return read_source(self.spark, self.source_dir, name)
 
 
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that has fewer splits than the cluster has cores.
 
-    A large extract already arrives in many splits and is left alone; a
-    small one held in a single file would otherwise be parsed by one task.
+    Used before heavy per-row work that ends in a write (parse and store the
+    web logs): a large extract already arrives in many splits and is left
+    alone; a small one in a single file would otherwise be written by one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
