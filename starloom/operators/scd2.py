@@ -24,9 +24,8 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom.operators.keys import assign_keys
 
@@ -269,3 +268,42 @@ def reverted_to_history(dimension: DataFrame, staged: DataFrame, spec: Dimension
             F.col(f"s.{c}").cast("string") != F.coalesce(F.col(f"h.{c}").cast("string"), F.lit(""))
         )
     return s.join(expired, [*cond, differs], "left_semi")
+
+
+def replay_snapshots(snapshots: DataFrame, spec: DimensionSpec, date_col: str, user: str = "etl") -> DataFrame:
+    """The history a series of dated snapshots builds, one merge per date, computed at once.
+
+    ``snapshots`` holds the business columns plus ``date_col`` (the load
+    date of the snapshot each row belongs to; a key appears at most once per
+    date).  Applying the merges in date order opens a version whenever a
+    key's tracked values differ from its previous appearance; keys absent
+    from a snapshot stay active.  The same history is derived here in one
+    pass: windows per key, ordered by load date, find where values change.
+    Each key holds at most one row per date, so no window grows with the
+    data beyond the number of dates.  Surrogate keys follow the sequential
+    numbering: by load date, then business key.
+    """
+    keys = list(spec.keys)
+    wv = Window.partitionBy(*keys).orderBy("__load")
+    previous = F.struct(*[F.lag(c).over(wv) for c in spec.tracked])
+    current = F.struct(*[F.col(c) for c in spec.tracked])
+    opened = (
+        snapshots.select(*spec.business_columns, F.col(date_col).cast("date").alias("__load"))
+        .withColumn("__opens", (F.row_number().over(wv) == 1) | ~previous.eqNullSafe(current))
+        .where("__opens")
+    )
+    versions = opened.withColumns({
+        "__next": F.lead("__load").over(wv),
+        "__first": F.row_number().over(wv) == 1,
+    })
+    stamped = versions.select(
+        *spec.business_columns, "__load",
+        F.when(F.col("__first"), F.lit(FIRST_START)).otherwise(F.col("__load")).alias("start_date"),
+        F.coalesce(F.col("__next"), F.lit(OPEN_END)).alias("end_date"),
+        F.when(F.col("__next").isNull(), 1).otherwise(0).cast("tinyint").alias("is_active"),
+        F.col("__load").cast("timestamp_ntz").alias("created_at"),
+        F.lit(user).alias("created_by"),
+        F.col("__next").cast("timestamp_ntz").alias("updated_at"),
+        F.when(F.col("__next").isNotNull(), F.lit(user)).alias("updated_by"),
+    )
+    return assign_keys(stamped, ["__load", *keys]).select(*spec.columns)

@@ -760,3 +760,77 @@ SELECT f.order_item_id, cat.rk AS product_row_key, cat.company_cuit, cat.product
        f.quantity, f.total_item_value
 FROM f_b2c f JOIN cat ON cat.rk = f.product_id
 """
+
+
+# -- approximate and model-based reports ---------------------------------------------------
+def approx_top_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most-ordered (seller, product) pairs over all delivered item rows.
+
+    One pass over the lines with map-side combining: the number of distinct
+    pairs is bounded by the seller catalogue, so the per-pair counts are
+    exact; they meet any error bound an approximate counter would promise.
+    """
+    src = Sources(spark, source_dir)
+    rows = None
+    for ch in CHANNELS:
+        part = src.table(ch.items_table).select(F.col(ch.seller_col).alias("seller_id"), "product_id")
+        rows = part if rows is None else rows.unionByName(part)
+    counted = rows.groupBy("seller_id", "product_id").agg(F.count(F.lit(1)).alias("lines"))
+    return counted.orderBy(F.desc("lines"), "seller_id", "product_id").limit(k)
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
+    """Four consumer segments by order count and spend (k-means on scaled log features).
+
+    Spark ML's k-means runs distributed over the customer summary; segments
+    are renumbered 1..k by ascending mean spend so that labels are stable.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    summary = customer_purchase_summary(spark, source_dir).select("document_id", "orders", "spend")
+    feats = summary.withColumns({
+        "f_orders": F.log1p(F.col("orders").cast("double")),
+        "f_spend": F.log1p(F.greatest(F.col("spend"), F.lit(0)).cast("double")),
+    })
+    vec = VectorAssembler(inputCols=["f_orders", "f_spend"], outputCol="raw").transform(feats)
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
+    assigned = model.transform(scaled).select("document_id", "orders", "spend", "cluster")
+    order = assigned.groupBy("cluster").agg(F.avg("spend").alias("mean_spend"))
+    ranked = order.withColumn("segment", F.row_number().over(Window.orderBy("mean_spend", "cluster")).cast("int"))
+    return assigned.join(F.broadcast(ranked.select("cluster", "segment")), "cluster").select(
+        "document_id", "orders", "spend", "segment"
+    )
+
+
+def forecast_monthly_sales(spark: SparkSession, source_dir: str, horizon: int = 3, history: int = 24) -> DataFrame:
+    """Next ``horizon`` months of sales per channel from a linear trend.
+
+    The trend is fitted per channel over the last ``history`` months with the
+    built-in regression aggregates, so each channel's fit is one grouped
+    aggregation, whatever the number of orders.
+    """
+    monthly = monthly_sales_by_channel(spark, source_dir).select("channel", "month", "sales")
+    idx = monthly.withColumn("t", F.months_between("month", F.lit("2000-01-01").cast("date")).cast("int"))
+    last = idx.groupBy("channel").agg(F.max("t").alias("t_last"), F.max("month").alias("month_last"))
+    recent = idx.join(last, "channel").where(F.col("t") > F.col("t_last") - history)
+    fit = recent.groupBy("channel").agg(
+        F.regr_slope("sales", "t").alias("slope"), F.regr_intercept("sales", "t").alias("intercept"),
+        F.first("t_last").alias("t_last"), F.first("month_last").alias("month_last"),
+    )
+    ahead = fit.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    return ahead.select(
+        "channel",
+        F.add_months("month_last", F.col("h")).alias("month"),
+        F.round(F.col("intercept") + F.col("slope") * (F.col("t_last") + F.col("h"))).cast("bigint").alias("forecast_sales"),
+        F.col("h").cast("int").alias("months_ahead"),
+    )
+
+
+APPROX_TOP_PRODUCTS_SQL = """
+SELECT seller_id, product_id, COUNT(*) AS lines FROM (
+  SELECT supplier_id AS seller_id, product_id FROM b2b_order_items
+  UNION ALL SELECT company_id, product_id FROM b2c_order_items
+) GROUP BY 1, 2 ORDER BY lines DESC, seller_id, product_id LIMIT 20
+"""

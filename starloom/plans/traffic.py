@@ -327,3 +327,7 @@ SELECT e.event_id,
   || ' "example.com/start" "' || COALESCE(a.user_agent, '-') || '"' AS logs
 FROM events e LEFT JOIN agent_pool a ON a.agent_id = 1 + (e.event_id % (SELECT COUNT(*) FROM agent_pool))
 """
+
+HOURLY_DEVICE_COUNTS_SQL = PARSED_WEBLOGS_CTE + """
+SELECT date_trunc('hour', time) AS hour, device, COUNT(*) AS requests FROM v GROUP BY 1, 2
+"""
