@@ -95,11 +95,15 @@ class AuditLog:
         self._next_ids: dict[str, int] = {}
 
     # -- reading -------------------------------------------------------------
-    def _read(self, path: str, schema: str) -> DataFrame:
+    def _read_existing(self, path: str, schema: str) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            return None
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        df = self._read_existing(path, schema)
+        return df if df is not None else self.spark.createDataFrame([], schema)
 
     def job_events(self) -> DataFrame:
         return self._read(self.jobs_path, JOB_SCHEMA)
@@ -127,7 +131,8 @@ class AuditLog:
     # -- writing -------------------------------------------------------------
     def _next_id(self, kind: str, path: str, schema: str, column: str) -> int:
         if kind not in self._next_ids:
-            current = self._read(path, schema).agg(F.max(column)).first()[0]
+            existing = self._read_existing(path, schema)
+            current = existing.agg(F.max(column)).first()[0] if existing is not None else None
             self._next_ids[kind] = (current or 0) + 1
         value = self._next_ids[kind]
         self._next_ids[kind] = value + 1

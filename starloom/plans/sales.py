@@ -390,8 +390,8 @@ def weekly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- reports over the sales facts ------------------------------------------------------
-def _facts_both(src: Sources) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
-    dims = first_load_dims(src, DEFAULT_RUN)
+def _facts_both(src: Sources, numbered: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    dims = first_load_dims(src, DEFAULT_RUN, numbered=numbered)
     return sales_facts(src, B2B, dims), sales_facts(src, B2C, dims), dims
 
 
@@ -440,7 +440,7 @@ def popular_products(spark: SparkSession, source_dir: str) -> DataFrame:
     Both channels are unioned and aggregated before the single join to the
     dimension, instead of joining the dimension once per channel.
     """
-    b2b, b2c, dims = _facts_both(Sources(spark, source_dir))
+    b2b, b2c, dims = _facts_both(Sources(spark, source_dir), numbered=("dim_company_products",))
     rows = b2b.select("product_id", "quantity").unionByName(b2c.select("product_id", "quantity"))
     counted = rows.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("number_of_times_purchased"), F.sum("quantity").alias("quantity")
@@ -454,7 +454,7 @@ def popular_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_product_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """B2C facts star-joined to the product dimension on its surrogate key."""
     src = Sources(spark, source_dir)
-    dims = first_load_dims(src, DEFAULT_RUN)
+    dims = first_load_dims(src, DEFAULT_RUN, numbered=("dim_company_products",))
     facts = sales_facts(src, B2C, dims)
     dim = dims["dim_company_products"].select(
         F.col("row_key").alias("product_row_key"), "company_cuit", "product_name", "product_category"
@@ -472,7 +472,7 @@ def fact_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
     channel as ``header_missing``.
     """
     src = Sources(spark, source_dir)
-    dims = first_load_dims(src, DEFAULT_RUN)
+    dims = first_load_dims(src, DEFAULT_RUN, numbered=())
     parts = []
     for ch in CHANNELS:
         buyer = dims["dim_companies" if ch is B2B else "dim_customers"]

@@ -122,11 +122,20 @@ def _fact_projection(df: DataFrame, channel: Channel, resolved) -> DataFrame:
     return df.select(*cols, resolved.alias("resolved"))
 
 
-def first_load_dims(src: Sources, run: LoadRun = DEFAULT_RUN) -> dict[str, DataFrame]:
-    """The three dimensions as a first load of the given snapshots would build them."""
+def first_load_dims(
+    src: Sources, run: LoadRun = DEFAULT_RUN, numbered: tuple[str, ...] | None = None
+) -> dict[str, DataFrame]:
+    """The three dimensions as a first load of the given snapshots would build them.
+
+    Only the dimensions named in ``numbered`` (default: all) get the dense
+    row_key numbering of a real load; the others get unique keys for free,
+    which is enough for a reader that only asks whether a version matches.
+    """
+    specs = (DIM_COMPANIES, DIM_CUSTOMERS, DIM_COMPANY_PRODUCTS)
+    numbered = tuple(s.name for s in specs) if numbered is None else numbered
     return {
-        spec.name: first_load(snapshot_for(src, spec), spec, run)
-        for spec in (DIM_COMPANIES, DIM_CUSTOMERS, DIM_COMPANY_PRODUCTS)
+        spec.name: first_load(snapshot_for(src, spec), spec, run, dense_keys=spec.name in numbered)
+        for spec in specs
     }
 
 

@@ -31,3 +31,42 @@ def test_version_lookup_is_an_equi_join(spark, sf_small):
     plan = _plan(lookup_version(facts, dims["dim_companies"], ["company_id"], ["cuit_number"],
                                 "datetime_of_order", "k"))
     assert "NestedLoopJoin" not in plan and "Cartesian" not in plan
+
+
+def test_hot_buyer_is_split_by_adaptive_skew_join(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # A third of the facts name one buyer.
+        facts = spark.range(0, 60000).select(
+            F.col("id").alias("fid"),
+            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 1000).alias("buyer"),
+            F.lit(dt.datetime(2021, 1, 1)).cast("timestamp_ntz").alias("ts"),
+        )
+        dim = spark.range(0, 1000).select(
+            F.col("id").alias("cuit"), (F.col("id") + 1).alias("row_key"),
+            F.lit(dt.date(1900, 1, 1)).alias("start_date"), F.lit(dt.date(9999, 12, 31)).alias("end_date"),
+        )
+        out = lookup_version(facts, dim, ["buyer"], ["cuit"], "ts", "k")
+        rows = out.collect()
+        assert len(rows) == 60000 and all(r.k == r.buyer + 1 for r in rows)
+        assert "skew=true" in _plan(out)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
