@@ -26,7 +26,6 @@ from starloom.operators.scd2 import (
     DIM_CUSTOMERS,
     DimensionSpec,
     LoadRun,
-    empty_dimension,
     first_load,
     scd2_merge,
 )
@@ -82,19 +81,17 @@ def snapshot_for(src: Sources, spec: DimensionSpec) -> DataFrame:
 
 
 # -- facts -----------------------------------------------------------------------
-def fact_candidates(
-    src: Sources, channel: Channel, buyer_dim: DataFrame, product_dim: DataFrame
+def candidates_for_lines(
+    orders: DataFrame, items: DataFrame, channel: Channel, buyer_dim: DataFrame, product_dim: DataFrame
 ) -> DataFrame:
     """Every order line with a header, its dimension keys and a ``resolved`` flag.
 
     Buyer and product columns are replaced by the row_key of the version valid
     at order time (NULL when none is); ``row_key`` is the order_item_id.
     """
-    lines = order_lines(src.table(channel.orders_table), price_lines(src.table(channel.items_table)), channel)
+    lines = order_lines(orders, price_lines(items), channel)
     spec, fact_keys, dim_keys = BUYER_DIMENSION[channel.name]
-    with_buyer = lookup_version(
-        lines, buyer_dim, fact_keys, dim_keys, "datetime_of_order", "__buyer_key"
-    )
+    with_buyer = lookup_version(lines, buyer_dim, fact_keys, dim_keys, "datetime_of_order", "__buyer_key")
     with_product = lookup_version(
         with_buyer, product_dim, (channel.seller_col, "product_id"), ("company_cuit", "product_id"),
         "datetime_of_order", "__product_key",
@@ -103,6 +100,15 @@ def fact_candidates(
     return _fact_projection(with_product, channel, resolved)
 
 
+def fact_candidates(
+    src: Sources, channel: Channel, buyer_dim: DataFrame, product_dim: DataFrame
+) -> DataFrame:
+    """``candidates_for_lines`` over a channel's whole extract."""
+    return candidates_for_lines(
+        src.table(channel.orders_table), src.table(channel.items_table), channel, buyer_dim, product_dim
+    )
+
+
 def _fact_projection(df: DataFrame, channel: Channel, resolved) -> DataFrame:
     if channel is B2B:
         cols = [
@@ -362,15 +368,7 @@ def facts_for_lines(
     orders: DataFrame, items: DataFrame, channel: Channel, buyer_dim: DataFrame, product_dim: DataFrame
 ) -> DataFrame:
     """Resolvable fact rows for a batch of item rows (totals summed over the batch's lines)."""
-    lines = order_lines(orders, price_lines(items), channel)
-    spec, fact_keys, dim_keys = BUYER_DIMENSION[channel.name]
-    with_buyer = lookup_version(lines, buyer_dim, fact_keys, dim_keys, "datetime_of_order", "__buyer_key")
-    with_product = lookup_version(
-        with_buyer, product_dim, (channel.seller_col, "product_id"), ("company_cuit", "product_id"),
-        "datetime_of_order", "__product_key",
-    )
-    resolved = F.col("__buyer_key").isNotNull() & F.col("__product_key").isNotNull()
-    return _fact_projection(with_product, channel, resolved).where("resolved").drop("resolved")
+    return candidates_for_lines(orders, items, channel, buyer_dim, product_dim).where("resolved").drop("resolved")
 
 
 def upsert_facts(
