@@ -50,3 +50,35 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def apply_defaults(df: DataFrame, schema, defaults: dict | None = None) -> DataFrame:
+    """Shape ``df`` to ``schema``: omitted columns get their default (else NULL).
+
+    Only columns missing from ``df`` are filled; explicit NULLs stay NULL.
+    """
+    from pyspark.sql import functions as F
+
+    defaults = defaults or {}
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def append_rows(df: DataFrame, path: str, schema, defaults: dict | None = None) -> None:
+    """Bulk insert by column list: append ``df`` to the table at ``path`` with defaults."""
+    apply_defaults(df, schema, defaults).write.mode("append").parquet(path)
+
+
+def create_tables(spark: SparkSession, root: str, schemas: dict) -> dict[str, str]:
+    """Create a typed, empty Parquet table per schema under ``root``; returns their paths."""
+    paths = {}
+    for name, schema in schemas.items():
+        path = f"{root.rstrip('/')}/{name}"
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+        paths[name] = path
+    return paths

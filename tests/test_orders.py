@@ -54,3 +54,20 @@ def test_late_orders_across_buckets(spark):
                  for r in sales.late_arriving_orders(spark, src, bucket_width=2).collect())
     assert got == [(2, dt.datetime(2021, 1, 5), 4), (5, dt.datetime(2021, 1, 7), 0),
                    (6, dt.datetime(2021, 1, 7), 8)]
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    import tempfile
+
+    from starloom.schemas import WAREHOUSE_SCHEMAS
+    from starloom.sources.tables import append_rows, create_tables
+
+    root = tempfile.mkdtemp(prefix="starloom-layer-")
+    paths = create_tables(spark, root, {"dim_companies": WAREHOUSE_SCHEMAS["dim_companies"]})
+    assert spark.read.parquet(paths["dim_companies"]).count() == 0
+    rows = spark.createDataFrame([(1, 10, None)], "row_key long, cuit_number long, name string")
+    append_rows(rows, paths["dim_companies"], WAREHOUSE_SCHEMAS["dim_companies"],
+                {"start_date": dt.date(1900, 1, 1), "end_date": dt.date(9999, 12, 31), "is_active": 1})
+    got = spark.read.parquet(paths["dim_companies"]).collect()[0]
+    assert got.name is None and got.start_date == dt.date(1900, 1, 1) and got.is_active == 1
+    assert got.created_at is None
