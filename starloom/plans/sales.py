@@ -834,3 +834,16 @@ SELECT seller_id, product_id, COUNT(*) AS lines FROM (
   UNION ALL SELECT company_id, product_id FROM b2c_order_items
 ) GROUP BY 1, 2 ORDER BY lines DESC, seller_id, product_id LIMIT 20
 """
+
+
+def assign_surrogate_keys(spark: SparkSession, source_dir: str, offset: int = 1000) -> DataFrame:
+    """Dense surrogate keys for customers in document_id order, continuing after ``offset``."""
+    from starloom.operators.keys import assign_keys
+
+    customers = Sources(spark, source_dir).customers.select("document_id")
+    return assign_keys(customers, ["document_id"], offset=offset).select("document_id", "row_key")
+
+
+SURROGATE_KEYS_SQL = """
+SELECT document_id, 1000 + ROW_NUMBER() OVER (ORDER BY document_id) AS row_key FROM customers
+"""

@@ -222,10 +222,13 @@ class Warehouse:
                 F.sum(F.when((F.col("is_active") == 0) & stamped, 1).otherwise(0)).alias("expired"),
                 F.sum(F.when((F.col("is_active") == 1) & created, 1).otherwise(0)).alias("inserted"),
             )
-            path = self.store.write_candidate(spec.name, observed)
-            expired_rows = _observed(obs, "expired")
+            def expire():
+                # One write builds the next version: expired, kept and new rows together.
+                written = self.store.write_candidate(spec.name, observed)
+                return written, _observed(obs, "expired")
+
+            path = steps.run(3, "expire changed versions", expire)
             inserted_rows = _observed(obs, "inserted")
-            steps.run(3, "expire changed versions", lambda: (None, expired_rows))
 
             def insert():
                 self.store.publish(spec.name, path, _observed(obs, "rows"))

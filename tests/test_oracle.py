@@ -43,6 +43,8 @@ CASES = {
     "sessionize_weblogs": (traffic.sessionize_weblogs, traffic.SESSIONIZE_WEBLOGS_SQL, False),
     "assign_agents": (traffic.assign_agents_job, traffic.ASSIGN_AGENTS_SQL, False),
     "format_weblogs": (traffic.format_weblogs, traffic.FORMAT_WEBLOGS_SQL, False),
+    "assign_surrogate_keys": (sales.assign_surrogate_keys, sales.SURROGATE_KEYS_SQL, False),
+    "approx_top_products": (sales.approx_top_products, sales.APPROX_TOP_PRODUCTS_SQL, True),
     "dq_not_null": (quality.dq_not_null, quality.NOT_NULL_SQL, False),
     "dq_duplicate_keys": (quality.dq_duplicate_keys, quality.DUPLICATE_KEYS_SQL, False),
     "dq_orphan_rows": (quality.dq_orphan_rows, quality.ORPHAN_ROWS_SQL, False),
