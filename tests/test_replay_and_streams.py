@@ -47,3 +47,32 @@ def test_log_stream_restart_neither_loses_nor_repeats(spark, sf_small):
     total = spark.read.parquet(raw).count()
     assert first + spark.read.parquet(quarantine).count() == total
     assert spark.read.parquet(parsed).where(F.col("time").isNull()).count() == 0
+
+
+def test_fact_stream_waits_for_late_headers_and_drops_redelivered_lines(spark):
+    from starloom.schemas import SOURCE_SCHEMAS
+    from starloom.streaming.facts import facts_from_matched, run_line_header_join
+
+    root = tempfile.mkdtemp(prefix="starloom-factstream-")
+    items, orders, out = f"{root}/items", f"{root}/orders", f"{root}/out"
+    t = dt.datetime(2021, 5, 1, 10, 0)
+    # Made-up lines: order 1 arrives with its header, order 2's header comes a batch later,
+    # line 11 is delivered twice, order 3 never gets a header.
+    spark.createDataFrame([(10, 1, 5, 1, 2, 3, None), (11, 2, 5, 1, 4, 1, None), (12, 3, 5, 1, 1, 1, None)],
+                          SOURCE_SCHEMAS["b2c_order_items"]).write.parquet(items)
+    spark.createDataFrame([(1, 70, t, None)], SOURCE_SCHEMAS["b2c_orders"]).write.parquet(orders)
+    matched = run_line_header_join(spark, items, orders, out)
+    assert sorted(r.order_item_id for r in spark.read.parquet(matched).collect()) == [10]
+    spark.createDataFrame([(2, 70, t, None)], SOURCE_SCHEMAS["b2c_orders"]).write.mode("append").parquet(orders)
+    spark.createDataFrame([(11, 2, 5, 1, 4, 1, None)], SOURCE_SCHEMAS["b2c_order_items"]) \
+        .write.mode("append").parquet(items)
+    run_line_header_join(spark, items, orders, out)
+    rows = spark.read.parquet(matched).collect()
+    assert sorted(r.order_item_id for r in rows) == [10, 11]
+    customers = spark.createDataFrame([(1, 70, dt.date(1900, 1, 1), dt.date(9999, 12, 31))],
+                                      "row_key long, document_id long, start_date date, end_date date")
+    products = spark.createDataFrame([(9, 5, 1, dt.date(1900, 1, 1), dt.date(9999, 12, 31))],
+                                     "row_key long, company_cuit long, product_id long, start_date date, end_date date")
+    facts = {r.order_item_id: (r.customer_id, r.product_id, r.total_order_value)
+             for r in facts_from_matched(spark.read.parquet(matched), customers, products).collect()}
+    assert facts == {10: (1, 9, 6), 11: (1, 9, 4)}
