@@ -176,7 +176,7 @@ def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return j.select("table_name", "check_name", v.alias("violations"), (v == 0).alias("passed"))
 
 
-# -- reference SQL (DuckDB) stating what the checks return ----------------------------------
+# -- DuckDB SQL stating what the checks return ----------------------------------
 NOT_NULL_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
     + ("CAST(" + " || '|' || ".join(f"CAST({k} AS VARCHAR)" for k in PRIMARY_KEYS[t]) + " AS VARCHAR)"

@@ -499,7 +499,7 @@ def fact_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
     return parts[0].unionByName(parts[1])
 
 
-# -- reference SQL (DuckDB) stating what the jobs above return ---------------------------
+# -- DuckDB SQL stating what the jobs above return ---------------------------
 _LINES_CTE = """
 WITH b2b_l AS (
   SELECT order_item_id, order_id, supplier_id AS seller_id, product_id, price, quantity,

@@ -188,7 +188,7 @@ def export_weblogs_csv(spark: SparkSession, source_dir: str, target_dir: str | N
     return read_log_csv(spark, path)
 
 
-# -- reference SQL (DuckDB) stating what the jobs above return ---------------------------
+# -- DuckDB SQL stating what the jobs above return ---------------------------
 PARSED_WEBLOGS_CTE = r"""
 WITH g AS (
   SELECT logs,

@@ -1,4 +1,4 @@
-"""Each job against reference SQL run by DuckDB over the same tables."""
+"""Each job against SQL run by DuckDB over the same tables."""
 
 import pytest
 
@@ -53,14 +53,14 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, name):
     job, sql, ordered = CASES[name]
     ok, msg = compare(job(spark, odd_dir), duckdb_views(odd_dir), sql, ordered=ordered)
     assert ok, msg
 
 
 @pytest.mark.parametrize("name", ["popular_products", "monthly_sales", "top_devices", "dq_orphan_rows"])
-def test_matches_reference_sql_small_scale(spark, sf_small, name):
+def test_matches_duckdb_sql_small_scale(spark, sf_small, name):
     job, sql, ordered = CASES[name]
     ok, msg = compare(job(spark, sf_small), duckdb_views(sf_small), sql, ordered=ordered)
     assert ok, msg
