@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.functions.clock import add_seconds
+
 # ip, ident, user, [bracket], "request", status, size, "referrer", "agent"
 LAYOUT_PATTERN = r'^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$'
 # day/Mon/year, space or colon, HH:MM:SS, space, sign and four offset digits
@@ -88,7 +90,7 @@ def line_fields(logs: Column, offset_mode: str = "utc") -> dict[str, Column]:
         "valid": logs.rlike(STRICT_PATTERN) & local.isNotNull(),
         "client_ip": F.substring_index(logs, " ", 1),
         "user_name": F.substring_index(head, " ", -1),
-        "time": F.timestamp_add("SECOND", shift, local),
+        "time": add_seconds(local, shift),
         "request": _quoted(rest, 1),
         "url": _quoted(rest, 2),
         "response": F.substring_index(numbers, " ", 1).try_cast("bigint"),
@@ -120,4 +122,4 @@ def format_ipv4(n: Column) -> Column:
 
 def format_log_time(ts: Column, offset: str = "+0500") -> Column:
     """``dd/Mon/yyyy HH:MM:SS +zzzz`` of a zone-less timestamp cut to seconds."""
-    return F.concat(F.date_format(F.date_trunc("second", ts), "dd/MMM/yyyy HH:mm:ss"), F.lit(" " + offset))
+    return F.concat(F.date_format(ts, "dd/MMM/yyyy HH:mm:ss"), F.lit(" " + offset))

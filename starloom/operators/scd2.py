@@ -27,6 +27,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.clock import ntz_literal
+
 from starloom.operators.keys import assign_keys
 
 FIRST_START = dt.date(1900, 1, 1)
@@ -112,7 +114,7 @@ def _stamp_new(df: DataFrame, start: Column, run: LoadRun) -> DataFrame:
         "start_date": start,
         "end_date": F.lit(OPEN_END),
         "is_active": F.lit(1).cast("tinyint"),
-        "created_at": F.lit(run.run_ts).cast("timestamp_ntz"),
+        "created_at": ntz_literal(run.run_ts),
         "created_by": F.lit(run.user),
         "updated_at": F.lit(None).cast("timestamp_ntz"),
         "updated_by": F.lit(None).cast("string"),
@@ -186,7 +188,7 @@ def scd2_merge(
         F.lit(0).cast("tinyint").alias("is_active"),
         F.col("a.created_at").alias("created_at"),
         F.col("a.created_by").alias("created_by"),
-        F.lit(run.run_ts).cast("timestamp_ntz").alias("updated_at"),
+        ntz_literal(run.run_ts).alias("updated_at"),
         F.lit(run.user).alias("updated_by"),
     )
     opened = classified.where(F.col("change_kind").isin("changed", "new")).select(

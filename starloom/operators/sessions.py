@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.clock import seconds_between, trunc_hour
+
 
 def sessionize(
     events: DataFrame,
@@ -27,9 +29,11 @@ def sessionize(
 ) -> DataFrame:
     """One row per session: visitor columns, session_index, session_start, session_end, requests."""
     v = list(visitor_cols)
-    ev = events.select(*v, F.col(ts_col).alias("__t")).withColumn("__b", F.date_trunc(bucket, "__t"))
+    if bucket != "hour":
+        raise ValueError("sessions are bucketed by hour")
+    ev = events.select(*v, F.col(ts_col).alias("__t")).withColumn("__b", trunc_hour(F.col("__t")))
     w = Window.partitionBy(*v, "__b").orderBy("__t")
-    gap = F.timestamp_diff("SECOND", F.lag("__t").over(w), F.col("__t"))
+    gap = seconds_between(F.lag("__t").over(w), F.col("__t"))
     flagged = ev.withColumn("__new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
     pieces = flagged.withColumn(
         "__piece", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0))
@@ -37,7 +41,7 @@ def sessionize(
         F.min("__t").alias("__start"), F.max("__t").alias("__end"), F.count(F.lit(1)).alias("__n")
     )
     w2 = Window.partitionBy(*v).orderBy("__start", "__b", "__piece")
-    gap2 = F.timestamp_diff("SECOND", F.lag("__end").over(w2), F.col("__start"))
+    gap2 = seconds_between(F.lag("__end").over(w2), F.col("__start"))
     stitched = pieces.withColumn(
         "__new", F.when(gap2.isNull() | (gap2 > gap_seconds), 1).otherwise(0)
     ).withColumn("session_index", F.sum("__new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+
+from starloom.functions.clock import ntz_literal, seconds_between
 from starloom.functions.dates import sunday_week, year_month_label
 from starloom.operators.catalog import flatten_catalog
 from starloom.operators.orders import (
@@ -326,7 +328,7 @@ def late_arriving_orders(spark: SparkSession, source_dir: str, bucket_width: int
         hw = F.greatest("prior_max", "inner_max")
         late = j.withColumn("high_water", hw).where(F.col("datetime_of_order") < F.col("high_water"))
         lag = F.floor(
-            F.timestamp_diff("SECOND", F.col("datetime_of_order"), F.col("high_water")) / 86400
+            seconds_between(F.col("datetime_of_order"), F.col("high_water")) / 86400
         ).cast("int")
         parts.append(late.select(
             F.lit(ch.name).alias("channel"), "order_id", "datetime_of_order", "high_water",
@@ -404,7 +406,7 @@ def monthly_sales(spark: SparkSession, source_dir: str, year: int = 2021) -> Dat
     lo, hi = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
     rows = None
     for f in (b2b, b2c):
-        part = f.where((F.col("datetime_of_order") >= F.lit(lo)) & (F.col("datetime_of_order") < F.lit(hi)))
+        part = f.where((F.col("datetime_of_order") >= ntz_literal(lo)) & (F.col("datetime_of_order") < ntz_literal(hi)))
         part = part.select("datetime_of_order", "total_order_value")
         rows = part if rows is None else rows.unionByName(part)
     return _label_months(rows)
@@ -416,7 +418,7 @@ def monthly_sales_by_order(spark: SparkSession, source_dir: str, year: int = 202
     lo, hi = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
     rows = None
     for name, f in (("b2b", b2b), ("b2c", b2c)):
-        part = f.where((F.col("datetime_of_order") >= F.lit(lo)) & (F.col("datetime_of_order") < F.lit(hi)))
+        part = f.where((F.col("datetime_of_order") >= ntz_literal(lo)) & (F.col("datetime_of_order") < ntz_literal(hi)))
         part = part.groupBy("order_id").agg(
             F.first("datetime_of_order").alias("datetime_of_order"),
             F.first("total_order_value").alias("total_order_value"),

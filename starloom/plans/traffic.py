@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.clock import trunc_hour
 from starloom.operators.ranking import attach_total, top_k_per_group
 from starloom.operators.sessions import sessionize
 from starloom.operators.weblogs import (
@@ -90,7 +91,7 @@ def error_rate_by_device(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hourly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Requests, bytes and distinct client addresses per UTC hour."""
-    return _valid(spark, source_dir).groupBy(F.date_trunc("hour", "time").cast("timestamp_ntz").alias("hour")).agg(
+    return _valid(spark, source_dir).groupBy(trunc_hour(F.col("time")).alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum("request_size").alias("bytes"),
         F.countDistinct("client_ip").alias("clients"),

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.clock import ntz_literal
+
 from starloom.operators.catalog import flatten_catalog
 from starloom.operators.lookup import lookup_version
 from starloom.operators.orders import B2B, B2C, Channel, order_lines, price_lines
@@ -214,8 +216,8 @@ class Warehouse:
                 current = self.spark.read.parquet(current_path)
                 offset = current.agg(F.max("row_key")).first()[0] or 0
                 next_dim = scd2_merge(current, staged, spec, self.run, key_offset=offset).dimension
-            stamped = F.col("updated_at") == F.lit(self.run.run_ts).cast("timestamp_ntz")
-            created = F.col("created_at") == F.lit(self.run.run_ts).cast("timestamp_ntz")
+            stamped = F.col("updated_at") == ntz_literal(self.run.run_ts)
+            created = F.col("created_at") == ntz_literal(self.run.run_ts)
             obs = Observation(f"merge_{spec.name}")
             observed = next_dim.observe(
                 obs, F.count(F.lit(1)).alias("rows"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.clock import epoch_seconds, from_epoch_seconds
 from starloom.operators.weblogs import PARSED_COLUMNS, line_fields, rejection_reason
 from starloom.sources.logfiles import LOG_SCHEMA
 
@@ -39,18 +40,14 @@ def raw_log_stream(spark: SparkSession, raw_path: str, files_per_batch: int | No
     return file_stream(spark, raw_path, LOG_SCHEMA, files_per_batch)
 
 
-def _epoch():
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def _instant(ntz):
     """The instant whose UTC clock reads the zone-less time (for watermarks and windows)."""
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), ntz))
+    return F.timestamp_seconds(epoch_seconds(ntz))
 
 
 def _clock(instant):
     """Back from such an instant to the zone-less UTC clock time."""
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), _epoch())
+    return from_epoch_seconds(F.unix_seconds(instant))
 
 
 def _parsed(stream: DataFrame) -> DataFrame:

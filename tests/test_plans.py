@@ -70,3 +70,23 @@ def test_hot_buyer_is_split_by_adaptive_skew_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_clock_arithmetic_ignores_the_session_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from starloom.functions.clock import add_seconds, seconds_between, trunc_hour
+
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:30 on 2021-03-14 does not exist in New York; as a clock reading it is fine.
+        df = spark.createDataFrame([(dt.datetime(2021, 3, 14, 2, 30),)], "t timestamp_ntz")
+        r = df.select(trunc_hour(F.col("t")).alias("h"), add_seconds(F.col("t"), -3600).alias("a"),
+                      seconds_between(F.lit("2021-03-14 01:30:00").cast("timestamp_ntz"), F.col("t")).alias("d")
+                      ).first()
+        assert r.h == dt.datetime(2021, 3, 14, 2, 0) and r.a == dt.datetime(2021, 3, 14, 1, 30) and r.d == 3600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
