@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
 from starloom.functions.clock import ntz_literal, seconds_between
 from starloom.functions.dates import sunday_week, year_month_label
 from starloom.operators.catalog import flatten_catalog
