@@ -29,6 +29,7 @@ from starloom.operators.orders import (
 )
 from starloom.plans.calendar import build_dim_date, calendar_rows
 from starloom.plans.warehouse import DEFAULT_RUN, first_load_dims, sales_facts, fact_candidates
+from starloom.plans.reports import product_popularity, sales_by_month
 from starloom.session import new_run_dir
 from starloom.sources.tables import Sources
 
@@ -402,37 +403,13 @@ def monthly_sales(spark: SparkSession, source_dir: str, year: int = 2021) -> Dat
     Like the source report, an order's total is summed once per line.
     """
     b2b, b2c, _ = _facts_both(Sources(spark, source_dir))
-    lo, hi = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
-    rows = None
-    for f in (b2b, b2c):
-        part = f.where((F.col("datetime_of_order") >= ntz_literal(lo)) & (F.col("datetime_of_order") < ntz_literal(hi)))
-        part = part.select("datetime_of_order", "total_order_value")
-        rows = part if rows is None else rows.unionByName(part)
-    return _label_months(rows)
+    return sales_by_month(b2b, b2c, year, grain="line")
 
 
 def monthly_sales_by_order(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
     """Monthly sales of one year, each (channel, order) counted once."""
     b2b, b2c, _ = _facts_both(Sources(spark, source_dir))
-    lo, hi = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
-    rows = None
-    for name, f in (("b2b", b2b), ("b2c", b2c)):
-        part = f.where((F.col("datetime_of_order") >= ntz_literal(lo)) & (F.col("datetime_of_order") < ntz_literal(hi)))
-        part = part.groupBy("order_id").agg(
-            F.first("datetime_of_order").alias("datetime_of_order"),
-            F.first("total_order_value").alias("total_order_value"),
-        )
-        rows = part if rows is None else rows.unionByName(part)
-    return _label_months(rows)
-
-
-def _label_months(rows: DataFrame) -> DataFrame:
-    monthly = rows.groupBy(
-        F.year("datetime_of_order").alias("y"), F.month("datetime_of_order").alias("m")
-    ).agg(F.sum("total_order_value").alias("sales"))
-    return monthly.orderBy("y", "m").select(
-        year_month_label(F.col("y"), F.col("m")).alias("year_month"), "sales"
-    )
+    return sales_by_month(b2b, b2c, year, grain="order")
 
 
 def popular_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -442,14 +419,7 @@ def popular_products(spark: SparkSession, source_dir: str) -> DataFrame:
     dimension, instead of joining the dimension once per channel.
     """
     b2b, b2c, dims = _facts_both(Sources(spark, source_dir), numbered=("dim_company_products",))
-    rows = b2b.select("product_id", "quantity").unionByName(b2c.select("product_id", "quantity"))
-    counted = rows.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("number_of_times_purchased"), F.sum("quantity").alias("quantity")
-    )
-    names = dims["dim_company_products"].select(F.col("row_key").alias("product_id"), "product_name")
-    return counted.join(names, "product_id", "inner").orderBy(
-        F.desc("number_of_times_purchased"), F.desc_nulls_last("quantity"), F.asc("product_id")
-    ).select("product_id", "product_name", "number_of_times_purchased", "quantity")
+    return product_popularity(b2b, b2c, dims["dim_company_products"])
 
 
 def fact_product_lines(spark: SparkSession, source_dir: str) -> DataFrame:

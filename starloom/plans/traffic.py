@@ -23,6 +23,7 @@ from starloom.operators.weblogs import (
     quarantined,
     valid_parsed,
 )
+from starloom.plans.reports import device_ranking
 from starloom.session import new_run_dir
 from starloom.sources.logfiles import read_log_csv, write_log_csv
 from starloom.sources.tables import Sources
@@ -76,8 +77,7 @@ def device_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_devices(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent devices over all valid log rows, ties by name."""
-    per_device = _valid(spark, source_dir).groupBy("device").agg(F.count(F.lit(1)).alias("used_count"))
-    return per_device.orderBy(F.desc("used_count"), F.asc("device")).limit(k)
+    return device_ranking(_valid(spark, source_dir), k)
 
 
 def error_rate_by_device(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -79,3 +79,34 @@ def test_fact_load_of_fully_resolvable_lines_publishes(spark, sf_small):
     fact = wh.store.read("fact_b2b_sales").collect()
     assert [(r.row_key, r.company_id, r.product_id, r.total_item_value, r.order_year) for r in fact] == \
         [(10, 2, 1, 6, 2021)]
+
+
+def test_reports_over_the_published_warehouse_match_the_source_reports(spark):
+    from conftest import write_source_dir
+    from starloom.plans import reports, sales, traffic
+
+    t1, t2 = dt.datetime(2021, 2, 3, 4, 5), dt.datetime(2021, 3, 1)
+    line = '10.0.0.1 - u [01/Jan/2021 00:00:0{i} +0000] "GET / HTTP/1.1" 200 1 "-" "A/1 ({d}; x)"'
+    src_dir = write_source_dir(spark, {
+        "companies": [(5, "S"), (7, "B")],
+        "customers": [(70, "C", dt.date(1990, 1, 1), None, None, None, None, None, None)],
+        "categories": [(1, "c")], "products": [(1, "p", 1), (2, "q", 1)],
+        "company_products": [(5, 1, "u", 1, 1), (5, 2, "u", 1, 1)],
+        "b2b_orders": [(1, 7, t1, None), (2, 7, t2, None)],
+        "b2b_order_items": [(10, 1, 5, 1, 2, 3, None), (11, 1, 5, 2, 1, 1, None), (12, 2, 5, 2, 4, 4, None)],
+        "b2c_orders": [(1, 70, t2, None)],
+        "b2c_order_items": [(20, 1, 5, 2, 7, 1, None)],
+        "weblogs": [(line.format(i=i, d=d),) for i, d in enumerate("abcab")],
+    })
+    wh = Warehouse.fresh(spark)
+    outcomes = refresh_warehouse(spark, src_dir, wh)
+    assert all(o.status == "Completed" for o in outcomes)
+
+    def rows(df):
+        return [tuple(r) for r in df.collect()]
+
+    assert rows(reports.top_devices(wh)) == rows(traffic.top_devices(spark, src_dir))
+    assert rows(reports.popular_products(wh)) == rows(sales.popular_products(spark, src_dir))
+    assert rows(reports.monthly_sales(wh)) == rows(sales.monthly_sales(spark, src_dir)) == \
+        [("2021-2", 14), ("2021-3", 23)]
+    assert rows(reports.monthly_sales(wh, grain="order")) == [("2021-2", 7), ("2021-3", 23)]
