@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 LOG_SCHEMA = "logs string"
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false"}
+# Field separator for reading one-column files: a control character that never
+# occurs in text, so a value is never split on a comma, quoted or not.
+_NO_SPLIT = "\u0001"
 
 
 def write_log_csv(lines: DataFrame, path: str, single_file: bool = False) -> str:
@@ -19,14 +22,27 @@ def write_log_csv(lines: DataFrame, path: str, single_file: bool = False) -> str
     if single_file:
         df = df.coalesce(1)
     (df.write.mode("errorifexists").options(**_CSV_OPTIONS).option("quoteAll", "true")
-     .option("emptyValue", '""').csv(path))
+     .option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
     return path
 
 
+def read_lookup_csv(spark: SparkSession, path: str, column: str, header: bool) -> DataFrame:
+    """Read a one-column text file (optionally quoted CSV) as column ``column``.
+
+    ``header`` says whether the first line is a header; a list without one
+    keeps its first entry.  Values are never split on commas.
+    """
+    opts = dict(_CSV_OPTIONS, header="true" if header else "false", sep=_NO_SPLIT)
+    # Empty lines are empty strings, not NULLs: no text value reads as NULL.
+    return (spark.read.schema(f"`{column}` string").options(**opts)
+            .option("emptyValue", "").option("nullValue", "\u0000").csv(path))
+
+
 def read_log_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """Read a CSV of raw lines with the declared one-column schema."""
-    opts = dict(_CSV_OPTIONS, header="true" if header else "false")
-    return spark.read.schema(LOG_SCHEMA).options(**opts).option("emptyValue", "").csv(path)
+    return read_lookup_csv(spark, path, "logs", header)
 
 
 def append_raw_logs(lines: DataFrame, table_path: str) -> None:

@@ -101,3 +101,23 @@ def test_sessions_split_on_gap_over_limit(spark):
     src = write_source_dir(spark, {"weblogs": rows})
     got = sorted((r.session_index, r.requests) for r in traffic.sessionize_weblogs(spark, src).collect())
     assert got == [(1, 3), (2, 2), (3, 1)]
+
+
+def test_csv_round_trip_keeps_commas_quotes_and_blanks(spark, tmp_path):
+    from starloom.sources.logfiles import read_log_csv, read_lookup_csv, write_log_csv
+
+    # Made-up lines with commas, quotes, blanks and spaces.
+    lines = ['a,b "c" d', "", "   ", 'x "," y', "plain"]
+    df = spark.createDataFrame([(x,) for x in lines], "logs string")
+    path = write_log_csv(df, str(tmp_path / "csv"))
+    assert sorted(r.logs for r in read_log_csv(spark, path).collect()) == sorted(lines)
+    raw = tmp_path / "agents.txt"
+    raw.write_text("Mozilla/5.0 (X11; Linux, x86_64)\nother/1.0\n")
+    got = [r.user_agent for r in read_lookup_csv(spark, str(raw), "user_agent", header=False).collect()]
+    assert got == ["Mozilla/5.0 (X11; Linux, x86_64)", "other/1.0"]
+
+
+def test_export_reads_back_identical_on_odd_rows(spark, odd_dir):
+    got = sorted(r.logs for r in traffic.export_weblogs_csv(spark, odd_dir).collect())
+    want = sorted(r.logs for r in Sources(spark, odd_dir).weblogs.collect())
+    assert got == want
