@@ -270,3 +270,33 @@ def load_fact_b2b_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_fact_b2c_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """B2C facts: lines with the customer and product versions valid at order time."""
     return _fact_load(spark, source_dir, B2C)
+
+
+# -- DuckDB SQL stating what the first loads publish ------------------------------------
+_SCD_FIRST_LOAD = """DATE '1900-01-01' AS start_date, DATE '9999-12-31' AS end_date, CAST(1 AS TINYINT) AS is_active,
+       TIMESTAMP '2023-01-15 00:00:00' AS created_at, 'etl' AS created_by,
+       CAST(NULL AS TIMESTAMP) AS updated_at, CAST(NULL AS VARCHAR) AS updated_by"""
+
+DIM_COMPANIES_FIRST_LOAD_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY cuit_number) AS row_key, cuit_number, name, {_SCD_FIRST_LOAD}
+FROM companies
+"""
+
+DIM_CUSTOMERS_FIRST_LOAD_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY document_id) AS row_key, document_id, full_name, date_of_birth, phone, email,
+       address, country, region, city, {_SCD_FIRST_LOAD}
+FROM customers
+"""
+
+
+def _catalogue_first_load_sql() -> str:
+    from starloom.plans.sales import CATALOGUE_SQL
+
+    return f"""
+SELECT ROW_NUMBER() OVER (ORDER BY company_cuit, product_id) AS row_key, company_cuit, product_id, product_name,
+       product_category, uom, stock_quantity, price, {_SCD_FIRST_LOAD}
+FROM ({CATALOGUE_SQL})
+"""
+
+
+DIM_COMPANY_PRODUCTS_FIRST_LOAD_SQL = _catalogue_first_load_sql()

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare, duckdb_views
-from starloom.plans import quality, sales, traffic
+from starloom.plans import quality, refresh, sales, traffic
 
 CASES = {
     "top_devices": (traffic.top_devices, traffic.TOP_DEVICES_SQL, True),
@@ -45,6 +45,10 @@ CASES = {
     "format_weblogs": (traffic.format_weblogs, traffic.FORMAT_WEBLOGS_SQL, False),
     "assign_surrogate_keys": (sales.assign_surrogate_keys, sales.SURROGATE_KEYS_SQL, False),
     "approx_top_products": (sales.approx_top_products, sales.APPROX_TOP_PRODUCTS_SQL, True),
+    "load_dim_companies": (refresh.load_dim_companies, refresh.DIM_COMPANIES_FIRST_LOAD_SQL, False),
+    "load_dim_customers": (refresh.load_dim_customers, refresh.DIM_CUSTOMERS_FIRST_LOAD_SQL, False),
+    "load_dim_company_products": (refresh.load_dim_company_products, refresh.DIM_COMPANY_PRODUCTS_FIRST_LOAD_SQL,
+                                  False),
     "dq_not_null": (quality.dq_not_null, quality.NOT_NULL_SQL, False),
     "dq_duplicate_keys": (quality.dq_duplicate_keys, quality.DUPLICATE_KEYS_SQL, False),
     "dq_orphan_rows": (quality.dq_orphan_rows, quality.ORPHAN_ROWS_SQL, False),
