@@ -243,9 +243,10 @@ def _fact_load(spark: SparkSession, source_dir: str, channel) -> DataFrame:
     """Load the dimensions the fact needs, then the fact; return its resolvable rows.
 
     When lines are unresolved the load fails and publishes nothing; the
-    resolvable rows are still read back from the unpublished candidate.
+    resolvable rows are still read back from the unpublished candidate,
+    which this job therefore keeps.
     """
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse.fresh(spark, keep_failed_candidates=True)
     src = Sources(spark, source_dir)
     buyer = (DIM_COMPANIES, company_snapshot) if channel is B2B else (DIM_CUSTOMERS, customer_snapshot)
     for spec, snap in (buyer, (DIM_COMPANY_PRODUCTS, catalogue_snapshot)):

@@ -176,17 +176,20 @@ def _observed(obs: Observation, name: str) -> int:
 class Warehouse:
     """A warehouse folder: published tables plus audit logs."""
 
-    def __init__(self, spark: SparkSession, root: str, run: LoadRun = DEFAULT_RUN):
+    def __init__(
+        self, spark: SparkSession, root: str, run: LoadRun = DEFAULT_RUN, keep_failed_candidates: bool = False
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.run = run
+        self.keep_failed_candidates = keep_failed_candidates
         self.store = TableStore(spark, f"{self.root}/tables")
         self.audit = AuditLog(spark, f"{self.root}/audit")
         self.last_fact_candidate: str | None = None
 
     @classmethod
-    def fresh(cls, spark: SparkSession, run: LoadRun = DEFAULT_RUN) -> "Warehouse":
-        return cls(spark, new_run_dir(spark, "warehouse"), run)
+    def fresh(cls, spark: SparkSession, run: LoadRun = DEFAULT_RUN, keep_failed_candidates: bool = False) -> "Warehouse":
+        return cls(spark, new_run_dir(spark, "warehouse"), run, keep_failed_candidates)
 
     def _job(self, job_name: str, body) -> LoadOutcome:
         job = self.audit.start_job(job_name, self.run.run_date)
@@ -314,6 +317,8 @@ class Warehouse:
 
             def fill_target():
                 if unresolved:
+                    if not self.keep_failed_candidates:
+                        self.store.discard_candidate(out["path"])
                     raise LoadFailed(
                         "UNRESOLVED_DIMENSION_VERSION",
                         f"{unresolved} of {lines} order lines have no buyer or product version "

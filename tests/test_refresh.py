@@ -32,6 +32,11 @@ def test_refresh_audits_and_keeps_previous_fact_version(spark, sf_small):
     assert summary["load_dim_companies"][1] == "Completed"
     assert summary["load_fact_b2b_sales"][1] == "Failed" and summary["load_fact_b2b_sales"][2] is None
     assert wh.store.read("fact_b2b_sales").count() == 1        # previous version still published
+    # the failed loads' candidate folders are removed; only the earlier published version stays
+    import os
+    b2b_versions = os.listdir(f"{wh.root}/tables/fact_b2b_sales")
+    assert [f"{wh.root}/tables/fact_b2b_sales/{v}" for v in b2b_versions] == [wh.store.current_path("fact_b2b_sales")]
+    assert not os.path.exists(f"{wh.root}/tables/fact_b2c_sales") or not os.listdir(f"{wh.root}/tables/fact_b2c_sales")
     exc = wh.audit.exception_log().collect()
     assert sorted(r.job_name for r in exc) == ["load_fact_b2b_sales", "load_fact_b2c_sales"]
     assert all(r.error_code and r.error_message and r.step_name == "fill target" for r in exc)
