@@ -31,3 +31,39 @@ def build_dim_date(
 def calendar_rows(start: dt.date, end: dt.date) -> int:
     """Exact row count of ``build_dim_date(start, end)``: its proven size bound."""
     return max((end - start).days + 1, 0)
+
+
+def order_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar dimension over every year in which either channel has orders.
+
+    The range (1 January of the first order year to 31 December of the last)
+    is one small aggregate over the order headers; the days themselves come
+    from a distributed range.
+    """
+    from starloom.sources.tables import Sources
+
+    src = Sources(spark, source_dir)
+    times = src.b2b_orders.select("datetime_of_order").unionByName(src.b2c_orders.select("datetime_of_order"))
+    bounds = times.agg(F.min("datetime_of_order").alias("lo"), F.max("datetime_of_order").alias("hi")).first()
+    if bounds["lo"] is None:
+        return build_dim_date(spark, CALENDAR_START, CALENDAR_START - dt.timedelta(days=1))
+    return build_dim_date(spark, dt.date(bounds["lo"].year, 1, 1), dt.date(bounds["hi"].year, 12, 31))
+
+
+ORDER_CALENDAR_SQL = """
+WITH r AS (
+  SELECT MIN(datetime_of_order) AS lo, MAX(datetime_of_order) AS hi FROM (
+    SELECT datetime_of_order FROM b2b_orders UNION ALL SELECT datetime_of_order FROM b2c_orders)
+), d AS (
+  SELECT CAST(g.generate_series AS DATE) AS date
+  FROM r, generate_series(CAST(make_date(year(r.lo), 1, 1) AS TIMESTAMP), CAST(make_date(year(r.hi), 12, 31) AS TIMESTAMP),
+                          INTERVAL 1 DAY) g
+)
+SELECT date, strftime(date, '%Y') AS year, strftime(date, '%B') AS month, strftime(date, '%m') AS month_of_year,
+       strftime(date, '%d') AS day_of_month, strftime(date, '%A') AS day, CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week,
+       CASE WHEN dayofweek(date) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS weekend,
+       strftime(date, '%j') AS day_of_year,
+       lpad(CAST(CAST(floor((dayofyear(date - CAST(dayofweek(date) AS INTEGER)) - 1) / 7) + 1 AS INTEGER) AS VARCHAR), 2, '0') AS week_of_year,
+       CAST(quarter(date) AS INTEGER) AS quarter
+FROM d
+"""

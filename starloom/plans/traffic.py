@@ -332,3 +332,27 @@ FROM events e LEFT JOIN agent_pool a ON a.agent_id = 1 + (e.event_id % (SELECT C
 HOURLY_DEVICE_COUNTS_SQL = PARSED_WEBLOGS_CTE + """
 SELECT date_trunc('hour', time) AS hour, device, COUNT(*) AS requests FROM v GROUP BY 1, 2
 """
+
+
+def referrer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests, distinct visitors (client addresses) and error share per referrer host.
+
+    The host is the referrer up to its first '/', with any scheme removed;
+    a referrer of '-' means none was sent and keeps that label.
+    """
+    valid = _valid(spark, source_dir)
+    no_scheme = F.regexp_replace(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
+    host = F.when(F.col("url") == "-", F.lit("-")).otherwise(F.lower(F.substring_index(no_scheme, "/", 1)))
+    return valid.groupBy(host.alias("referrer_host")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.countDistinct("client_ip").alias("visitors"),
+        (F.sum(F.when(F.col("response") >= 400, 1).otherwise(0)) / F.count(F.lit(1))).alias("error_share"),
+    )
+
+
+REFERRER_SUMMARY_SQL = PARSED_WEBLOGS_CTE + r"""
+SELECT CASE WHEN url = '-' THEN '-' ELSE lower(split_part(regexp_replace(url, '^[A-Za-z][A-Za-z0-9+.-]*://', ''), '/', 1)) END AS referrer_host,
+       COUNT(*) AS requests, COUNT(DISTINCT client_ip) AS visitors,
+       SUM(CASE WHEN response >= 400 THEN 1 ELSE 0 END) / COUNT(*) AS error_share
+FROM v GROUP BY 1
+"""

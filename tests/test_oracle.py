@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare, duckdb_views
-from starloom.plans import quality, refresh, sales, traffic
+from starloom.plans import calendar, quality, refresh, sales, traffic
 
 CASES = {
     "top_devices": (traffic.top_devices, traffic.TOP_DEVICES_SQL, True),
@@ -49,6 +49,8 @@ CASES = {
     "load_dim_customers": (refresh.load_dim_customers, refresh.DIM_CUSTOMERS_FIRST_LOAD_SQL, False),
     "load_dim_company_products": (refresh.load_dim_company_products, refresh.DIM_COMPANY_PRODUCTS_FIRST_LOAD_SQL,
                                   False),
+    "weblog_referrer_summary": (traffic.referrer_summary, traffic.REFERRER_SUMMARY_SQL, False),
+    "dim_date": (calendar.order_calendar, calendar.ORDER_CALENDAR_SQL, False),
     "dq_not_null": (quality.dq_not_null, quality.NOT_NULL_SQL, False),
     "dq_duplicate_keys": (quality.dq_duplicate_keys, quality.DUPLICATE_KEYS_SQL, False),
     "dq_orphan_rows": (quality.dq_orphan_rows, quality.ORPHAN_ROWS_SQL, False),
