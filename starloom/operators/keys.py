@@ -14,13 +14,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.session import shared_dir
 
 _PART = "__key_part"
 _LOCAL = "__key_local"
+# Up to this many rows, a counted input is ranked by one ordered window in a
+# single task; that skips the sampling, checkpoint and counting jobs.
+SINGLE_TASK_LIMIT = 200_000
 
 
 def assign_keys(
@@ -29,16 +32,22 @@ def assign_keys(
     offset: int = 0,
     key_col: str = "row_key",
     partitions: int | None = None,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Add ``key_col`` = offset + 1-based rank in ``order_by`` order.
 
     Keys are dense and unique.  For a unique ``order_by`` key they do not
-    depend on partitioning, file order or cluster size.
+    depend on partitioning, file order or cluster size.  ``known_rows`` is
+    a row count the caller has already taken; when it proves the input
+    small, the ranking runs as one ordered window.
     """
+    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    if known_rows is not None and known_rows <= SINGLE_TASK_LIMIT:
+        rank = F.row_number().over(Window.orderBy(*cols))
+        return df.withColumn(key_col, (F.lit(offset) + rank).cast("bigint"))
     spark = df.sparkSession
     shared_dir(spark)  # makes sure checkpoints have a home
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     mid = F.monotonically_increasing_id()
     ranged = (
         df.repartitionByRange(n, *cols)

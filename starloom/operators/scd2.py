@@ -210,7 +210,10 @@ def scd2_merge(
     return MergeResult(next_dim, expired.select(*spec.columns), inserted)
 
 
-def first_load(snapshot: DataFrame, spec: DimensionSpec, run: LoadRun, dense_keys: bool = True) -> DataFrame:
+def first_load(
+    snapshot: DataFrame, spec: DimensionSpec, run: LoadRun, dense_keys: bool = True,
+    known_rows: int | None = None,
+) -> DataFrame:
     """Initial load of an empty dimension: every key opens at 1900-01-01, keyed 1..n.
 
     ``dense_keys=False`` gives unique but not dense keys without any job,
@@ -220,7 +223,7 @@ def first_load(snapshot: DataFrame, spec: DimensionSpec, run: LoadRun, dense_key
     opened = _stamp_new(staged, F.lit(FIRST_START), run)
     if not dense_keys:
         return opened.withColumn("row_key", F.monotonically_increasing_id()).select(*spec.columns)
-    return assign_keys(opened, list(spec.keys), offset=0).select(*spec.columns)
+    return assign_keys(opened, list(spec.keys), offset=0, known_rows=known_rows).select(*spec.columns)
 
 
 def active_versions(dimension: DataFrame) -> DataFrame:

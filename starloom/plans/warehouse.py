@@ -211,10 +211,10 @@ class Warehouse:
     def load_dimension(self, job_name: str, spec: DimensionSpec, snapshot: DataFrame) -> LoadOutcome:
         def body(steps: StepRunner) -> LoadOutcome:
             steps.run(1, "clear staging", lambda: (None, 0))
-            staged = steps.run(2, "fill staging", lambda: _stage(snapshot, spec))
+            staged, staged_rows = steps.run(2, "fill staging", lambda: _stage(snapshot, spec))
             current_path = self.store.current_path(spec.name)
             if current_path is None:
-                next_dim = first_load(staged, spec, self.run)
+                next_dim = first_load(staged, spec, self.run, known_rows=staged_rows)
             else:
                 current = self.spark.read.parquet(current_path)
                 offset = current.agg(F.max("row_key")).first()[0] or 0
@@ -338,7 +338,8 @@ class Warehouse:
 
 def _stage(snapshot: DataFrame, spec: DimensionSpec):
     staged = snapshot.select(*spec.business_columns)
-    return staged, staged.count()
+    rows = staged.count()
+    return (staged, rows), rows
 
 
 # -- guarded publication and incremental facts ------------------------------------------
