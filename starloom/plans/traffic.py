@@ -145,11 +145,17 @@ def sessionize_weblogs(spark: SparkSession, source_dir: str, gap_minutes: int =
     return sessionize(valid, ["client_ip", "user_agent"], "time", gap_minutes * 60)
 
 
-def approx_distinct_visitors_daily(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact requests and estimated distinct client addresses per UTC day (HyperLogLog++)."""
+def approx_distinct_visitors_daily(spark: SparkSession, source_dir: str, lg_k: int = 14) -> DataFrame:
+    """Exact requests and estimated distinct client addresses per UTC day.
+
+    A mergeable HyperLogLog sketch (2^``lg_k`` buckets, about 0.8% standard
+    error at the default) is built per day and partition and merged, so no
+    task ever holds a day's addresses; small days are counted exactly by the
+    sketch's list mode.
+    """
     return _valid(spark, source_dir).groupBy(F.to_date("time").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("client_ip", rsd).alias("visitors"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_ip", lg_k)).alias("visitors"),
     )
 
 
