@@ -141,10 +141,15 @@ def first_load_dims(
     """
     specs = (DIM_COMPANIES, DIM_CUSTOMERS, DIM_COMPANY_PRODUCTS)
     numbered = tuple(s.name for s in specs) if numbered is None else numbered
-    return {
-        spec.name: first_load(snapshot_for(src, spec), spec, run, dense_keys=spec.name in numbered)
-        for spec in specs
-    }
+    dims = {}
+    for spec in specs:
+        snapshot = snapshot_for(src, spec)
+        if spec.name in numbered:
+            # A count proves whether the keys can be ranked in one ordered window.
+            dims[spec.name] = first_load(snapshot, spec, run, known_rows=snapshot.count())
+        else:
+            dims[spec.name] = first_load(snapshot, spec, run, dense_keys=False)
+    return dims
 
 
 def sales_facts(
