@@ -71,8 +71,10 @@ def extract_device_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def device_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and share of all valid rows per device."""
     per_device = _valid(spark, source_dir).groupBy("device").agg(F.count(F.lit(1)).alias("used_count"))
-    total = F.sum("used_count").over(Window.partitionBy())  # over one row per device
-    return per_device.select("device", "used_count", (F.col("used_count") / total).alias("share"))
+    total = per_device.agg(F.sum("used_count").alias("__total"))  # one row, broadcast back
+    return attach_total(per_device, total).select(
+        "device", "used_count", (F.col("used_count") / F.col("__total")).alias("share")
+    )
 
 
 def top_devices(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
