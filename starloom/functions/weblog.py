@@ -74,7 +74,7 @@ def line_fields(logs: Column, offset_mode: str = "utc") -> dict[str, Column]:
     """Fields of a line that matches ``STRICT_PATTERN``; validity included.
 
     ``offset_mode="utc"`` subtracts the zone offset (true UTC); ``"add"`` adds
-    it to the clock time, reproducing the source load's arithmetic.
+    it to the clock time (a shift, not a conversion to UTC).
     """
     if offset_mode not in ("utc", "add"):
         raise ValueError("offset_mode must be 'utc' or 'add'")

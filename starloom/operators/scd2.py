@@ -267,7 +267,7 @@ def reverted_to_history(dimension: DataFrame, staged: DataFrame, spec: Dimension
     """Staged rows that differ from some expired version of their key.
 
     Each tracked value of the expired version is compared as text after
-    turning NULL into '' (the history comparison the source load performs);
+    turning NULL into '' (the operational database's history comparison);
     a NULL staged value never qualifies.  Semi-join: each staged row at most once.
     """
     expired = dimension.where(F.col("is_active") == 0).alias("h")

@@ -38,7 +38,7 @@ def product_popularity(b2b_facts: DataFrame, b2c_facts: DataFrame, products: Dat
 
 def sales_by_month(b2b_facts: DataFrame, b2c_facts: DataFrame, year: int, grain: str = "line") -> DataFrame:
     """Monthly sales of ``year``; ``grain="line"`` sums the order total once per fact line
-    (the source report's arithmetic), ``grain="order"`` once per (channel, order)."""
+    (an n-line order counts n times), ``grain="order"`` once per (channel, order)."""
     if grain not in ("line", "order"):
         raise ValueError("grain must be 'line' or 'order'")
     lo, hi = ntz_literal(dt.datetime(year, 1, 1)), ntz_literal(dt.datetime(year + 1, 1, 1))

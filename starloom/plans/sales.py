@@ -400,7 +400,7 @@ def _facts_both(src: Sources, numbered: tuple[str, ...] = ()) -> tuple[DataFrame
 def monthly_sales(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
     """Monthly sales of one year over both channels' fact lines.
 
-    Like the source report, an order's total is summed once per line.
+    An order's total is summed once per line, so an order of n lines counts n times.
     """
     b2b, b2c, _ = _facts_both(Sources(spark, source_dir))
     return sales_by_month(b2b, b2c, year, grain="line")

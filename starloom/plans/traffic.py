@@ -47,7 +47,7 @@ def parse_weblogs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_weblogs_add_offset(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid lines with the zone offset added to the clock time, as the source load does."""
+    """Valid lines with the zone offset added to the clock time instead of subtracted."""
     p = parse_lines(raw_lines(spark, source_dir), offset_mode="add")
     return p.where("valid").select("logs", "client_ip", "time")
 
