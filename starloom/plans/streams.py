@@ -22,8 +22,8 @@ def stream_weblogs_parse(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_device_counts_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly requests per device over the log stream, three days of lateness accepted."""
     out = new_run_dir(spark, "stream-hourly")
-    emitted = run_hourly_device_counts(spark, source_path(source_dir, "weblogs"), out)
-    return current_counts(spark, emitted).select("hour", "device", "requests")
+    final, running = run_hourly_device_counts(spark, source_path(source_dir, "weblogs"), out)
+    return current_counts(spark, final, running).select("hour", "device", "requests")
 
 
 def stream_b2c_fact_lines(spark: SparkSession, source_dir: str) -> DataFrame:

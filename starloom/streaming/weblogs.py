@@ -83,20 +83,8 @@ def run_parse_stream(
     return f"{out_root}/parsed", f"{out_root}/quarantine"
 
 
-def run_hourly_device_counts(
-    spark: SparkSession, raw_path: str, out_root: str, lateness: str = "3 days",
-    files_per_batch: int | None = None,
-) -> str:
-    """Hourly request counts per device; returns the path of the emitted counts.
-
-    The watermark (latest event time seen minus ``lateness``) bounds the
-    state: an hour is dropped from state once no accepted line can still
-    fall into it.  In update mode every micro-batch emits the hours whose
-    counts changed, tagged with the batch id; an hour's current count is its
-    latest emission (``current_counts``).  Replaying a batch after a restart
-    re-emits identical rows under the same batch id.
-    """
-    counts = (
+def _hourly_counts(spark: SparkSession, raw_path: str, lateness: str, files_per_batch: int | None) -> DataFrame:
+    return (
         _parsed(raw_log_stream(spark, raw_path, files_per_batch))
         .withColumn("event_time", _instant(F.col("time")))
         .withWatermark("event_time", lateness)
@@ -104,25 +92,53 @@ def run_hourly_device_counts(
         .agg(F.count(F.lit(1)).alias("requests"))
         .select(_clock(F.col("w.start")).alias("hour"), "device", "requests")
     )
-    target = f"{out_root}/emitted"
+
+
+def run_hourly_device_counts(
+    spark: SparkSession, raw_path: str, out_root: str, lateness: str = "3 days",
+    files_per_batch: int | None = None,
+) -> tuple[str, str]:
+    """Hourly request counts per device; returns (final hours path, running counts path).
+
+    The watermark (latest event time seen minus ``lateness``) bounds the
+    state.  Two queries share the source: in append mode each hour is
+    written once, when the watermark passes it and its count is final; in
+    update mode every micro-batch emits the hours whose counts changed,
+    tagged with the batch id, so hours still open are visible too (an hour's
+    current count is its latest emission).  Both sinks resume exactly once
+    from their checkpoints.
+    """
+    final_path = f"{out_root}/final"
+    final_q = (
+        _hourly_counts(spark, raw_path, lateness, files_per_batch)
+        .writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", f"{out_root}/_checkpoints/final")
+        .trigger(availableNow=True)
+        .start(final_path)
+    )
+    running = f"{out_root}/emitted"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(target)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(running)
 
-    q = (
-        counts.writeStream.outputMode("update")
+    running_q = (
+        _hourly_counts(spark, raw_path, lateness, files_per_batch)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_root}/_checkpoints/hourly")
         .foreachBatch(emit)
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
-    return target
+    final_q.awaitTermination()
+    running_q.awaitTermination()
+    return final_path, running
 
 
-def current_counts(spark: SparkSession, emitted_path: str) -> DataFrame:
-    """The latest emitted count of every (hour, device)."""
-    emitted = spark.read.parquet(emitted_path)
-    return emitted.groupBy("hour", "device").agg(
+def current_counts(spark: SparkSession, final_path: str, running_path: str) -> DataFrame:
+    """Every (hour, device): its final count, or for hours still open the latest emission."""
+    final = spark.read.parquet(final_path).select("hour", "device", "requests")
+    latest = spark.read.parquet(running_path).groupBy("hour", "device").agg(
         F.max_by("requests", "batch_id").alias("requests")
     )
+    still_open = latest.join(final.select("hour", "device"), ["hour", "device"], "left_anti")
+    return final.unionByName(still_open)

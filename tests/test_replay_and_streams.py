@@ -76,3 +76,20 @@ def test_fact_stream_waits_for_late_headers_and_drops_redelivered_lines(spark):
     facts = {r.order_item_id: (r.customer_id, r.product_id, r.total_order_value)
              for r in facts_from_matched(spark.read.parquet(matched), customers, products).collect()}
     assert facts == {10: (1, 9, 6), 11: (1, 9, 4)}
+
+
+def test_hourly_stream_final_and_open_hours_cover_the_batch_count(spark, sf_small):
+    from starloom.operators.weblogs import valid_parsed
+    from starloom.functions.clock import trunc_hour
+    from starloom.sources.tables import Sources
+    from starloom.streaming.weblogs import current_counts, run_hourly_device_counts
+
+    out = tempfile.mkdtemp(prefix="starloom-hourly-")
+    raw = f"{sf_small}/weblogs.parquet"
+    final, running = run_hourly_device_counts(spark, raw, out)
+    run_hourly_device_counts(spark, raw, out)  # restart: nothing new, nothing repeated
+    got = {(r.hour, r.device): r.requests for r in current_counts(spark, final, running).collect()}
+    batch = valid_parsed(Sources(spark, sf_small).weblogs).groupBy(trunc_hour(F.col("time")).alias("h"), "device").count()
+    assert got == {(r.h, r.device): r["count"] for r in batch.collect()}
+    finals = spark.read.parquet(final).collect()
+    assert len(finals) == len({(r.hour, r.device) for r in finals})
