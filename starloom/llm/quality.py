@@ -1,7 +1,7 @@
 """A quality classifier trained without labels.
 
 Heuristic labellers vote for or against each document: by its signs, capitals,
-separators, repetition, sentences and insults.  None is reliable alone.
+separators, repetition and insults.  None is reliable alone.
 Expectation-maximisation over the votes of all documents estimates how often
 each labeller is right about fit and unfit ones, and so how likely a document
 is unfit given all its votes.  These posteriors label a bounded sample, on
@@ -11,95 +11,85 @@ scorer judges every document.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.storage import stored
+from starloom.llm.batches import with_columns
+from starloom.llm.words import hash_words
 
-SAMPLE = 20_000  # documents, at most about so many, that the scorer is trained on
+SAMPLE = 10_000  # documents, about so many at most, that the scorer is trained on
 FEATURES = 1 << 18
-SHAPE = ("signs", "bangs", "bars", "stops", "capitals", "bursts", "distinct", "repeats")
 ROUNDS = 100
 
 # Insults, in three groups that vote separately.
-NAME_CALLING = ("idiot", "moron", "clown", "loser", "scum", "imbecile", "fool")
-CONTEMPT = ("worthless", "pathetic", "stupid", "trash", "garbage", "dumb")
-DISGUST = ("disgusting", "trash", "scum", "filthy", "pathetic")
+NAME_CALLING = frozenset("idiot moron clown loser scum imbecile fool".split())
+CONTEMPT = frozenset("worthless pathetic stupid trash garbage dumb".split())
+DISGUST = frozenset("disgusting trash scum filthy pathetic".split())
 
+SIGNS = "$%&*#@^~=<>{}\\"
+CAPITALS = bytes(range(65, 91))
+STEPS = (0.01, 0.02, 0.03, 0.05, 0.1, 0.2, 0.3, 0.5)
 
-def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
+_WORD = re.compile(r"[^\W\d_]+")
 
 
-def _same(a: Column, b: Column) -> Column:
-    return F.when(a == b, 1)
-
-
-def _once(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)``, with ``value`` computed once even where the optimiser moves the expression."""
-    return F.transform(F.array(value), then)[0]
-
-
-def _shape(text: Column, words: Column) -> dict[str, Column]:
-    """Shares that tell how a text is built, from 0 to 1."""
-    size = F.greatest(F.length(text), F.lit(1))
-    count = F.greatest(F.size(words), F.lit(1))
-
-    def signs(chars: str) -> Column:
-        return F.length(text) - F.length(F.translate(text, chars, ""))
-
-    return {
-        "signs": signs("$%&*#@^~=<>{}\\") / size,
-        "bangs": signs("!") / count,
-        "bars": signs("|\t") / count,
-        "stops": signs(".!?") / count,
-        "capitals": F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) / size,
-        "bursts": F.regexp_count(text, F.lit(r"([^\p{L}\p{N}\s.|-])\1\1")) / count,
-        "distinct": F.size(F.array_distinct(words)) / count,
-        "repeats": F.size(F.array_compact(F.zip_with(words, F.slice(words, 2, count), _same))) / count,
-    }
-
-
-def described(text: Column) -> Column:
-    """The words and the shape of a text; a NULL text counts as empty."""
-
-    def both(x: Column) -> Column:
-        return _once(_words(x), lambda w: F.struct(
-            w.alias("words"), F.struct(*[c.alias(k) for k, c in _shape(x, w).items()]).alias("shape")
-        ))
-
-    return _once(F.coalesce(text, F.lit("")), both)
-
-
-def labellers(seen: Column) -> dict[str, Column]:
-    """Each labeller's vote on a described text: true for unfit."""
-    words, shape = seen["words"], seen["shape"]
-    count = F.size(words)
-
-    def says(terms: tuple[str, ...]) -> Column:
-        return F.arrays_overlap(words, F.array(*map(F.lit, terms)))
-
-    return {
-        "no words": count == 0,
-        "many signs": shape["signs"] > 0.03,
-        "signs in bursts": shape["bursts"] > 0.1,
-        "shouting": (shape["capitals"] > 0.3) & (count > 3),
-        "exclamations": shape["bangs"] > 0.2,
-        "table": shape["bars"] > 0.2,
-        "separators": shape["bars"] > 0.05,
-        "stuttering": shape["repeats"] > 0.2,
-        "few different words": (count > 20) & (shape["distinct"] < 0.3 / (1 + count / 2000)),
-        "name calling": says(NAME_CALLING),
-        "contempt": says(CONTEMPT),
-        "disgust": says(DISGUST),
-    }
+@dataclass
+class Described:
+    """A text's distinct words, their number with repeats, and shares that tell how it is built."""
+
+    words: set[str]
+    count: int
+    shape: dict[str, float]
+
+
+def describe(text: str | None) -> Described:
+    """NULL counts as empty."""
+    text = text or ""
+    words = _WORD.findall(text.lower())
+    distinct, count, size = set(words), max(len(words), 1), max(len(text), 1)
+    plain = text.encode("ascii", "ignore")
+    return Described(distinct, len(words), {
+        "signs": sum(map(text.count, SIGNS)) / size,
+        "bursts": sum(text.count(3 * c) for c in SIGNS) / count,
+        "bangs": text.count("!") / count,
+        "bars": (text.count("|") + text.count("\t")) / count,
+        "capitals": (len(plain) - len(plain.translate(None, CAPITALS))) / size,
+        "same": 1 - len(distinct) / count if words else 0.0,
+        "repeats": sum(map(eq, words, words[1:])) / count,
+    })
+
+
+def votes(seen: Described) -> list[bool]:
+    """Each labeller's vote: true for unfit."""
+    shape, words = seen.shape, seen.words
+    return [
+        not words,
+        shape["signs"] > 0.03,
+        shape["bursts"] > 0.1,
+        shape["capitals"] > 0.3 and seen.count > 3,
+        shape["bangs"] > 0.2,
+        shape["bars"] > 0.2,
+        shape["bars"] > 0.05,
+        shape["repeats"] > 0.2,
+        seen.count > 20 and len(words) < 0.3 * seen.count / (1 + seen.count / 2000),
+        not words.isdisjoint(NAME_CALLING),
+        not words.isdisjoint(CONTEMPT),
+        not words.isdisjoint(DISGUST),
+    ]
+
+
+def features(seen: Described) -> np.ndarray:
+    """Numbers of the hashed features of a text: its words, the steps its shape has passed, and one that all have."""
+    terms = [b""]
+    terms += [w.encode("utf-8", "surrogatepass") for w in seen.words]
+    terms += [b"%s>%g" % (name.encode(), s) for name, share in seen.shape.items() for s in STEPS if share > s]
+    return (hash_words(terms) % np.uint64(FEATURES)).astype(np.int32)
 
 
 @dataclass
@@ -131,65 +121,68 @@ def fit_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = ROUNDS) -> L
     return model
 
 
-def _pattern(seen: Column) -> Column:
-    """All votes as a string of 0 and 1."""
-    return _once(seen, lambda x: F.concat(*[F.when(v, "1").otherwise("0") for v in labellers(x).values()]))
-
-
-def _terms(seen: Column) -> Column:
-    """Words and, in steps, the shape of a text."""
-    limits = F.array(*map(F.lit, (1, 2, 3, 5, 10, 20, 30, 50)))  # percent
-
-    def steps(shape: Column, name: str) -> Column:
-        passed = F.filter(limits, lambda s: s < 100 * shape[name])
-        return F.transform(passed, lambda s: F.concat(F.lit(f"{name}>"), s.cast("string")))
-
-    return _once(seen, lambda x: F.concat(x["words"], *[steps(x["shape"], n) for n in SHAPE]))
+def fit_scorer(rows: list[np.ndarray], unfit: np.ndarray, rounds: int = 100, rate: float = 0.3, ridge: float = 1e-6):
+    """Weights of a logistic regression on ``rows`` of feature numbers; unsure rows count less."""
+    at, lengths = np.concatenate(rows), np.array([len(r) for r in rows])
+    starts = np.cumsum(lengths) - lengths
+    sure = np.abs(2 * unfit - 1) / len(rows)
+    weights, seen = np.zeros(FEATURES), np.full(FEATURES, 1e-12)
+    for _ in range(rounds):
+        judged = 1 / (1 + np.exp(-np.clip(np.add.reduceat(weights[at], starts), -50, 50)))
+        slope = np.bincount(at, np.repeat((judged - (unfit >= 0.5)) * sure, lengths), FEATURES) + ridge * weights
+        seen += slope**2
+        weights -= rate * slope / np.sqrt(seen)
+    return weights.astype(np.float32)
 
 
-def _hashed(texts: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="__terms", outputCol="__features").transform(texts)
+def train_classifier(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> np.ndarray:
+    """The scorer's weights, learned from all votes and the texts of a sample."""
+    texts = docs.select(F.col(text_col).alias("text"))
 
+    def pattern(batch: list[str | None]) -> list[pa.Array]:
+        return [pa.array(["".join("01"[v] for v in votes(describe(t))) for t in batch], pa.string())]
 
-def train_classifier(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> LogisticRegressionModel | float:
-    """The scorer; where the votes show one class only, its constant answer."""
-    text = F.col(text_col)
     # At most two to the number of labellers.
-    found = docs.groupBy(_pattern(described(text)).alias("votes")).count().collect()
+    found = with_columns(texts, "text", "votes string", pattern).groupBy("votes").count().collect()
     if not found:
-        return 0.0
+        return np.zeros(FEATURES, np.float32)
     matrix = np.array([list(map(int, r["votes"])) for r in found], float)
     counts = np.array([r["count"] for r in found], float)
-    posterior = fit_labels(matrix, counts).posterior(matrix)
-    if (posterior >= 0.5).all() or (posterior < 0.5).all():
-        return float(posterior[0] >= 0.5)
-    unfit = F.create_map(*[x for r, p in zip(found, posterior, strict=True) for x in (F.lit(r["votes"]), F.lit(float(p)))])
+    unfit = dict(zip([r["votes"] for r in found], fit_labels(matrix, counts).posterior(matrix), strict=True))
     share = min(1.0, sample / counts.sum())
-    chosen = docs.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
-    labelled = stored(
-        chosen.select(described(text).alias("seen")).select(
-            _terms(F.col("seen")).alias("__terms"), F.element_at(unfit, _pattern(F.col("seen"))).alias("unfit")
-        ), "quality-sample",
-    ).select("__terms", (F.col("unfit") >= 0.5).cast("double").alias("label"), F.abs(2 * F.col("unfit") - 1).alias("weight"))
-    scorer = LogisticRegression(featuresCol="__features", labelCol="label", weightCol="weight", maxIter=40, regParam=1e-4, standardization=False)
-    return scorer.fit(_hashed(labelled).select("__features", "label", "weight"))
+    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
+
+    def hashed(batch: list[str | None]) -> list[pa.Array]:
+        seen = [describe(t) for t in batch]
+        patterns = ["".join("01"[v] for v in votes(x)) for x in seen]
+        return [
+            pa.array([features(x).tobytes() for x in seen], pa.binary()),
+            pa.array([float(unfit.get(p, 0.5)) for p in patterns]),
+        ]
 
+    rows = with_columns(chosen, "text", "features binary, unfit double", hashed).select("features", "unfit").toArrow()
+    if not len(rows):
+        return np.zeros(FEATURES, np.float32)
+    return fit_scorer([np.frombuffer(r, np.int32) for r in rows["features"].to_pylist()], rows["unfit"].to_numpy())
 
-def score_quality(docs: DataFrame, model: LogisticRegressionModel | float, text_col: str = "text") -> DataFrame:
+
+def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:
     """``docs`` with ``quality``, from 0 to 1, and ``accepted`` (0.5 or more)."""
-    if isinstance(model, float):
-        return docs.withColumn("quality", F.lit(1.0 - model)).withColumn("accepted", F.col("quality") >= 0.5)
-    judge = model.setFeaturesCol("__features").setProbabilityCol("__probability").setPredictionCol("").setRawPredictionCol("")
-    scored = judge.transform(_hashed(docs.withColumn("__terms", _terms(described(F.col(text_col))))))
-    return scored.select(*docs.columns, vector_to_array("__probability")[0].alias("quality")).withColumn(
-        "accepted", F.col("quality") >= 0.5
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def judge(batch: list[str | None]) -> list[pa.Array]:
+        sums = np.array([shared.value[features(describe(t))].sum() for t in batch], float)
+        quality = 1 / (1 + np.exp(np.clip(sums, -50, 50)))
+        return [pa.array(quality), pa.array(quality >= 0.5)]
+
+    return with_columns(docs, text_col, "quality double, accepted boolean", judge)
 
 
 def classify_quality(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> DataFrame:
     """Train on ``docs`` and judge them.
 
-    NULL and empty texts have no words and are unfit where the labellers say
-    so, which depends on the corpus.  Equal texts get equal scores.
+    Equal texts get equal scores.  A NULL text is judged like an empty one,
+    which has no words and is unfit wherever there are fit texts to tell it
+    from.
     """
     return score_quality(docs, train_classifier(docs, text_col, sample), text_col)
