@@ -1,10 +1,8 @@
-"""Zone-free arithmetic on TIMESTAMP_NTZ values.
+"""Arithmetic on TIMESTAMP_NTZ values, which are plain clock readings.
 
-Spark's timestamp arithmetic (``timestamp_add``, ``timestamp_diff``,
-``date_trunc``) routes zone-less values through the session time zone, which
-moves clock times that fall in a daylight-saving gap.  Warehouse times are
-plain clock readings, so these helpers work on their calendar parts instead:
-date functions and hour/minute/second extraction never consult a zone.
+Adding and subtracting intervals never consults the session time zone, unlike
+``date_trunc`` and ``timestamp_diff``, which move clock times that fall in a
+daylight-saving gap.
 """
 
 from __future__ import annotations
@@ -14,40 +12,31 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_DAY = dt.date(1970, 1, 1)
 
-
-def epoch_seconds(t: Column) -> Column:
-    """Whole seconds from 1970-01-01 00:00:00 to the clock time ``t``."""
-    days = F.datediff(F.to_date(t), F.lit(_EPOCH_DAY)).cast("bigint")
-    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
-
-
-def from_epoch_seconds(s: Column) -> Column:
-    """The clock time ``s`` whole seconds after 1970-01-01 00:00:00."""
-    s = s.cast("bigint")
-    day = F.date_add(F.lit(_EPOCH_DAY), F.floor(s / 86400).cast("int"))
-    rest = F.pmod(s, F.lit(86400))
-    return F.make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day),
-        (rest / 3600).cast("int"), (F.pmod(rest, F.lit(3600)) / 60).cast("int"), F.pmod(rest, F.lit(60)).cast("int"),
-    )
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive datetime, independent of any zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def add_seconds(t: Column, n: Column | int) -> Column:
     n = F.lit(n) if isinstance(n, int) else n
-    return from_epoch_seconds(epoch_seconds(t) + n)
+    return t + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), n)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """end - start in whole seconds."""
-    return epoch_seconds(end) - epoch_seconds(start)
+    return (end - start).cast("interval second").cast("bigint")
 
 
-def trunc_hour(t: Column) -> Column:
-    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+def epoch_seconds(t: Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to the clock time ``t``."""
+    return seconds_between(ntz_literal(dt.datetime(1970, 1, 1)), t)
 
 
-def ntz_literal(value: dt.datetime) -> Column:
-    """A TIMESTAMP_NTZ literal of a naive datetime, independent of any zone setting."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+def from_epoch_seconds(s: Column) -> Column:
+    """The clock time ``s`` whole seconds after 1970-01-01 00:00:00."""
+    return add_seconds(ntz_literal(dt.datetime(1970, 1, 1)), s)
+
+
+def trunc_hour(t: Column) -> Column:
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

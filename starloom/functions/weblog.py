@@ -7,8 +7,8 @@ Line layout (a space, or Apache's colon, between date and time)::
 A line is valid when it matches ``STRICT_PATTERN`` and its bracket time is a
 real calendar time.  Validity costs one regex pass; the fields of a valid
 line are then cut out with plain substring operations, because the strict
-match fixes where every field starts and ends: the bracket is the first
-" [" (the tokens before it hold no spaces) and has a fixed width, and the
+match fixes where every field starts and ends: the bracket ends at the first
+'] "' (the tokens before it hold no spaces) and has a fixed width, and the
 quoted fields after it hold no double quotes.  The rejection reason is
 computed only for lines that fail.  Everything is a built-in expression, so
 parsing stays inside whole-stage code generation.
@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.clock import add_seconds
 
-# ip, ident, user, [bracket], "request", status, size, "referrer", "agent"
-LAYOUT_PATTERN = r'^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$'
+# ip, -, user, [bracket], "request", status, size, "referrer", "agent"
+LAYOUT_PATTERN = r'^(\S+) (-) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$'
 # day/Mon/year, space or colon, HH:MM:SS, space, sign and four offset digits
-TIME_PATTERN = r"\d{2}/[A-Za-z]{3}/\d{4}[ :]\d{2}:\d{2}:\d{2} [+-]\d{4}"
-STATUS_PATTERN = r"[+-]?\d{1,18}"
+TIME_PATTERN = r"\d{2}/[A-Za-z]{3}/\d{4}[ :]\d{2}:\d{2}:[0-5]\d [+-]\d{4}"
+STATUS_PATTERN = r"[+-]?\d+"
 # The layout with the bracket time and the status held to their shapes.
 STRICT_PATTERN = (
-    r'^\S+ \S+ \S+ \[' + TIME_PATTERN + r'\] "[^"]*" ' + STATUS_PATTERN + r' \S+ "[^"]*" "[^"]*"$'
+    r'^\S+ - \S+ \[' + TIME_PATTERN + r'\] "[^"]*" ' + STATUS_PATTERN + r' \S+ "[^"]*" "[^"]*"$'
 )
 BRACKET_WIDTH = 26  # len("dd/Mon/yyyy HH:MM:SS +zzzz")
 # English month abbreviations, in calendar order.
@@ -78,23 +78,24 @@ def line_fields(logs: Column, offset_mode: str = "utc") -> dict[str, Column]:
     """
     if offset_mode not in ("utc", "add"):
         raise ValueError("offset_mode must be 'utc' or 'add'")
-    start = F.instr(logs, " [") + 2
+    start = F.instr(logs, '] "') - BRACKET_WIDTH
     local, offset = clock_time(logs, start)
     shift = -offset if offset_mode == "utc" else offset
-    head = F.substring_index(logs, " [", 1)  # "ip ident user"
-    rest = logs.substr(start + BRACKET_WIDTH + 2, F.lit(1 << 30))  # from the request's quote
+    head = logs.substr(F.lit(1), start - 3)  # "ip - user"
+    rest = F.substr(logs, start + BRACKET_WIDTH + 2)  # from the request's quote
     numbers = F.trim(F.substring_index(F.substring_index(rest, '"', 3), '"', -1))  # "status size"
     size_txt = F.substring_index(numbers, " ", -1)
     agent = _quoted(rest, 3)
+    response = F.substring_index(numbers, " ", 1).try_cast("bigint")
     return {
-        "valid": logs.rlike(STRICT_PATTERN) & local.isNotNull(),
+        "valid": logs.rlike(STRICT_PATTERN) & local.isNotNull() & response.isNotNull(),
         "client_ip": F.substring_index(logs, " ", 1),
         "user_name": F.substring_index(head, " ", -1),
         "time": add_seconds(local, shift),
         "request": _quoted(rest, 1),
         "url": _quoted(rest, 2),
-        "response": F.substring_index(numbers, " ", 1).try_cast("bigint"),
-        "request_size": F.when(size_txt.rlike(r"^[+-]?\d{1,18}$"), size_txt.try_cast("bigint")),
+        "response": response,
+        "request_size": F.when(size_txt.rlike(r"^[+-]?\d+$"), size_txt.try_cast("bigint")),
         "user_agent": agent,
         "device": device_of(agent),
     }
@@ -108,7 +109,7 @@ def rejection_reason(logs: Column) -> Column:
     return (
         F.when(~logs.rlike(LAYOUT_PATTERN), F.lit("layout"))
         .when(~bracket.rlike("^" + TIME_PATTERN + "$") | local.isNull(), F.lit("time"))
-        .when(~status.rlike("^" + STATUS_PATTERN + "$"), F.lit("number"))
+        .when(~status.rlike("^" + STATUS_PATTERN + "$") | status.try_cast("bigint").isNull(), F.lit("number"))
         .otherwise(F.lit("layout"))
     )
 
@@ -122,4 +123,5 @@ def format_ipv4(n: Column) -> Column:
 
 def format_log_time(ts: Column, offset: str = "+0500") -> Column:
     """``dd/Mon/yyyy HH:MM:SS +zzzz`` of a zone-less timestamp cut to seconds."""
-    return F.concat(F.date_format(ts, "dd/MMM/yyyy HH:mm:ss"), F.lit(" " + offset))
+    clock = F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts).cast("int"))
+    return F.when(ts.isNotNull(), F.concat_ws(" ", F.date_format(F.to_date(ts), "dd/MMM/yyyy"), clock, F.lit(offset)))

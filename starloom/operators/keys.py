@@ -13,17 +13,15 @@ projection then see the very same partitions, also after an executor loss.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import shared_dir
 
 _PART = "__key_part"
 _LOCAL = "__key_local"
-# Up to this many rows, a counted input is ranked by one ordered window in a
-# single task; that skips the sampling, checkpoint and counting jobs.
-SINGLE_TASK_LIMIT = 200_000
 
 
 def assign_keys(
@@ -32,19 +30,13 @@ def assign_keys(
     offset: int = 0,
     key_col: str = "row_key",
     partitions: int | None = None,
-    known_rows: int | None = None,
 ) -> DataFrame:
     """Add ``key_col`` = offset + 1-based rank in ``order_by`` order.
 
     Keys are dense and unique.  For a unique ``order_by`` key they do not
-    depend on partitioning, file order or cluster size.  ``known_rows`` is
-    a row count the caller has already taken; when it proves the input
-    small, the ranking runs as one ordered window.
+    depend on partitioning, file order or cluster size.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    if known_rows is not None and known_rows <= SINGLE_TASK_LIMIT:
-        rank = F.row_number().over(Window.orderBy(*cols))
-        return df.withColumn(key_col, (F.lit(offset) + rank).cast("bigint"))
     spark = df.sparkSession
     shared_dir(spark)  # makes sure checkpoints have a home
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -57,20 +49,9 @@ def assign_keys(
         .checkpoint(eager=True)
     )
     # One row per non-empty partition: bounded by the partition count.
-    counts = sorted(
-        (r[0], r[1]) for r in ranged.groupBy(_PART).count().collect()
-    )
-    starts: dict[int, int] = {}
-    running = 0
-    for part, cnt in counts:
-        starts[part] = running
-        running += cnt
-    if starts:
-        start_map = F.create_map(*[x for p, s in starts.items() for x in (F.lit(p), F.lit(s))])
-        start = F.element_at(start_map, F.col(_PART))
-    else:
-        start = F.lit(0)
+    counts = dict(ranged.groupBy(_PART).count().collect())
+    starts = [0, *accumulate(counts.get(i, 0) for i in range(max(counts, default=0)))]
     keyed = ranged.withColumn(
-        key_col, (F.lit(offset) + start + F.col(_LOCAL) + F.lit(1)).cast("bigint")
+        key_col, (F.get(F.lit(starts), F.col(_PART).cast("int")) + F.col(_LOCAL) + F.lit(offset + 1)).cast("bigint")
     )
     return keyed.drop(_PART, _LOCAL)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from starloom.functions.clock import ntz_literal
 
 from starloom.operators.keys import assign_keys
+from starloom.session import shared_dir
 
 FIRST_START = dt.date(1900, 1, 1)
 OPEN_END = dt.date(9999, 12, 31)
@@ -128,6 +129,8 @@ class MergeResult:
     dimension: DataFrame
     expired: DataFrame
     inserted: DataFrame
+    expired_rows: int
+    inserted_rows: int
 
 
 def classify_snapshot(active: DataFrame, staged: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -173,46 +176,49 @@ def scd2_merge(
     history = dimension.where(F.col("is_active") != 1).select(*spec.columns)
     classified = classify_snapshot(active, staged, spec)
 
-    kept = classified.where(F.col("change_kind").isin("unchanged", "absent")).select(
-        F.col("a.row_key").alias("row_key"),
-        *[F.col(c) for c in spec.keys],
-        *[F.col(f"a.{c}").alias(c) for c in spec.tracked + SCD_COLUMNS],
-    )
-    changed = classified.where(F.col("change_kind") == "changed")
-    expired = changed.select(
-        F.col("a.row_key").alias("row_key"),
-        *[F.col(c) for c in spec.keys],
-        *[F.col(f"a.{c}").alias(c) for c in spec.tracked],
-        F.col("a.start_date").alias("start_date"),
-        F.lit(run.run_date).alias("end_date"),
-        F.lit(0).cast("tinyint").alias("is_active"),
-        F.col("a.created_at").alias("created_at"),
-        F.col("a.created_by").alias("created_by"),
-        ntz_literal(run.run_ts).alias("updated_at"),
-        F.lit(run.user).alias("updated_by"),
+    def version(side: str, change: str, **stamps: Column) -> Column:
+        """One version of the key, with values from the active row (a) or the snapshot (s)."""
+        values = {c: F.col(c) for c in spec.keys} | {c: F.col(f"{side}.{c}") for c in spec.tracked} | stamps
+        types = empty_dimension(dimension.sparkSession, spec).schema
+        return F.struct(
+            *[values.get(c, F.col(f"a.{c}")).cast(types[c].dataType).alias(c) for c in spec.columns],
+            F.lit(change).alias("__change"),
+        )
+
+    def opened(start) -> Column:
+        return version(
+            "s", "opened", row_key=F.lit(None), start_date=F.lit(start), end_date=F.lit(OPEN_END), is_active=F.lit(1),
+            created_at=ntz_literal(run.run_ts), created_by=F.lit(run.user), updated_at=F.lit(None), updated_by=F.lit(None),
+        )
+
+    expired = version(
+        "a", "expired", end_date=F.lit(run.run_date), is_active=F.lit(0),
+        updated_at=ntz_literal(run.run_ts), updated_by=F.lit(run.user),
     )
-    opened = classified.where(F.col("change_kind").isin("changed", "new")).select(
-        *[F.col(c) for c in spec.keys],
-        *[F.col(f"s.{c}").alias(c) for c in spec.tracked],
-        F.when(F.col("change_kind") == "new", F.lit(FIRST_START))
-        .otherwise(F.lit(run.run_date))
-        .alias("start_date"),
+    kind = F.col("change_kind")
+    versions = (
+        F.when(kind == "changed", F.array(expired, opened(run.run_date)))
+        .when(kind == "new", F.array(opened(FIRST_START)))
+        .otherwise(F.array(version("a", "kept")))
     )
-    opened = _stamp_new(opened, F.col("start_date"), run)
+    shared_dir(dimension.sparkSession)  # makes sure checkpoints have a home
+    # The join runs once; the parts of the next state are read from its result.
+    versions = classified.select(F.inline(versions)).checkpoint(eager=True)
+    counts = dict(versions.groupBy("__change").count().collect())
     if key_offset is None:
         key_offset = dimension.agg(F.max("row_key")).first()[0] or 0
-    inserted = assign_keys(opened, list(spec.keys), offset=key_offset).select(*spec.columns)
-    next_dim = (
-        history.unionByName(kept.select(*spec.columns))
-        .unionByName(expired.select(*spec.columns))
-        .unionByName(inserted)
+    new = versions.where("__change = 'opened'").select(*spec.columns)
+    inserted = assign_keys(new.drop("row_key"), list(spec.keys), offset=key_offset).select(*spec.columns)
+    kept = versions.where("__change <> 'opened'").select(*spec.columns)
+    return MergeResult(
+        history.unionByName(kept).unionByName(inserted),
+        versions.where("__change = 'expired'").select(*spec.columns), inserted,
+        counts.get("expired", 0), counts.get("opened", 0),
     )
-    return MergeResult(next_dim, expired.select(*spec.columns), inserted)
 
 
 def first_load(
-    snapshot: DataFrame, spec: DimensionSpec, run: LoadRun, dense_keys: bool = True,
-    known_rows: int | None = None,
+    snapshot: DataFrame, spec: DimensionSpec, run: LoadRun, dense_keys: bool = True
 ) -> DataFrame:
     """Initial load of an empty dimension: every key opens at 1900-01-01, keyed 1..n.
 
@@ -223,7 +229,7 @@ def first_load(
     opened = _stamp_new(staged, F.lit(FIRST_START), run)
     if not dense_keys:
         return opened.withColumn("row_key", F.monotonically_increasing_id()).select(*spec.columns)
-    return assign_keys(opened, list(spec.keys), offset=0, known_rows=known_rows).select(*spec.columns)
+    return assign_keys(opened, list(spec.keys), offset=0).select(*spec.columns)
 
 
 def active_versions(dimension: DataFrame) -> DataFrame:

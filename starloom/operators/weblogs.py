@@ -66,21 +66,15 @@ def pool_size(pool: DataFrame) -> int:
     return pool.count()
 
 
-def assign_agents(events: DataFrame, pool: DataFrame, broadcast_limit: int = 1_000_000) -> DataFrame:
+def assign_agents(events: DataFrame, pool: DataFrame) -> DataFrame:
     """Give every event the pool agent ``1 + (event_id mod n)``.
 
-    The pool is a slowly growing lookup list: it is broadcast when its
-    counted size is within ``broadcast_limit`` rows, otherwise joined by a
-    shuffle on agent_id.
     """
     n = pool_size(pool)
     keyed = events.withColumn(
         "agent_id", F.when(F.lit(n) > 0, F.pmod(F.col("event_id"), F.lit(max(n, 1))) + 1).cast("bigint")
     )
-    side = pool.select("agent_id", "user_agent")
-    if n <= broadcast_limit:
-        side = F.broadcast(side)
-    return keyed.join(side, "agent_id", "left")
+    return keyed.join(pool.select("agent_id", "user_agent"), "agent_id", "left")
 
 
 def format_lines(events_with_agents: DataFrame, keep: tuple[str, ...] = ("event_id",)) -> DataFrame:

@@ -162,12 +162,13 @@ class AuditLog:
         self._append(rows, STEP_SCHEMA, self.steps_path)
         self._append([self._job_row(job)], JOB_SCHEMA, self.jobs_path)
 
-    def log_exception(self, job: JobRecord, step: StepRecord, exc: BaseException) -> None:
+    def log_exception(self, job: JobRecord, step: StepRecord | None, exc: BaseException) -> None:
+        """Record a failure; ``step`` is None when it happened between steps."""
         exc_id = self._next_id("exception", self.exceptions_path, EXCEPTION_SCHEMA, "exception_id")
         message = str(exc).strip() or type(exc).__name__
         self._append(
-            [(exc_id, error_condition(exc), message[:4000], job.job_id, job.job_name,
-              step.step_id, step.name, job.log_date)],
+            [(exc_id, error_condition(exc), message, job.job_id, job.job_name,
+              step and step.step_id, step and step.name, job.log_date)],
             EXCEPTION_SCHEMA, self.exceptions_path,
         )
 
@@ -178,6 +179,7 @@ class StepRunner:
     def __init__(self, audit: AuditLog, job: JobRecord):
         self.audit = audit
         self.job = job
+        self.failed = False
 
     def run(self, index: int, name: str, fn):
         """Run ``fn() -> (value, rows_affected)``; a failure marks the step Failed."""
@@ -190,6 +192,7 @@ class StepRunner:
             step.end = _now()
             step.status = "Failed"
             step.rows = None
+            self.failed = True
             self.audit.log_exception(self.job, step, exc)
             raise
         step.end = _now()

@@ -27,7 +27,7 @@ from starloom.plans.warehouse import (
     company_snapshot,
     customer_snapshot,
 )
-from starloom.sources.tables import Sources, spread
+from starloom.sources.tables import Sources
 
 LOAD_ORDER = (
     "load_dim_companies", "load_dim_customers", "load_dim_company_products",
@@ -77,7 +77,7 @@ def refresh_warehouse(
             "load_dim_customers", DIM_CUSTOMERS, customer_snapshot(src)),
         "load_dim_company_products": lambda: warehouse.load_dimension(
             "load_dim_company_products", DIM_COMPANY_PRODUCTS, catalogue_snapshot(src)),
-        "load_weblogs": lambda: warehouse.load_weblogs(spread(src.weblogs)),
+        "load_weblogs": lambda: warehouse.load_weblogs(src.weblogs),
         "load_fact_b2b_sales": lambda: warehouse.load_fact(src, B2B),
         "load_fact_b2c_sales": lambda: warehouse.load_fact(src, B2C),
     }
@@ -230,7 +230,7 @@ def load_dim_company_products(spark: SparkSession, source_dir: str) -> DataFrame
 def load_weblogs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audited load of the parsed web-log table, read back from its published version."""
     warehouse = Warehouse.fresh(spark)
-    outcome = warehouse.load_weblogs(spread(Sources(spark, source_dir).weblogs))
+    outcome = warehouse.load_weblogs(Sources(spark, source_dir).weblogs)
     if outcome.status != "Completed":
         raise RuntimeError(outcome.error)
     return warehouse.store.read("dwh_weblogs").select(

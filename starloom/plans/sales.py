@@ -364,18 +364,12 @@ def product_copurchase_pairs(spark: SparkSession, source_dir: str, min_orders: i
 def weekday_weekend_sales(
     spark: SparkSession, source_dir: str, calendar_end: dt.date = dt.date(2023, 1, 15)
 ) -> DataFrame:
-    """Orders and sales by day type and weekday name, through the calendar dimension.
-
-    The calendar has exactly one row per day of its range, a size known before
-    the job runs, so it is broadcast.
-    """
+    """Orders and sales by day type and weekday name, through the calendar dimension."""
     src = Sources(spark, source_dir)
     orders = both_channels_orders(src).where(F.col("datetime_of_order").isNotNull()).withColumn(
         "date", F.to_date("datetime_of_order")
     )
     cal = build_dim_date(spark, end=calendar_end).select("date", "weekend", "day")
-    if calendar_rows(dt.date(2000, 1, 1), calendar_end) <= 1_000_000:
-        cal = F.broadcast(cal)
     return orders.join(cal, "date", "inner").groupBy("weekend", "day").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_order_value").alias("sales")
     )

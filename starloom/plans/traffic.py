@@ -20,11 +20,11 @@ from starloom.operators.weblogs import (
     extract_device,
     format_lines,
     parse_lines,
-    quarantined,
     valid_parsed,
 )
 from starloom.plans.reports import device_ranking
 from starloom.session import new_run_dir
+from starloom.plans.warehouse import Warehouse
 from starloom.sources.logfiles import read_log_csv, write_log_csv
 from starloom.sources.tables import Sources
 
@@ -58,8 +58,12 @@ def weblogs_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_weblogs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines that cannot be parsed, each with its reason (layout, time or number)."""
-    return quarantined(raw_lines(spark, source_dir))
+    """Write lines that cannot be parsed to a table of their own, each with its reason, and read it back."""
+    warehouse = Warehouse.fresh(spark)
+    outcome = warehouse.quarantine_weblogs(raw_lines(spark, source_dir))
+    if outcome.status != "Completed":
+        raise RuntimeError(outcome.error)
+    return warehouse.store.read("weblog_quarantine")
 
 
 def extract_device_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -201,23 +205,23 @@ def export_weblogs_csv(spark: SparkSession, source_dir: str, target_dir: str | N
 PARSED_WEBLOGS_CTE = r"""
 WITH g AS (
   SELECT logs,
-         regexp_matches(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$') AS layout_ok,
-         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 4) AS bracket,
-         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 6) AS status_txt,
-         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 7) AS size_txt,
-         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 1) AS client_ip,
-         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 3) AS user_name,
-         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 5) AS request,
-         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 8) AS url,
-         regexp_extract(logs, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 9) AS user_agent
+         regexp_matches(logs, '^(\S+) (-) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$') AS layout_ok,
+         regexp_extract(logs, '^(\S+) (-) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 4) AS bracket,
+         regexp_extract(logs, '^(\S+) (-) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 6) AS status_txt,
+         regexp_extract(logs, '^(\S+) (-) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 7) AS size_txt,
+         regexp_extract(logs, '^(\S+) (-) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 1) AS client_ip,
+         regexp_extract(logs, '^(\S+) (-) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 3) AS user_name,
+         regexp_extract(logs, '^(\S+) (-) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 5) AS request,
+         regexp_extract(logs, '^(\S+) (-) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 8) AS url,
+         regexp_extract(logs, '^(\S+) (-) (\S+) \[([^\]]*)\] "([^"]*)" (\S+) (\S+) "([^"]*)" "([^"]*)"$', 9) AS user_agent
   FROM weblogs
 ), t AS (
   SELECT *,
-         regexp_matches(bracket, '^\d{2}/[A-Za-z]{3}/\d{4}[ :]\d{2}:\d{2}:\d{2} [+-]\d{4}$') AS time_shape_ok,
+         regexp_matches(bracket, '^\d{2}/[A-Za-z]{3}/\d{4}[ :]\d{2}:\d{2}:[0-5]\d [+-]\d{4}$') AS time_shape_ok,
          try_strptime(substr(bracket, 1, 11) || ' ' || substr(bracket, 13, 8), '%d/%b/%Y %H:%M:%S') AS clock,
          (CASE WHEN substr(bracket, 22, 1) = '-' THEN -1 ELSE 1 END)
            * (TRY_CAST(substr(bracket, 23, 2) AS INTEGER) * 3600 + TRY_CAST(substr(bracket, 25, 2) AS INTEGER) * 60) AS off_s,
-         regexp_matches(status_txt, '^[+-]?\d{1,18}$') AS status_ok
+         (regexp_matches(status_txt, '^[+-]?\d+$') AND TRY_CAST(status_txt AS BIGINT) IS NOT NULL) AS status_ok
   FROM g
 ), parsed AS (
   SELECT logs,
@@ -230,7 +234,7 @@ WITH g AS (
          clock + to_seconds(off_s) AS time_added,
          request, url,
          TRY_CAST(status_txt AS BIGINT) AS response,
-         CASE WHEN regexp_matches(size_txt, '^[+-]?\d{1,18}$') THEN TRY_CAST(size_txt AS BIGINT) END AS request_size,
+         CASE WHEN regexp_matches(size_txt, '^[+-]?\d+$') THEN TRY_CAST(size_txt AS BIGINT) END AS request_size,
          user_agent,
          trim(string_split(split_part(user_agent, ';', 1), '(')[-1]) AS device
   FROM t

@@ -12,10 +12,12 @@ The same building blocks are exposed as lazy DataFrames (``first_load_dims``,
 from __future__ import annotations
 
 import datetime as dt
+import getpass
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from starloom.functions.clock import ntz_literal
 
@@ -31,7 +33,7 @@ from starloom.operators.scd2 import (
     first_load,
     scd2_merge,
 )
-from starloom.operators.weblogs import PARSED_COLUMNS, parse_lines
+from starloom.operators.weblogs import PARSED_COLUMNS, parse_lines, quarantined
 from starloom.plans.audit import (
     COMPLETED,
     FAILED,
@@ -46,6 +48,12 @@ from starloom.sources.tables import Sources
 
 DEFAULT_RUN = LoadRun(dt.datetime(2023, 1, 15, 0, 0, 0), "etl")
 
+
+def current_run() -> LoadRun:
+    """A load that runs now, for the current user."""
+    return LoadRun(dt.datetime.now().replace(microsecond=0), getpass.getuser())
+
+
 FACT_COLUMNS = {
     "b2b": ("row_key", "order_id", "order_item_id", "company_id", "datetime_of_order",
             "total_order_value", "supplier_id", "product_id", "price", "quantity",
@@ -145,8 +153,7 @@ def first_load_dims(
     for spec in specs:
         snapshot = snapshot_for(src, spec)
         if spec.name in numbered:
-            # A count proves whether the keys can be ranked in one ordered window.
-            dims[spec.name] = first_load(snapshot, spec, run, known_rows=snapshot.count())
+            dims[spec.name] = first_load(snapshot, spec, run)
         else:
             dims[spec.name] = first_load(snapshot, spec, run, dense_keys=False)
     return dims
@@ -182,11 +189,12 @@ class Warehouse:
     """A warehouse folder: published tables plus audit logs."""
 
     def __init__(
-        self, spark: SparkSession, root: str, run: LoadRun = DEFAULT_RUN, keep_failed_candidates: bool = False
+        self, spark: SparkSession, root: str, run: LoadRun | None = None, keep_failed_candidates: bool = False
     ):
+        """``run`` stamps what the loads write; without it, the current time and user do."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.run = run
+        self.run = run or current_run()
         self.keep_failed_candidates = keep_failed_candidates
         self.store = TableStore(spark, f"{self.root}/tables")
         self.audit = AuditLog(spark, f"{self.root}/audit")
@@ -202,6 +210,8 @@ class Warehouse:
         try:
             outcome = body(steps)
         except Exception as exc:  # the audit records it; the caller decides to raise
+            if not steps.failed:
+                self.audit.log_exception(job, None, exc)
             self.audit.finish_job(job, FAILED)
             return LoadOutcome(job_name, "Failed", None, None, str(exc))
         self.audit.finish_job(job, COMPLETED)
@@ -212,33 +222,40 @@ class Warehouse:
         self.audit.finish_job(job, SKIPPED)
         return LoadOutcome(job_name, "Skipped")
 
+    def _stage(self, snapshot: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, int]:
+        """Keep the snapshot as a staging table; the load and its audit read the same rows from it."""
+        name = f"staging_{spec.name}"
+        path = self.store.write_candidate(name, snapshot.select(*spec.business_columns))
+        staged = self.spark.read.parquet(path)
+        rows = staged.count()
+        self.store.publish(name, path, rows)
+        return staged, rows
+
+    def _part(self, table: str, path: str, rows: int, like: DataFrame) -> str:
+        """``path``, or where it has no rows, and so no files, a new empty table with the columns of ``like``."""
+        return path if rows else self.store.write_candidate(table, self.spark.createDataFrame([], like.schema))
+
     # dimensions
     def load_dimension(self, job_name: str, spec: DimensionSpec, snapshot: DataFrame) -> LoadOutcome:
         def body(steps: StepRunner) -> LoadOutcome:
             steps.run(1, "clear staging", lambda: (None, 0))
-            staged, staged_rows = steps.run(2, "fill staging", lambda: _stage(snapshot, spec))
+            staged = steps.run(2, "fill staging", lambda: self._stage(snapshot, spec))
             current_path = self.store.current_path(spec.name)
             if current_path is None:
-                next_dim = first_load(staged, spec, self.run, known_rows=staged_rows)
+                merge, next_dim = None, first_load(staged, spec, self.run)
             else:
                 current = self.spark.read.parquet(current_path)
-                offset = current.agg(F.max("row_key")).first()[0] or 0
-                next_dim = scd2_merge(current, staged, spec, self.run, key_offset=offset).dimension
-            stamped = F.col("updated_at") == ntz_literal(self.run.run_ts)
-            created = F.col("created_at") == ntz_literal(self.run.run_ts)
+                merge = scd2_merge(current, staged, spec, self.run)
+                next_dim = merge.dimension
             obs = Observation(f"merge_{spec.name}")
-            observed = next_dim.observe(
-                obs, F.count(F.lit(1)).alias("rows"),
-                F.sum(F.when((F.col("is_active") == 0) & stamped, 1).otherwise(0)).alias("expired"),
-                F.sum(F.when((F.col("is_active") == 1) & created, 1).otherwise(0)).alias("inserted"),
-            )
+            observed = next_dim.observe(obs, F.count(F.lit(1)).alias("rows"))
+
             def expire():
                 # One write builds the next version: expired, kept and new rows together.
-                written = self.store.write_candidate(spec.name, observed)
-                return written, _observed(obs, "expired")
+                return self.store.write_candidate(spec.name, observed), merge.expired_rows if merge else 0
 
             path = steps.run(3, "expire changed versions", expire)
-            inserted_rows = _observed(obs, "inserted")
+            inserted_rows = merge.inserted_rows if merge else _observed(obs, "rows")
 
             def insert():
                 self.store.publish(spec.name, path, _observed(obs, "rows"))
@@ -268,6 +285,7 @@ class Warehouse:
                     *PARSED_COLUMNS, "reason",
                     F.when(F.col("valid"), F.lit("parsed")).otherwise(F.lit("quarantine")).alias("part"),
                 )
+                staged_path["like"] = out.drop("part")
                 staged_path["p"] = self.store.write_candidate("dwh_weblogs", out, ["part"])
                 return None, _observed(obs, "lines")
 
@@ -279,13 +297,33 @@ class Warehouse:
             valid = lines - invalid
 
             def fill_target():
-                base = staged_path["p"]
-                self.store.publish("dwh_weblogs", f"{base}/part=parsed", valid)
-                self.store.publish("weblog_quarantine", f"{base}/part=quarantine", invalid)
-                return None, valid
+                base, like = staged_path["p"], staged_path["like"]
+                parsed_path = self._part("dwh_weblogs", f"{base}/part=parsed", valid, like)
+                self.store.publish("dwh_weblogs", parsed_path, valid)
+                rejected = self._part("weblog_quarantine", f"{base}/part=quarantine", invalid, like)
+                self.store.publish("weblog_quarantine", rejected, invalid)
+                return parsed_path, valid
 
-            steps.run(4, "fill target", fill_target)
-            return LoadOutcome(job_name, "Completed", valid, f"{staged_path['p']}/part=parsed")
+            path = steps.run(4, "fill target", fill_target)
+            return LoadOutcome(job_name, "Completed", valid, path)
+
+        return self._job(job_name, body)
+
+    def quarantine_weblogs(self, raw: DataFrame) -> LoadOutcome:
+        """Publish the lines that cannot be parsed, and log how many there are."""
+        job_name = "quarantine_invalid_weblogs"
+
+        def body(steps: StepRunner) -> LoadOutcome:
+            obs = Observation("quarantine")
+            rejected = quarantined(raw).observe(obs, F.count(F.lit(1)).alias("invalid"))
+
+            def write():
+                path = self.store.write_candidate("weblog_quarantine", rejected)
+                self.store.publish("weblog_quarantine", path, _observed(obs, "invalid"))
+                return path, _observed(obs, "invalid")
+
+            path = steps.run(1, "quarantine invalid lines", write)
+            return LoadOutcome(job_name, "Completed", _observed(obs, "invalid"), path)
 
         return self._job(job_name, body)
 
@@ -311,7 +349,9 @@ class Warehouse:
                 rows = observed.where("resolved").drop("resolved").withColumn(
                     "order_year", F.year("datetime_of_order")
                 )
-                out["path"] = self.store.write_candidate(table, rows, ["order_year"])
+                path = self.store.write_candidate(table, rows, ["order_year"])
+                resolved = _observed(obs, "lines") - _observed(obs, "unresolved")
+                out["path"] = self._part(table, path, resolved, rows)
                 return None, _observed(obs, "lines")
 
             steps.run(2, "fill staging", fill_staging)
@@ -341,12 +381,6 @@ class Warehouse:
         return self._job(job_name, body)
 
 
-def _stage(snapshot: DataFrame, spec: DimensionSpec):
-    staged = snapshot.select(*spec.business_columns)
-    rows = staged.count()
-    return (staged, rows), rows
-
-
 # -- guarded publication and incremental facts ------------------------------------------
 def publish_if_valid(
     warehouse: Warehouse, table: str, candidate: DataFrame, key_cols: tuple[str, ...] = ("row_key",),
@@ -398,11 +432,13 @@ def upsert_facts(
     """
     applied_path = f"{warehouse.root}/applied_batches"
     try:
-        seen = warehouse.spark.read.parquet(applied_path).where(
-            (F.col("table_name") == table) & (F.col("batch_id") == batch_id)
-        ).count()
-    except Exception:
+        applied = warehouse.spark.read.parquet(applied_path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         seen = 0
+    else:
+        seen = applied.where((F.col("table_name") == table) & (F.col("batch_id") == batch_id)).count()
     if seen:
         return False
     batch = batch_facts.dropDuplicates([key])

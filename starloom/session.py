@@ -1,13 +1,11 @@
 """Session construction and the shared working folder.
 
 Jobs that must write (dimension versions, audit logs, checkpoints) write under
-the folder the cluster names in ``spark.checkpoint.dir``.  Only when that
-setting is absent (a local test session) do we pick one ourselves.
+the folder the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,18 +47,13 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide working folder (``spark.checkpoint.dir``).
-
-    The setting is read from the session.  When it is unset we fall back to
-    Spark's warehouse folder and register it as the checkpoint folder, so that
-    ``DataFrame.checkpoint`` works too.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The working folder that all machines share, as ``spark.checkpoint.dir`` names it."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "starloom-shared")
-        spark.conf.set("spark.checkpoint.dir", path)
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set: name a folder that the driver and all executors share "
+            "when the session is built"
+        )
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -39,19 +39,6 @@ class Sources:
 
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the cluster has cores.
-
-    Used before heavy per-row work that ends in a write (parse and store the
-    web logs): a large extract already arrives in many splits and is left
-    alone; a small one in a single file would otherwise be written by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def apply_defaults(df: DataFrame, schema, defaults: dict | None = None) -> DataFrame:
     """Shape ``df`` to ``schema``: omitted columns get their default (else NULL).
 
