@@ -177,8 +177,8 @@ def disclosing_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``spans``: array of (start, end, kind), by start.
+def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str = "spans") -> DataFrame:
+    """``docs`` with ``spans_col``: array of (start, end, kind), by start.
 
     Kinds are those of ``KINDS``, and ``generalise`` and ``remove`` for words
     that disclose an identifier near them.  Positions count characters.  A
@@ -200,10 +200,10 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return (
         base.withColumn("__key", _text_key(text_col))
         .join(telling, "__key", "left")
-        .withColumn("spans", F.when(F.col("__words").isNull(), F.col("__found")).otherwise(
+        .withColumn(spans_col, F.when(F.col("__words").isNull(), F.col("__found")).otherwise(
             F.array_sort(F.concat("__found", words), by_start)
         ))
-        .select(*docs.columns, "spans")
+        .select(*[c for c in docs.columns if c != spans_col], spans_col)
     )
 
 
@@ -227,7 +227,7 @@ def sanitise_text(text: str | None, spans: list[dict]) -> str | None:
 
 def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data and disclosing words replaced or removed in ``text_col``; NULL stays NULL."""
-    found = find_personal_data(docs, text_col).withColumnRenamed("spans", "__spans")
+    found = find_personal_data(docs, text_col, "__spans")
     clean = with_columns(found, [text_col, "__spans"], "__clean string", lambda texts, spans: [
         pa.array(map(sanitise_text, texts, spans), pa.string())
     ])

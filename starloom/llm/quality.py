@@ -121,18 +121,29 @@ def fit_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = ROUNDS) -> L
     return model
 
 
-def fit_scorer(rows: list[np.ndarray], unfit: np.ndarray, rounds: int = 100, rate: float = 0.3, ridge: float = 1e-6):
-    """Weights of a logistic regression on ``rows`` of feature numbers; unsure rows count less."""
-    at, lengths = np.concatenate(rows), np.array([len(r) for r in rows])
-    starts = np.cumsum(lengths) - lengths
-    sure = np.abs(2 * unfit - 1) / len(rows)
-    weights, seen = np.zeros(FEATURES), np.full(FEATURES, 1e-12)
-    for _ in range(rounds):
+def fit_scorer(
+    rows: list[np.ndarray], unfit: np.ndarray, rounds: int = 150, rate: float = 0.2, ridge: float = 3e-4
+) -> np.ndarray:
+    """Weights of a logistic regression on ``rows`` of feature numbers; unsure rows count less.
+
+    Features of fewer than 3 in 1,000 rows are left out: they would explain
+    the sample and nothing else.
+    """
+    at = np.concatenate(rows)
+    common = np.bincount(at, minlength=FEATURES) >= max(1, 0.003 * len(rows))
+    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])[common[at]]
+    used, at = np.unique(at[common[at]], return_inverse=True)
+    starts = np.searchsorted(row, np.arange(len(rows)))  # no row is empty: all have the first feature
+    sure, wanted = np.abs(2 * unfit - 1) / len(rows), unfit >= 0.5
+    weights, mean, square = np.zeros((3, len(used)))
+    for k in range(1, rounds + 1):  # Adam over all rows
         judged = 1 / (1 + np.exp(-np.clip(np.add.reduceat(weights[at], starts), -50, 50)))
-        slope = np.bincount(at, np.repeat((judged - (unfit >= 0.5)) * sure, lengths), FEATURES) + ridge * weights
-        seen += slope**2
-        weights -= rate * slope / np.sqrt(seen)
-    return weights.astype(np.float32)
+        slope = np.bincount(at, ((judged - wanted) * sure)[row], len(used)) + ridge * weights
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        weights = weights - rate * (mean / (1 - 0.9**k)) / (np.sqrt(square / (1 - 0.99**k)) + 1e-9)
+    out = np.zeros(FEATURES, np.float32)
+    out[used] = weights
+    return out
 
 
 def train_classifier(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> np.ndarray:
