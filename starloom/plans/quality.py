@@ -14,6 +14,7 @@ from starloom.operators.quality import (
     check_primary_key,
     check_unique,
 )
+from starloom.operators.validity import history_faults
 from starloom.sources.tables import Sources
 
 # Source tables in the order the scorecard lists them.
@@ -99,6 +100,11 @@ DOMAINS = {
 }
 
 
+def customer_history_faults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a customer has no version or several, as a guard before a history is published."""
+    return history_faults(spark.read.parquet(f"{source_dir}/customer_versions.parquet"), ["document_id"])
+
+
 def _first_column(src: Sources, table: str) -> str:
     return src.table(table).columns[0]
 
@@ -209,3 +215,27 @@ DOMAIN_VIOLATIONS_SQL = "\nUNION ALL\n".join(
        else f"{r.column} < 0" if r.kind == "non_negative" else f"length({r.column}) > {r.limit}")
     for t in SOURCE_TABLES for r in DOMAINS[t]
 )
+
+
+CUSTOMER_HISTORY_FAULTS_SQL = """
+WITH v AS (SELECT document_id, start_date AS a, end_date AS b FROM customer_versions WHERE end_date > start_date),
+edges AS (
+  SELECT document_id, a AS day FROM v UNION SELECT document_id, b FROM v
+  UNION SELECT document_id, DATE '1900-01-01' FROM customer_versions
+  UNION SELECT document_id, DATE '9999-12-31' FROM customer_versions
+), pieces AS (
+  SELECT document_id, day AS a, LEAD(day) OVER (PARTITION BY document_id ORDER BY day) AS b FROM edges
+), counted AS (
+  SELECT p.document_id, p.a, p.b, COUNT(v.a) AS n
+  FROM pieces p LEFT JOIN v ON v.document_id = p.document_id AND v.a <= p.a AND v.b >= p.b
+  WHERE p.b IS NOT NULL GROUP BY ALL
+), faults AS (
+  SELECT document_id, a, b, CASE WHEN n = 0 THEN 'gap' ELSE 'overlap' END AS issue FROM counted
+  WHERE n >= 2 OR (n = 0 AND a >= DATE '1900-01-01' AND b <= DATE '9999-12-31')
+), started AS (
+  SELECT *, CASE WHEN LAG(b) OVER (PARTITION BY document_id, issue ORDER BY a) = a THEN 0 ELSE 1 END AS fresh FROM faults
+), runs AS (
+  SELECT *, SUM(fresh) OVER (PARTITION BY document_id, issue ORDER BY a) AS run FROM started
+)
+SELECT document_id, issue, MIN(a) AS from_date, MAX(b) AS to_date FROM runs GROUP BY document_id, issue, run
+"""

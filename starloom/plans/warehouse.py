@@ -33,6 +33,7 @@ from starloom.operators.scd2 import (
     first_load,
     scd2_merge,
 )
+from starloom.operators.validity import history_faults
 from starloom.operators.weblogs import PARSED_COLUMNS, parse_lines, quarantined
 from starloom.plans.audit import (
     COMPLETED,
@@ -384,10 +385,13 @@ class Warehouse:
 # -- guarded publication and incremental facts ------------------------------------------
 def publish_if_valid(
     warehouse: Warehouse, table: str, candidate: DataFrame, key_cols: tuple[str, ...] = ("row_key",),
-    job_name: str | None = None,
+    job_name: str | None = None, history_of: tuple[str, ...] = (),
 ) -> bool:
     """Write ``candidate`` apart, check its key, and publish it only if the check passes.
 
+    With ``history_of``, the columns that name a dimension's member, the
+    candidate's versions must also cover every day exactly once.
+
     The check (key unique and never NULL) runs on the written candidate, so
     what is checked is exactly what would be published.  On failure the
     previous version stays current and the failure is logged.
@@ -404,6 +408,8 @@ def publish_if_valid(
             bad = check_primary_key(written, table, key_cols).agg(F.count(F.lit(1))).first()[0]
             if bad:
                 raise LoadFailed("KEY_CHECK_FAILED", f"{bad} key values of {table} are repeated or NULL")
+            if history_of and (faults := history_faults(written, history_of).count()):
+                raise LoadFailed("HISTORY_CHECK_FAILED", f"{faults} gaps or overlaps in the history of {table}")
             return None, 0
 
         steps.run(2, "check candidate", check)

@@ -9,7 +9,7 @@ import pandas as pd
 
 TABLES = (
     "categories", "products", "companies", "customers", "company_products", "b2b_orders",
-    "b2b_order_items", "b2c_orders", "b2c_order_items", "weblogs", "agent_pool", "events",
+    "b2b_order_items", "b2c_orders", "b2c_order_items", "weblogs", "agent_pool", "events", "customer_versions",
 )
 
 
