@@ -27,7 +27,8 @@ from starloom.operators.orders import (
     price_lines,
     tag_channel_lines,
 )
-from starloom.plans.calendar import build_dim_date, calendar_rows
+from starloom.operators.ranking import attach_total
+from starloom.plans.calendar import build_dim_date
 from starloom.plans.warehouse import DEFAULT_RUN, first_load_dims, sales_facts, fact_candidates
 from starloom.plans.reports import product_popularity, sales_by_month
 from starloom.session import new_run_dir
@@ -729,7 +730,7 @@ FROM f_b2c f JOIN cat ON cat.rk = f.product_id
 
 # -- approximate and model-based reports ---------------------------------------------------
 def approx_top_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most-ordered (seller, product) pairs over all delivered item rows.
+    """The ``k`` most-ordered (seller, product) pairs with at least 0.5% of all delivered item rows.
 
     One pass over the lines with map-side combining: the number of distinct
     pairs is bounded by the seller catalogue, so the per-pair counts are
@@ -741,7 +742,8 @@ def approx_top_products(spark: SparkSession, source_dir: str, k: int = 20) -> Da
         part = src.table(ch.items_table).select(F.col(ch.seller_col).alias("seller_id"), "product_id")
         rows = part if rows is None else rows.unionByName(part)
     counted = rows.groupBy("seller_id", "product_id").agg(F.count(F.lit(1)).alias("lines"))
-    return counted.orderBy(F.desc("lines"), "seller_id", "product_id").limit(k)
+    common = attach_total(counted, counted.agg(F.sum("lines").alias("__total"))).where("lines * 200 >= __total")
+    return common.drop("__total").orderBy(F.desc("lines"), "seller_id", "product_id").limit(k)
 
 
 def customer_segments_kmeans(spark: SparkSession, source_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
@@ -797,7 +799,9 @@ APPROX_TOP_PRODUCTS_SQL = """
 SELECT seller_id, product_id, COUNT(*) AS lines FROM (
   SELECT supplier_id AS seller_id, product_id FROM b2b_order_items
   UNION ALL SELECT company_id, product_id FROM b2c_order_items
-) GROUP BY 1, 2 ORDER BY lines DESC, seller_id, product_id LIMIT 20
+) GROUP BY 1, 2
+HAVING 200 * COUNT(*) >= (SELECT COUNT(*) FROM b2b_order_items) + (SELECT COUNT(*) FROM b2c_order_items)
+ORDER BY lines DESC, seller_id, product_id LIMIT 20
 """
 
 

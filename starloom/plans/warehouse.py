@@ -462,3 +462,21 @@ def upsert_facts(
         [(table, batch_id, dt.datetime.now())], "table_name string, batch_id string, applied_at timestamp_ntz"
     ).coalesce(1).write.mode("append").parquet(applied_path)
     return True
+
+
+def upsert_order_lines(
+    warehouse: Warehouse, orders: DataFrame, lines: DataFrame, channel: Channel,
+    buyer_dim: DataFrame, product_dim: DataFrame, batch_id: str,
+) -> bool:
+    """Merge a batch of delivered order lines into the facts; returns False if already applied.
+
+    The delivered lines are kept in a table of their own.  The facts of every
+    order that the batch touches are rebuilt from all its lines so far, so an
+    order whose lines arrive in several batches ends with one total.
+    """
+    table, kept = FACT_TABLES[channel.name], f"lines_{channel.items_table}"
+    upsert_facts(warehouse, kept, lines, batch_id)
+    touched = lines.select("order_id").distinct()
+    known = warehouse.store.read(kept).join(touched, "order_id", "left_semi")
+    facts = facts_for_lines(orders, known, channel, buyer_dim, product_dim)
+    return upsert_facts(warehouse, table, facts, batch_id)

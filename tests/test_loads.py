@@ -13,7 +13,7 @@ from starloom.operators.scd2 import DIM_COMPANIES, DIM_COMPANY_PRODUCTS, DIM_CUS
 from starloom.operators.validity import history_faults
 from starloom.operators.weblogs import parse_lines
 from starloom.plans import quality
-from starloom.plans.warehouse import Warehouse, publish_if_valid
+from starloom.plans.warehouse import Warehouse, first_load_dims, publish_if_valid, upsert_order_lines
 from starloom.session import shared_dir
 from starloom.sources.tables import Sources
 
@@ -106,3 +106,21 @@ def test_history_faults(spark, sf_small, odd_dir):
         assert same, why
     faulty = df.withColumn("row_key", F.monotonically_increasing_id())
     assert not publish_if_valid(Warehouse.fresh(spark), "history", faulty, history_of=("document_id",))
+
+
+def test_an_order_split_over_two_batches_has_one_total(spark):
+    lines = [(10, 1, 5, 1, 10, 1, None), (11, 1, 5, 1, 7, 1, None)]
+    source = Sources(spark, write_source_dir(spark, {
+        "companies": [(5, "S"), (7, "B")], "categories": [(1, "c")], "products": [(1, "p", 1)],
+        "company_products": [(5, 1, "u", 1, 1)], "b2b_orders": [(1, 7, dt.datetime(2021, 1, 1), None)],
+        "b2b_order_items": lines,
+    }))
+    warehouse, dims = Warehouse.fresh(spark), first_load_dims(source)
+    for item in (10, 11, 11):  # the last batch is delivered twice
+        batch = source.b2b_order_items.where(F.col("order_item_id") == item)
+        applied = upsert_order_lines(
+            warehouse, source.b2b_orders, batch, B2B, dims["dim_companies"], dims["dim_company_products"], f"batch {item}"
+        )
+    assert not applied
+    facts = warehouse.store.read("fact_b2b_sales").collect()
+    assert sorted((r.order_item_id, r.total_order_value) for r in facts) == [(10, 17), (11, 17)]
