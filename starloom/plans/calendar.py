@@ -28,11 +28,6 @@ def build_dim_date(
     return base.select(*[c.alias(n) for n, c in date_parts(F.col("d")).items()])
 
 
-def calendar_rows(start: dt.date, end: dt.date) -> int:
-    """Exact row count of ``build_dim_date(start, end)``: its proven size bound."""
-    return max((end - start).days + 1, 0)
-
-
 def order_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar dimension over every year in which either channel has orders.
 
