@@ -85,10 +85,16 @@ def votes(seen: Described) -> list[bool]:
 
 
 def features(seen: Described) -> np.ndarray:
-    """Numbers of the hashed features of a text: its words, the steps its shape has passed, and one that all have."""
+    """Numbers of the hashed features of a text.
+
+    These are its words, the steps its shape has passed, the votes against it
+    and one that all have.  Votes let words that mean the same, such as
+    insults, weigh as one where each alone is rare.
+    """
     terms = [b""]
     terms += [w.encode("utf-8", "surrogatepass") for w in seen.words]
     terms += [b"%s>%g" % (name.encode(), s) for name, share in seen.shape.items() for s in STEPS if share > s]
+    terms += [b"vote %d" % j for j, against in enumerate(votes(seen)) if against]
     return (hash_words(terms) % np.uint64(FEATURES)).astype(np.int32)
 
 
