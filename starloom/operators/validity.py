@@ -1,4 +1,4 @@
-"""Gaps and overlaps in the validity of versioned rows."""
+"""Gaps and overlaps in the validity of versioned rows, and their repair."""
 
 from __future__ import annotations
 
@@ -41,3 +41,28 @@ def history_faults(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("to_date", F.lead("day").over(by_day))
     )
     return runs.where("issue <> 'none'").select(*keys, "issue", F.col("day").alias("from_date"), "to_date")
+
+
+def rebuild_history(versions: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """Versions with validity derived anew from when each was loaded, one for every day of a key.
+
+    Only the last row loaded on a day counts (``created_at``, then
+    ``row_key``), and only if a tracked column differs from the row before it.
+    A version is valid from its load day, a key's first one from ``FIRST_DAY``,
+    until the next version starts.
+    """
+    keys, tracked = list(keys), list(tracked)
+    last = F.max(F.struct("created_at", "row_key", *tracked)).alias("last")
+    daily = versions.groupBy(*keys, F.to_date("created_at").alias("day")).agg(last).select(*keys, "day", "last.*")
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    values = F.struct(*tracked)
+    before = F.lag(values).over(by_day)
+    changed = daily.withColumn("changed", before.isNull() | ~values.eqNullSafe(before)).where("changed")
+    first, following = F.lag("day").over(by_day).isNull(), F.lead("day").over(by_day)
+    return changed.select(
+        "row_key", *keys, *tracked,
+        F.when(first, F.least("day", F.lit(FIRST_DAY))).otherwise(F.col("day")).alias("start_date"),
+        F.coalesce(following, F.lit(LAST_DAY)).alias("end_date"),
+        following.isNull().cast("tinyint").alias("is_active"),
+        "created_at",
+    )

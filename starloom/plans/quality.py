@@ -14,7 +14,9 @@ from starloom.operators.quality import (
     check_primary_key,
     check_unique,
 )
-from starloom.operators.validity import history_faults
+from starloom.operators.identity import shared_value_groups
+from starloom.operators.validity import history_faults, rebuild_history
+from starloom.plans.warehouse import Warehouse, publish_if_valid
 from starloom.sources.tables import Sources
 
 # Source tables in the order the scorecard lists them.
@@ -105,6 +107,40 @@ def customer_history_faults(spark: SparkSession, source_dir: str) -> DataFrame:
     return history_faults(spark.read.parquet(f"{source_dir}/customer_versions.parquet"), ["document_id"])
 
 
+def rebuilt_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer history with gaps, overlaps and extra active versions repaired, published if it has no fault left."""
+    versions = spark.read.parquet(f"{source_dir}/customer_versions.parquet")
+    warehouse = Warehouse.fresh(spark)
+    rebuilt = rebuild_history(versions, ["document_id"], ["phone", "region", "city"])
+    if not publish_if_valid(warehouse, "customer_history", rebuilt, history_of=("document_id",)):
+        raise RuntimeError("the rebuilt customer history did not pass its checks; the audit log says why")
+    return warehouse.store.read("customer_history")
+
+
+def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers registered more than once, as their shared phones and emails tell, so that people can be counted."""
+    return shared_value_groups(Sources(spark, source_dir).customers, "document_id", ["phone", "email"])
+
+
+# The dimension that each key of a fact table points to.
+FACT_REFERENCES = (
+    ("fact_b2b_sales", "company_id", "dim_companies"),
+    ("fact_b2b_sales", "product_id", "dim_company_products"),
+    ("fact_b2c_sales", "customer_id", "dim_customers"),
+    ("fact_b2c_sales", "product_id", "dim_company_products"),
+)
+
+
+def fact_orphan_rows(facts: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows whose surrogate key is no ``row_key`` of the dimension, one row for each broken reference."""
+    return _union([
+        facts[table].where(F.col(column).isNotNull())
+        .join(dims[dim].select(F.col("row_key").alias(column)), column, "left_anti")
+        .select(F.lit(f"{table}.{column}").alias("reference"), "order_item_id", F.col(column).alias("missing_key"))
+        for table, column, dim in FACT_REFERENCES
+    ])
+
+
 def _first_column(src: Sources, table: str) -> str:
     return src.table(table).columns[0]
 
@@ -239,3 +275,19 @@ edges AS (
 )
 SELECT document_id, issue, MIN(a) AS from_date, MAX(b) AS to_date FROM runs GROUP BY document_id, issue, run
 """
+
+REBUILT_CUSTOMER_HISTORY_SQL = """
+WITH daily AS (
+  SELECT DISTINCT ON (document_id, CAST(created_at AS DATE)) *, CAST(created_at AS DATE) AS day FROM customer_versions
+  ORDER BY document_id, CAST(created_at AS DATE), created_at DESC, row_key DESC
+), compared AS (
+  SELECT *, LAG(row_key) OVER w IS NULL OR phone IS DISTINCT FROM LAG(phone) OVER w
+            OR region IS DISTINCT FROM LAG(region) OVER w OR city IS DISTINCT FROM LAG(city) OVER w AS changed
+  FROM daily WINDOW w AS (PARTITION BY document_id ORDER BY day)
+)
+SELECT row_key, document_id, phone, region, city,
+       CASE WHEN LAG(day) OVER w IS NULL THEN LEAST(day, DATE '1900-01-01') ELSE day END AS start_date,
+       COALESCE(LEAD(day) OVER w, DATE '9999-12-31') AS end_date,
+       CAST(LEAD(day) OVER w IS NULL AS TINYINT) AS is_active, created_at
+FROM compared WHERE changed WINDOW w AS (PARTITION BY document_id ORDER BY day)
+"""

@@ -8,7 +8,7 @@ a large share of all lines costs no more than any other key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import trunc_hour
@@ -145,6 +145,35 @@ def top_users_by_requests(spark: SparkSession, source_dir: str, k: int = 5) -> D
     return top.select("month", "rank", "user_name", "requests")
 
 
+def checkout_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits per month that go on from a product page to the cart and to the checkout.
+
+    A visit is what a named user requests on one UTC day.  One aggregate per
+    visit keeps the first product time and the distinct seconds of its cart and
+    checkout requests, at most a day's worth however busy the user is.
+    """
+    page = F.split_part(F.split_part("request", F.lit(" "), F.lit(2)), F.lit("?"), F.lit(1))
+    requests = _valid(spark, source_dir).where("user_name <> '-'").select(
+        "user_name", "time", F.to_date("time").alias("day"), page.alias("page")
+    )
+
+    def at(name: str) -> Column:
+        return F.when(F.col("page") == name, F.col("time"))
+
+    visits = requests.groupBy("user_name", "day").agg(
+        F.min(at("/product")).alias("product"), F.collect_set(at("/cart")).alias("carts"),
+        F.collect_set(at("/checkout")).alias("checkouts"),
+    )
+    cart = F.array_min(F.filter("carts", lambda t: t >= F.col("product")))
+    checkout = F.array_min(F.filter("checkouts", lambda t: t >= F.col("cart")))
+    return visits.withColumn("cart", cart).withColumn("checkout", checkout).groupBy(
+        F.trunc("day", "month").alias("month")
+    ).agg(
+        F.count("*").alias("visits"), F.count("product").alias("product_visits"),
+        F.count("cart").alias("cart_visits"), F.count("checkout").alias("checkout_visits"),
+    )
+
+
 def sessionize_weblogs(spark: SparkSession, source_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions per visitor (address and agent), split by ``gap_minutes`` of inactivity."""
     valid = _valid(spark, source_dir).dropDuplicates(["logs"])
@@ -301,6 +330,22 @@ SELECT month, rank, user_name, requests FROM (
 ) WHERE rank <= 5
 """
 
+CHECKOUT_FUNNEL_SQL = PARSED_WEBLOGS_CTE + """
+, r AS (
+  SELECT user_name, CAST(time AS DATE) AS day, time, split_part(split_part(request, ' ', 2), '?', 1) AS page
+  FROM v WHERE user_name <> '-'
+), p AS (SELECT user_name, day, MIN(time) AS t FROM r WHERE page = '/product' GROUP BY 1, 2),
+c AS (SELECT r.user_name, r.day, MIN(r.time) AS t FROM r JOIN p USING (user_name, day)
+      WHERE page = '/cart' AND r.time >= p.t GROUP BY 1, 2),
+k AS (SELECT DISTINCT r.user_name, r.day FROM r JOIN c USING (user_name, day)
+      WHERE page = '/checkout' AND r.time >= c.t)
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, COUNT(*) AS visits, COUNT(p.t) AS product_visits,
+       COUNT(c.t) AS cart_visits, COUNT(k.user_name) AS checkout_visits
+FROM (SELECT DISTINCT user_name, day FROM r) LEFT JOIN p USING (user_name, day) LEFT JOIN c USING (user_name, day)
+     LEFT JOIN k USING (user_name, day)
+GROUP BY 1
+"""
+
 SESSIONIZE_WEBLOGS_SQL = PARSED_WEBLOGS_CTE + """
 , d AS (SELECT DISTINCT ON (logs) client_ip, user_agent, time FROM v),
 f AS (

@@ -51,6 +51,8 @@ CASES = {
                                   False),
     "weblog_referrer_summary": (traffic.referrer_summary, traffic.REFERRER_SUMMARY_SQL, False),
     "dim_date": (calendar.order_calendar, calendar.ORDER_CALENDAR_SQL, False),
+    "checkout_funnel": (traffic.checkout_funnel, traffic.CHECKOUT_FUNNEL_SQL, False),
+    "rebuilt_customer_history": (quality.rebuilt_customer_history, quality.REBUILT_CUSTOMER_HISTORY_SQL, False),
     "dq_not_null": (quality.dq_not_null, quality.NOT_NULL_SQL, False),
     "dq_duplicate_keys": (quality.dq_duplicate_keys, quality.DUPLICATE_KEYS_SQL, False),
     "dq_orphan_rows": (quality.dq_orphan_rows, quality.ORPHAN_ROWS_SQL, False),
@@ -65,7 +67,8 @@ def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, name):
     assert ok, msg
 
 
-@pytest.mark.parametrize("name", ["popular_products", "monthly_sales", "top_devices", "dq_orphan_rows"])
+@pytest.mark.parametrize("name", ["popular_products", "monthly_sales", "top_devices", "dq_orphan_rows",
+                                  "checkout_funnel", "rebuilt_customer_history"])
 def test_matches_duckdb_sql_small_scale(spark, sf_small, name):
     job, sql, ordered = CASES[name]
     ok, msg = compare(job(spark, sf_small), duckdb_views(sf_small), sql, ordered=ordered)

@@ -1,6 +1,8 @@
 import datetime as dt
+import unicodedata
 
 from conftest import write_source_dir
+from starloom.operators.identity import shared_value_groups
 from starloom.plans import quality
 
 D = dt.date(1990, 1, 1)
@@ -37,3 +39,41 @@ def test_planted_violations_are_reported(spark):
     assert card[("customers", "unique_contact")] == (1, False)
     assert card[("categories", "domain")] == (0, True)
     assert ("categories", "foreign_key") not in card
+
+
+def test_customers_that_share_contacts_form_groups(spark):
+    # Made-up contacts: a chain over phone and email, a value many share, and values that must not link.
+    rows = [
+        (1, None, None), (2, "", " "), (3, "", "  "),
+        (10, "555 1", "Ana@x.test"), (11, "555 1", "b@x.test"), (12, None, "B@X.test"), (13, "c@x.test", None),
+        (14, None, "c@x.test"), (15, "555  1", None), (16, "9", "jos\u00e9@x.test"), (17, "8", "JOSE@x.test"),
+        *[(k, "777", f"u{k}@x.test") for k in range(100, 160)], (99, "6", "u159@x.test"),
+    ]
+    customers = spark.createDataFrame(rows, "document_id bigint, phone string, email string")
+    got = {r.document_id: (r.group_id, r.group_size)
+           for r in shared_value_groups(customers, "document_id", ["phone", "email"]).collect()}
+
+    def plain(value):
+        return "".join(c for c in unicodedata.normalize("NFD", value.lower()) if not unicodedata.combining(c))
+
+    group = {r[0]: r[0] for r in rows}
+    for _ in rows:
+        for column in (1, 2):
+            for a in rows:
+                for b in rows:
+                    if (a[column] or "").strip() and b[column] and plain(a[column]) == plain(b[column]):
+                        group[a[0]] = group[b[0]] = min(group[a[0]], group[b[0]])
+    sizes = list(group.values())
+    assert got == {k: (g, sizes.count(g)) for k, g in group.items()}
+
+
+def test_fact_rows_with_broken_keys_are_reported(spark):
+    facts = {
+        "fact_b2b_sales": spark.createDataFrame([(1, 1, 7), (2, 9, 8)], "order_item_id bigint, company_id bigint, product_id bigint"),
+        "fact_b2c_sales": spark.createDataFrame([(1, 3, 7), (2, 4, 7)], "order_item_id bigint, customer_id bigint, product_id bigint"),
+    }
+    dims = {name: spark.createDataFrame([(k,)], "row_key bigint")
+            for name, k in (("dim_companies", 1), ("dim_customers", 3), ("dim_company_products", 7))}
+    assert {tuple(r) for r in quality.fact_orphan_rows(facts, dims).collect()} == {
+        ("fact_b2b_sales.company_id", 2, 9), ("fact_b2b_sales.product_id", 2, 8), ("fact_b2c_sales.customer_id", 2, 4),
+    }
