@@ -232,6 +232,15 @@ def first_load(
     return assign_keys(opened, list(spec.keys), offset=0).select(*spec.columns)
 
 
+def placeholder_members(
+    dimension: DataFrame, named: DataFrame, spec: DimensionSpec, run: LoadRun, offset: int
+) -> DataFrame:
+    """A member for each key of ``named`` that the dimension lacks, valid at all times, with no attributes."""
+    missing = named.select(*spec.keys).distinct().join(dimension, list(spec.keys), "left_anti")
+    members = missing.select(*spec.keys, *[F.lit(None).cast(spec.types[c]).alias(c) for c in spec.tracked])
+    return assign_keys(_stamp_new(members, F.lit(FIRST_START), run), list(spec.keys), offset).select(*spec.columns)
+
+
 def active_versions(dimension: DataFrame) -> DataFrame:
     """The current version of every key."""
     return dimension.where(F.col("is_active") == 1)

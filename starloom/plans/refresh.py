@@ -13,20 +13,25 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.orders import B2B, B2C
+from starloom.operators.orders import B2B, B2C, CHANNELS
 from starloom.operators.scd2 import DIM_COMPANIES, DIM_COMPANY_PRODUCTS, DIM_CUSTOMERS, LoadRun
 from starloom.plans.warehouse import (
+    BUYER_DIMENSION,
     DEFAULT_RUN,
+    FACT_TABLES,
     LoadOutcome,
     Warehouse,
     catalogue_snapshot,
     company_snapshot,
     customer_snapshot,
+    staging_table,
 )
+from starloom.session import new_run_dir
 from starloom.sources.tables import Sources
 
 LOAD_ORDER = (
@@ -273,6 +278,50 @@ def load_fact_b2c_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return _fact_load(spark, source_dir, B2C)
 
 
+def staged_extracts(spark: SparkSession, source_dir: str, run: LoadRun | None = None) -> DataFrame:
+    """Rows that each load of a refresh read from its staging table, with the refresh's date and user."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"), run)
+    _run_refresh(spark, source_dir, warehouse)
+    counts = [
+        warehouse.store.read(staging_table(table)).agg(F.count(F.lit(1)).alias("staged_rows")).select(
+            F.lit(staging_table(table)).alias("table_name"), "staged_rows",
+            F.lit(warehouse.run.run_date).alias("log_date"), F.lit(warehouse.run.user).alias("run_user"),
+        )
+        for table in WAREHOUSE_TABLES
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def load_facts_inferring_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the facts of both channels in full and return each line's dimension keys.
+
+    Buyers and listings that no dimension knows get placeholder members first,
+    so that no sale is missing from the totals while master data is late.
+    """
+    warehouse, src = Warehouse.fresh(spark), Sources(spark, source_dir)
+    outcomes = [
+        warehouse.load_dimension(f"load_{spec.name}", spec, snapshot(src))
+        for spec, snapshot in (
+            (DIM_COMPANIES, company_snapshot), (DIM_CUSTOMERS, customer_snapshot),
+            (DIM_COMPANY_PRODUCTS, catalogue_snapshot),
+        )
+    ]
+    known = warehouse.infer_members(src)
+    outcomes += [warehouse.load_fact(src, channel, date_undated=True) for channel in CHANNELS]
+    if any(o.status != "Completed" for o in outcomes):
+        raise RefreshFailed(outcomes)
+    facts = []
+    for channel in CHANNELS:
+        buyer = F.col(channel.buyer_col)
+        facts.append(warehouse.store.read(FACT_TABLES[channel.name]).select(
+            F.lit(channel.name).alias("channel"), "order_item_id", "order_id", "datetime_of_order",
+            buyer.alias("buyer_key"), (buyer > known[BUYER_DIMENSION[channel.name][0].name]).alias("buyer_inferred"),
+            F.col("product_id").alias("product_key"),
+            (F.col("product_id") > known[DIM_COMPANY_PRODUCTS.name]).alias("product_inferred"), "total_item_value",
+        ))
+    return reduce(DataFrame.unionByName, facts)
+
+
 # -- DuckDB SQL stating what the first loads publish ------------------------------------
 _SCD_FIRST_LOAD = """DATE '1900-01-01' AS start_date, DATE '9999-12-31' AS end_date, CAST(1 AS TINYINT) AS is_active,
        TIMESTAMP '2023-01-15 00:00:00' AS created_at, 'etl' AS created_by,
@@ -301,3 +350,38 @@ FROM ({CATALOGUE_SQL})
 
 
 DIM_COMPANY_PRODUCTS_FIRST_LOAD_SQL = _catalogue_first_load_sql()
+
+
+def _facts_with_inferred_members_sql() -> str:
+    from starloom.plans.sales import CATALOGUE_SQL
+
+    return f"""
+WITH lines AS (
+    SELECT DISTINCT 'b2b' AS channel, order_item_id, order_id, datetime_of_order, o.company_id AS buyer,
+           supplier_id AS seller, product_id, CAST(price AS BIGINT) * quantity AS total_item_value
+    FROM b2b_order_items JOIN b2b_orders o USING (order_id)
+    UNION ALL
+    SELECT DISTINCT 'b2c', order_item_id, order_id, datetime_of_order, customer_id, i.company_id, product_id,
+           CAST(price AS BIGINT) * quantity
+    FROM b2c_order_items i JOIN b2c_orders USING (order_id)
+), buyers AS (
+    SELECT DISTINCT 'b2b' AS channel, cuit_number AS buyer, false AS inferred FROM companies
+    UNION ALL SELECT DISTINCT 'b2c', document_id, false FROM customers
+    UNION ALL SELECT DISTINCT channel, buyer, true FROM lines
+    WHERE (channel, buyer) NOT IN (SELECT ('b2b', cuit_number) FROM companies UNION ALL SELECT ('b2c', document_id) FROM customers)
+), listings AS (
+    SELECT company_cuit AS seller, product_id, false AS inferred FROM ({CATALOGUE_SQL})
+    UNION ALL SELECT DISTINCT seller, product_id, true FROM lines
+    WHERE (seller, product_id) NOT IN (SELECT (company_cuit, product_id) FROM ({CATALOGUE_SQL}))
+), buyer_keys AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY channel ORDER BY inferred, buyer) AS buyer_key FROM buyers
+), product_keys AS (
+    SELECT *, ROW_NUMBER() OVER (ORDER BY inferred, seller, product_id) AS product_key FROM listings
+)
+SELECT channel, order_item_id, order_id, datetime_of_order, buyer_key, b.inferred AS buyer_inferred, product_key,
+       p.inferred AS product_inferred, total_item_value
+FROM lines JOIN buyer_keys b USING (channel, buyer) JOIN product_keys p USING (seller, product_id)
+"""
+
+
+FACTS_WITH_INFERRED_MEMBERS_SQL = _facts_with_inferred_members_sql()

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import getpass
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from starloom.functions.clock import ntz_literal
 
 from starloom.operators.catalog import flatten_catalog
 from starloom.operators.lookup import lookup_version
-from starloom.operators.orders import B2B, B2C, Channel, order_lines, price_lines
+from starloom.operators.orders import B2B, CHANNELS, Channel, order_lines, price_lines
 from starloom.operators.scd2 import (
     DIM_COMPANIES,
     DIM_COMPANY_PRODUCTS,
@@ -31,6 +32,7 @@ from starloom.operators.scd2 import (
     DimensionSpec,
     LoadRun,
     first_load,
+    placeholder_members,
     scd2_merge,
 )
 from starloom.operators.validity import history_faults
@@ -63,6 +65,11 @@ FACT_COLUMNS = {
             "total_order_value", "company_id", "product_id", "price", "quantity",
             "total_item_value"),
 }
+def staging_table(table: str) -> str:
+    """Where the rows last loaded into ``table`` are kept."""
+    return f"stg_{table}"
+
+
 FACT_TABLES = {"b2b": "fact_b2b_sales", "b2c": "fact_b2c_sales"}
 BUYER_DIMENSION = {
     "b2b": (DIM_COMPANIES, ("company_id",), ("cuit_number",)),
@@ -95,17 +102,29 @@ def snapshot_for(src: Sources, spec: DimensionSpec) -> DataFrame:
 def candidates_for_lines(
     orders: DataFrame, items: DataFrame, channel: Channel, buyer_dim: DataFrame, product_dim: DataFrame
 ) -> DataFrame:
-    """Every order line with a header, its dimension keys and a ``resolved`` flag.
+    """``match_versions`` over every order line with a header."""
+    return match_versions(order_lines(orders, price_lines(items), channel), channel, buyer_dim, product_dim)
+
+
+def match_versions(
+    lines: DataFrame, channel: Channel, buyer_dim: DataFrame, product_dim: DataFrame,
+    undated: dt.datetime | None = None,
+) -> DataFrame:
+    """Order lines with their dimension keys and a ``resolved`` flag.
 
     Buyer and product columns are replaced by the row_key of the version valid
-    at order time (NULL when none is); ``row_key`` is the order_item_id.
+    at order time (NULL when none is); ``row_key`` is the order_item_id.  Lines
+    without an order time take the versions valid at ``undated``, if given.
     """
-    lines = order_lines(orders, price_lines(items), channel)
-    spec, fact_keys, dim_keys = BUYER_DIMENSION[channel.name]
-    with_buyer = lookup_version(lines, buyer_dim, fact_keys, dim_keys, "datetime_of_order", "__buyer_key")
+    _, fact_keys, dim_keys = BUYER_DIMENSION[channel.name]
+    valid_at = F.col("datetime_of_order")
+    if undated:
+        valid_at = F.coalesce(valid_at, ntz_literal(undated))
+    lines = lines.withColumn("__valid_at", valid_at)
+    with_buyer = lookup_version(lines, buyer_dim, fact_keys, dim_keys, "__valid_at", "__buyer_key")
     with_product = lookup_version(
         with_buyer, product_dim, (channel.seller_col, "product_id"), ("company_cuit", "product_id"),
-        "datetime_of_order", "__product_key",
+        "__valid_at", "__product_key",
     )
     resolved = F.col("__buyer_key").isNotNull() & F.col("__product_key").isNotNull()
     return _fact_projection(with_product, channel, resolved)
@@ -223,10 +242,10 @@ class Warehouse:
         self.audit.finish_job(job, SKIPPED)
         return LoadOutcome(job_name, "Skipped")
 
-    def _stage(self, snapshot: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, int]:
-        """Keep the snapshot as a staging table; the load and its audit read the same rows from it."""
-        name = f"staging_{spec.name}"
-        path = self.store.write_candidate(name, snapshot.select(*spec.business_columns))
+    def _stage(self, table: str, extract: DataFrame) -> tuple[DataFrame, int]:
+        """Keep what is loaded into ``table`` as a staging table; the load and its audit read the same rows from it."""
+        name = staging_table(table)
+        path = self.store.write_candidate(name, extract)
         staged = self.spark.read.parquet(path)
         rows = staged.count()
         self.store.publish(name, path, rows)
@@ -240,7 +259,7 @@ class Warehouse:
     def load_dimension(self, job_name: str, spec: DimensionSpec, snapshot: DataFrame) -> LoadOutcome:
         def body(steps: StepRunner) -> LoadOutcome:
             steps.run(1, "clear staging", lambda: (None, 0))
-            staged = steps.run(2, "fill staging", lambda: self._stage(snapshot, spec))
+            staged = steps.run(2, "fill staging", lambda: self._stage(spec.name, snapshot.select(*spec.business_columns)))
             current_path = self.store.current_path(spec.name)
             if current_path is None:
                 merge, next_dim = None, first_load(staged, spec, self.run)
@@ -273,39 +292,31 @@ class Warehouse:
 
         def body(steps: StepRunner) -> LoadOutcome:
             steps.run(1, "clear staging", lambda: (None, 0))
+            staged = steps.run(2, "fill staging", lambda: self._stage("dwh_weblogs", raw.select("logs")))
+            previous = self.store.current_rows("dwh_weblogs")
+            steps.run(3, "clear target", lambda: (None, previous))
             obs = Observation("weblogs")
-            parsed = parse_lines(raw.select("logs")).observe(
+            parsed = parse_lines(staged).observe(
                 obs, F.count(F.lit(1)).alias("lines"),
                 F.sum(F.when(F.col("valid"), 0).otherwise(1)).alias("invalid"),
             )
-            staged_path = {}
 
-            def fill_staging():
+            def fill_target():
                 # One pass writes valid rows and quarantined lines side by side.
                 out = parsed.select(
                     *PARSED_COLUMNS, "reason",
                     F.when(F.col("valid"), F.lit("parsed")).otherwise(F.lit("quarantine")).alias("part"),
                 )
-                staged_path["like"] = out.drop("part")
-                staged_path["p"] = self.store.write_candidate("dwh_weblogs", out, ["part"])
-                return None, _observed(obs, "lines")
-
-            steps.run(2, "fill staging", fill_staging)
-            previous = self.store.current_rows("dwh_weblogs")
-            steps.run(3, "clear target", lambda: (None, previous))
-            lines = _observed(obs, "lines")
-            invalid = _observed(obs, "invalid")
-            valid = lines - invalid
-
-            def fill_target():
-                base, like = staged_path["p"], staged_path["like"]
+                base, like = self.store.write_candidate("dwh_weblogs", out, ["part"]), out.drop("part")
+                invalid = _observed(obs, "invalid")
+                valid = _observed(obs, "lines") - invalid
                 parsed_path = self._part("dwh_weblogs", f"{base}/part=parsed", valid, like)
                 self.store.publish("dwh_weblogs", parsed_path, valid)
                 rejected = self._part("weblog_quarantine", f"{base}/part=quarantine", invalid, like)
                 self.store.publish("weblog_quarantine", rejected, invalid)
-                return parsed_path, valid
+                return (parsed_path, valid), valid
 
-            path = steps.run(4, "fill target", fill_target)
+            path, valid = steps.run(4, "fill target", fill_target)
             return LoadOutcome(job_name, "Completed", valid, path)
 
         return self._job(job_name, body)
@@ -329,7 +340,12 @@ class Warehouse:
         return self._job(job_name, body)
 
     # facts
-    def load_fact(self, src: Sources, channel: Channel) -> LoadOutcome:
+    def load_fact(self, src: Sources, channel: Channel, date_undated: bool = False) -> LoadOutcome:
+        """Publish a channel's facts.
+
+        With ``date_undated``, lines without an order time take the dimension
+        versions valid at the time of the load; otherwise they are unresolved.
+        """
         job_name = f"load_{FACT_TABLES[channel.name]}"
         table = FACT_TABLES[channel.name]
 
@@ -338,30 +354,28 @@ class Warehouse:
             buyer_spec = BUYER_DIMENSION[channel.name][0]
             buyer = self.store.read(buyer_spec.name)
             product = self.store.read(DIM_COMPANY_PRODUCTS.name)
-            cands = fact_candidates(src, channel, buyer, product)
+            orders, items = src.table(channel.orders_table), src.table(channel.items_table)
+            staged = steps.run(
+                2, "fill staging", lambda: self._stage(table, order_lines(orders, price_lines(items), channel))
+            )
+            previous = self.store.current_rows(table)
+            steps.run(3, "clear target", lambda: (None, previous))
             obs = Observation(f"fact_{channel.name}")
-            observed = cands.observe(
+            observed = match_versions(
+                staged, channel, buyer, product, self.run.run_ts if date_undated else None
+            ).observe(
                 obs, F.count(F.lit(1)).alias("lines"),
                 F.sum(F.when(F.col("resolved"), 0).otherwise(1)).alias("unresolved"),
             )
             out = {}
 
-            def fill_staging():
+            def fill_target():
                 rows = observed.where("resolved").drop("resolved").withColumn(
                     "order_year", F.year("datetime_of_order")
                 )
                 path = self.store.write_candidate(table, rows, ["order_year"])
-                resolved = _observed(obs, "lines") - _observed(obs, "unresolved")
-                out["path"] = self._part(table, path, resolved, rows)
-                return None, _observed(obs, "lines")
-
-            steps.run(2, "fill staging", fill_staging)
-            previous = self.store.current_rows(table)
-            steps.run(3, "clear target", lambda: (None, previous))
-            lines = _observed(obs, "lines")
-            unresolved = _observed(obs, "unresolved")
-
-            def fill_target():
+                lines, unresolved = _observed(obs, "lines"), _observed(obs, "unresolved")
+                out["path"] = self._part(table, path, lines - unresolved, rows)
                 if unresolved:
                     if not self.keep_failed_candidates:
                         self.store.discard_candidate(out["path"])
@@ -371,16 +385,97 @@ class Warehouse:
                         f"valid at their order time (or no order time); nothing was published",
                     )
                 self.store.publish(table, out["path"], lines)
-                return None, lines
+                return lines, lines
 
             try:
-                steps.run(4, "fill target", fill_target)
+                lines = steps.run(4, "fill target", fill_target)
             finally:
                 self.last_fact_candidate = out.get("path")
             return LoadOutcome(job_name, "Completed", lines, out["path"])
 
         return self._job(job_name, body)
 
+    def infer_members(self, src: Sources) -> dict[str, int]:
+        """Give every buyer and listing that order lines name, but no dimension knows, a placeholder member.
+
+        Returns each dimension's highest row_key before; placeholders have higher ones.
+        """
+        highest = {}
+
+        def body(steps: StepRunner) -> LoadOutcome:
+            listings = []
+            named = [(DIM_COMPANY_PRODUCTS, listings)]
+            for channel in CHANNELS:
+                sold = src.table(channel.items_table).join(
+                    src.table(channel.orders_table).select("order_id", F.col(channel.buyer_col).alias("buyer")), "order_id"
+                )
+                spec = BUYER_DIMENSION[channel.name][0]
+                named.append((spec, [sold.select(F.col("buyer").alias(spec.keys[0]))]))
+                listings.append(sold.select(F.col(channel.seller_col).alias("company_cuit"), "product_id"))
+            inferred = 0
+            for index, (spec, keys) in enumerate(named, start=1):
+                def add(spec=spec, keys=keys):
+                    dimension = self.store.read(spec.name)
+                    highest[spec.name] = dimension.agg(F.max("row_key")).first()[0] or 0
+                    new = placeholder_members(dimension, reduce(DataFrame.unionByName, keys), spec, self.run, highest[spec.name])
+                    known = self.store.current_rows(spec.name)
+                    path = self.store.write_candidate(spec.name, dimension.unionByName(new))
+                    rows = self.spark.read.parquet(path).count()
+                    self.store.publish(spec.name, path, rows)
+                    return rows - known, rows - known
+
+                inferred += steps.run(index, f"infer members of {spec.name}", add)
+            return LoadOutcome("infer_members", "Completed", inferred)
+
+        outcome = self._job("infer_members", body)
+        if outcome.status != "Completed":
+            raise RuntimeError(outcome.error)
+        return highest
+
+    # retention
+    def drop_superseded(self, table: str) -> int:
+        """Remove all versions of ``table`` and of its staging table but the current ones.
+
+        Only versions that this warehouse object wrote are removed.
+        """
+        return self.store.drop_superseded(table) + self.store.drop_superseded(staging_table(table))
+
+    def erase_customers(self, keep: DataFrame) -> LoadOutcome:
+        """Blank the personal data of all customers whose ``document_id`` is not in ``keep``.
+
+        All their versions keep their row_key and validity, so facts still find
+        them.  Older versions of the dimension and its staging table are removed,
+        as far as this warehouse object wrote them.  Erase the source's rows as
+        well, or the next load brings these customers back as new ones.
+        """
+        spec, keep = DIM_CUSTOMERS, keep.select("document_id").distinct()
+
+        def body(steps: StepRunner) -> LoadOutcome:
+            def erase():
+                dimension = self.store.read(spec.name)
+                known = dimension.join(keep.withColumn("__kept", F.lit(True)), "document_id", "left")
+                erased = known.where("__kept IS NULL").select("document_id").agg(F.count_distinct("document_id")).first()[0]
+                blanked = known.select(*[
+                    F.when(F.col("__kept"), F.col(c)).alias(c) if c in spec.business_columns else F.col(c)
+                    for c in dimension.columns
+                ])
+                path = self.store.write_candidate(spec.name, blanked)
+                self.store.publish(spec.name, path, self.store.current_rows(spec.name))
+                return path, erased
+
+            path = steps.run(1, "erase customers", erase)
+
+            def clean():
+                staging = staging_table(spec.name)
+                if self.store.current_path(staging):
+                    self._stage(spec.name, self.store.read(staging).join(keep, "document_id", "left_semi"))
+                return None, self.drop_superseded(spec.name)
+
+            steps.run(2, "remove older copies", clean)
+            return LoadOutcome("erase_customers", "Completed", self.store.current_rows(spec.name), path)
+
+        return self._job("erase_customers", body)
+
 
 # -- guarded publication and incremental facts ------------------------------------------
 def publish_if_valid(

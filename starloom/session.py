@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every starloom session relies on: ANSI arithmetic, UTC session
 # zone (all stored timestamps are zone-less, so this only pins formatting),
-# adaptive execution with skew-join splitting for hot keys.
+# adaptive execution with skew-join splitting for hot keys, and removal of
+# checkpoints that no DataFrame uses any more.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -20,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -9,10 +9,10 @@ from conftest import write_source_dir
 from pyspark.sql import functions as F
 
 from starloom.operators.orders import B2B
-from starloom.operators.scd2 import DIM_COMPANIES, DIM_COMPANY_PRODUCTS, DIM_CUSTOMERS
+from starloom.operators.scd2 import DIM_COMPANIES, DIM_COMPANY_PRODUCTS, DIM_CUSTOMERS, LoadRun
 from starloom.operators.validity import history_faults
 from starloom.operators.weblogs import parse_lines
-from starloom.plans import quality
+from starloom.plans import quality, refresh
 from starloom.plans.warehouse import Warehouse, first_load_dims, publish_if_valid, upsert_order_lines
 from starloom.session import shared_dir
 from starloom.sources.tables import Sources
@@ -46,7 +46,7 @@ def test_rerun_at_the_same_time_inserts_nothing(spark):
     assert warehouse.load_dimension("load", DIM_COMPANIES, rows).rows_written == 0
     changed = rows.withColumn("name", F.when(F.col("cuit_number") < 2, "new").otherwise(F.col("name")))
     assert warehouse.load_dimension("load", DIM_COMPANIES, changed).rows_written == 2
-    assert warehouse.store.read("staging_dim_companies").count() == 15
+    assert warehouse.store.read("stg_dim_companies").count() == 15
     assert warehouse.store.read("dim_companies").count() == 17
 
 
@@ -124,3 +124,51 @@ def test_an_order_split_over_two_batches_has_one_total(spark):
     assert not applied
     facts = warehouse.store.read("fact_b2b_sales").collect()
     assert sorted((r.order_item_id, r.total_order_value) for r in facts) == [(10, 17), (11, 17)]
+
+
+def test_superseded_versions_go_and_the_current_one_stays(spark):
+    warehouse = Warehouse.fresh(spark)
+    rows = spark.createDataFrame([(i, f"c{i}") for i in range(5)], "cuit_number long, name string")
+    for name in ("a", "b", "b"):
+        warehouse.load_dimension("load", DIM_COMPANIES, rows.withColumn("name", F.lit(name)))
+    before = sorted(warehouse.store.read("dim_companies").collect())
+    other = Warehouse(spark, warehouse.root)  # wrote none of these versions, so it removes none
+    assert other.drop_superseded("dim_companies") == 0
+    assert warehouse.drop_superseded("dim_companies") == 4  # two versions, and two of the staging table
+    assert warehouse.drop_superseded("dim_companies") == 0
+    assert list(other.store.stored_versions("dim_companies")) == [3]
+    assert sorted(other.store.read("dim_companies").collect()) == before and len(before) == 10
+
+
+def test_erased_customers_keep_their_versions_only(spark):
+    fields = ", ".join(f"{c} {DIM_CUSTOMERS.types[c]}" for c in DIM_CUSTOMERS.business_columns)
+    # Made-up people; the first two share a phone.
+    people = [(i, f"Name {i}", dt.date(1990, 1, i), "555" if i < 3 else None, None, "Road", "X", "Y", "Z") for i in (1, 2, 3)]
+    warehouse, snapshot = Warehouse.fresh(spark), spark.createDataFrame(people, fields)
+    warehouse.load_dimension("load", DIM_CUSTOMERS, snapshot)
+    warehouse.load_dimension("load", DIM_CUSTOMERS, snapshot.withColumn("city", F.lit("New")))
+    before = {r.row_key: r for r in warehouse.store.read("dim_customers").collect()}
+    keep = spark.createDataFrame([(1,), (1,), (9,)], "document_id long")
+    for erased in (2, 0):
+        assert warehouse.erase_customers(keep).status == "Completed"
+        steps = warehouse.audit.step_log().where("step_name = 'erase customers'").orderBy(F.desc("step_id"))
+        assert steps.first().rows_affected == erased
+        after = {r.row_key: r for r in warehouse.store.read("dim_customers").collect()}
+        assert after.keys() == before.keys()
+        for key, old in before.items():
+            blank = dict.fromkeys(DIM_CUSTOMERS.business_columns) if old.document_id != 1 else {}
+            assert after[key].asDict() == old.asDict() | blank
+    for table in ("dim_customers", "stg_dim_customers"):
+        assert len(warehouse.store.stored_versions(table)) == 1
+    assert [r.document_id for r in warehouse.store.read("stg_dim_customers").collect()] == [1]
+
+
+def test_extracts_stay_readable_and_are_replaced(spark, odd_dir):
+    run = LoadRun(dt.datetime(2024, 5, 6), "ann")
+    rows = {r.table_name: r for r in refresh.staged_extracts(spark, odd_dir, run).collect()}
+    con = duckdb_views(odd_dir)
+    assert len(rows) == 6 and {(r.log_date, r.run_user) for r in rows.values()} == {(dt.date(2024, 5, 6), "ann")}
+    assert rows["stg_dwh_weblogs"].staged_rows == con.sql("SELECT count(*) FROM weblogs").fetchall()[0][0]
+    for channel in ("b2b", "b2c"):
+        lines = f"SELECT count(DISTINCT order_item_id) FROM {channel}_order_items JOIN {channel}_orders USING (order_id)"
+        assert rows[f"stg_fact_{channel}_sales"].staged_rows == con.sql(lines).fetchall()[0][0]

@@ -49,6 +49,7 @@ CASES = {
     "load_dim_customers": (refresh.load_dim_customers, refresh.DIM_CUSTOMERS_FIRST_LOAD_SQL, False),
     "load_dim_company_products": (refresh.load_dim_company_products, refresh.DIM_COMPANY_PRODUCTS_FIRST_LOAD_SQL,
                                   False),
+    "facts_with_inferred_members": (refresh.load_facts_inferring_members, refresh.FACTS_WITH_INFERRED_MEMBERS_SQL, False),
     "weblog_referrer_summary": (traffic.referrer_summary, traffic.REFERRER_SUMMARY_SQL, False),
     "dim_date": (calendar.order_calendar, calendar.ORDER_CALENDAR_SQL, False),
     "checkout_funnel": (traffic.checkout_funnel, traffic.CHECKOUT_FUNNEL_SQL, False),
