@@ -2,11 +2,12 @@
 
 Heuristic labellers vote for or against each document: by its signs, capitals,
 separators, repetition and insults.  None is reliable alone.
-Expectation-maximisation over the votes of all documents estimates how often
-each labeller is right about fit and unfit ones, and so how likely a document
-is unfit given all its votes.  These posteriors label a bounded sample, on
-which a linear scorer over hashed words and shape features is trained.  The
-scorer judges every document.
+Expectation-maximisation over the votes on all distinct texts estimates how
+often each labeller is right about fit and unfit ones, and so how likely a text
+is unfit given all its votes.  These posteriors label a bounded sample of
+distinct texts, on which a linear scorer over hashed words and shape features
+is trained.  The scorer judges every document.  Copies count once and blank
+texts are one known case, so neither can crowd out the rest of the sample.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from starloom.llm.batches import with_columns
 from starloom.llm.words import hash_words
 
-SAMPLE = 10_000  # documents, about so many at most, that the scorer is trained on
+SAMPLE = 10_000  # distinct texts, about so many at most, that the scorer is trained on
+BLANK_SHARE = 0.02  # of the sample, that the blank text weighs, however many documents are blank
 FEATURES = 1 << 18
 ROUNDS = 100
 
@@ -114,7 +116,7 @@ class LabelModel:
 
 
 def fit_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = ROUNDS) -> LabelModel:
-    """Expectation-maximisation over distinct vote patterns and how many documents have each."""
+    """Expectation-maximisation over distinct vote patterns and how many texts have each."""
     unfit = np.clip(votes.any(axis=1) * 0.9, 0.02, 0.9)  # to begin with, any vote is believed
     for _ in range(rounds):
         a, b = counts * unfit, counts * (1 - unfit)
@@ -128,19 +130,21 @@ def fit_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = ROUNDS) -> L
 
 
 def fit_scorer(
-    rows: list[np.ndarray], unfit: np.ndarray, rounds: int = 150, rate: float = 0.2, ridge: float = 3e-4
-) -> np.ndarray:
+    rows: list[np.ndarray], unfit: np.ndarray, counts: np.ndarray,
+    rounds: int = 150, rate: float = 0.2, ridge: float = 3e-4,
+) -> np.ndarray:
     """Weights of a logistic regression on ``rows`` of feature numbers; unsure rows count less.
 
-    Features of fewer than 3 in 1,000 rows are left out: they would explain
-    the sample and nothing else.
+    Each row stands for as many as ``counts`` says.  Features of fewer than 3
+    in 1,000 are left out: they would explain the sample and nothing else.
     """
     at = np.concatenate(rows)
-    common = np.bincount(at, minlength=FEATURES) >= max(1, 0.003 * len(rows))
+    held = np.bincount(at, np.repeat(counts, [len(r) for r in rows]), FEATURES)
+    common = held >= max(1, 0.003 * counts.sum())
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])[common[at]]
     used, at = np.unique(at[common[at]], return_inverse=True)
     starts = np.searchsorted(row, np.arange(len(rows)))  # no row is empty: all have the first feature
-    sure, wanted = np.abs(2 * unfit - 1) / len(rows), unfit >= 0.5
+    sure, wanted = np.abs(2 * unfit - 1) * counts / counts.sum(), unfit >= 0.5
     weights, mean, square = np.zeros((3, len(used)))
     for k in range(1, rounds + 1):  # Adam over all rows
         judged = 1 / (1 + np.exp(-np.clip(np.add.reduceat(weights[at], starts), -50, 50)))
@@ -153,23 +157,24 @@ def fit_scorer(
 
 
 def train_classifier(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> np.ndarray:
-    """The scorer's weights, learned from all votes and the texts of a sample."""
-    texts = docs.select(F.col(text_col).alias("text"))
+    """The scorer's weights, learned from the votes on all distinct texts and a sample of these."""
+    texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike(r"(?U)\S"))  # not NULL nor blank
 
-    def pattern(batch: list[str | None]) -> list[pa.Array]:
+    def pattern(batch: list[str]) -> list[pa.Array]:
         return [pa.array(["".join("01"[v] for v in votes(describe(t))) for t in batch], pa.string())]
 
     # At most two to the number of labellers.
-    found = with_columns(texts, "text", "votes string", pattern).groupBy("votes").count().collect()
-    if not found:
-        return np.zeros(FEATURES, np.float32)
-    matrix = np.array([list(map(int, r["votes"])) for r in found], float)
-    counts = np.array([r["count"] for r in found], float)
-    unfit = dict(zip([r["votes"] for r in found], fit_labels(matrix, counts).posterior(matrix), strict=True))
-    share = min(1.0, sample / counts.sum())
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
-
-    def hashed(batch: list[str | None]) -> list[pa.Array]:
+    voted = with_columns(texts, "text", "votes string", pattern).select("votes", F.xxhash64("text").alias("key"))
+    found = voted.distinct().groupBy("votes").count().collect()
+    unfit, share = {}, 1.0
+    if found:
+        matrix = np.array([list(map(int, r["votes"])) for r in found], float)
+        counts = np.array([r["count"] for r in found], float)
+        unfit = dict(zip([r["votes"] for r in found], fit_labels(matrix, counts).posterior(matrix), strict=True))
+        share = min(1.0, sample / counts.sum())
+    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1).distinct()
+
+    def hashed(batch: list[str]) -> list[pa.Array]:
         seen = [describe(t) for t in batch]
         patterns = ["".join("01"[v] for v in votes(x)) for x in seen]
         return [
@@ -178,9 +183,11 @@ def train_classifier(docs: DataFrame, text_col: str = "text", sample: int = SAMP
         ]
 
     rows = with_columns(chosen, "text", "features binary, unfit double", hashed).select("features", "unfit").toArrow()
-    if not len(rows):
-        return np.zeros(FEATURES, np.float32)
-    return fit_scorer([np.frombuffer(r, np.int32) for r in rows["features"].to_pylist()], rows["unfit"].to_numpy())
+    return fit_scorer(
+        [*(np.frombuffer(r, np.int32) for r in rows["features"].to_pylist()), features(describe(None))],
+        np.append(rows["unfit"].to_numpy(), 1.0),
+        np.append(np.ones(len(rows)), max(1.0, BLANK_SHARE * len(rows))),
+    )
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:
@@ -199,7 +206,6 @@ def classify_quality(docs: DataFrame, text_col: str = "text", sample: int = SAMP
     """Train on ``docs`` and judge them.
 
     Equal texts get equal scores.  A NULL text is judged like an empty one,
-    which has no words and is unfit wherever there are fit texts to tell it
-    from.
+    which has no words and is unfit.
     """
     return score_quality(docs, train_classifier(docs, text_col, sample), text_col)

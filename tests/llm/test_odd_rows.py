@@ -131,3 +131,21 @@ def test_neighbours_among_equal_and_broken_vectors(spark):
     got = nearest_neighbours(df, F.col("vec_id").isin(0, 4_000, 9_000), 3).collect()
     assert sorted(map(tuple, got)) == [(0, 1, 1, 0.0), (0, 2, 2, 0.0), (0, 3, 3, 0.0), (4000, 1, 0, 0.0), (4000, 2, 1, 0.0), (4000, 3, 2, 0.0)]
     assert nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
+
+
+def _made_up_texts(n):
+    """Plain texts, and every fifth one full of signs."""
+    words = "the river runs past old mills and quiet fields where people walk in spring or sit under trees".split()
+    rng = np.random.default_rng(5)
+    return [" ".join(w + "%%% " * (i % 5 == 0) for w in rng.choice(words, 30)) for i in range(n)]
+
+
+def test_blank_texts_and_copies_do_not_crowd_out_the_sample(spark):
+    texts = _made_up_texts(1_000)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    blank = spark.range(200_000).select((-F.col("id") - 1).alias("doc_id"), F.lit(None).cast("string").alias("text"))
+    copies = spark.range(200_000).select((F.col("id") + 10_000).alias("doc_id"), F.lit(texts[1]).alias("text"))
+    for more in (blank, copies):
+        got = {r.doc_id: r.accepted for r in classify_quality(docs.union(more), sample=500).where("doc_id BETWEEN -1 AND 999").collect()}
+        assert [got[i] for i in range(1_000)] == [i % 5 > 0 for i in range(1_000)]
+        assert not got.get(-1)
