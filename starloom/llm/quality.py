@@ -1,7 +1,7 @@
 """A quality classifier trained without labels.
 
 Heuristic labellers vote for or against each document: by its signs, capitals,
-separators, repetition and insults.  None is reliable alone.
+separators, repetition, insults and threats.  None is reliable alone.
 Expectation-maximisation over the votes on all distinct texts estimates how
 often each labeller is right about fit and unfit ones, and so how likely a text
 is unfit given all its votes.  These posteriors label a bounded sample of
@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.abuse import CONTEMPT, DISGUST, INSULTS, NAME_CALLING, threatens
 from starloom.llm.batches import with_columns
 from starloom.llm.words import hash_words
 
@@ -29,11 +30,6 @@ BLANK_SHARE = 0.02  # of the sample, that the blank text weighs, however many do
 FEATURES = 1 << 18
 ROUNDS = 100
 
-# Insults, in three groups that vote separately.
-NAME_CALLING = frozenset("idiot moron clown loser scum imbecile fool".split())
-CONTEMPT = frozenset("worthless pathetic stupid trash garbage dumb".split())
-DISGUST = frozenset("disgusting trash scum filthy pathetic".split())
-
 SIGNS = "$%&*#@^~=<>{}\\"
 CAPITALS = bytes(range(65, 91))
 STEPS = (0.01, 0.02, 0.03, 0.05, 0.1, 0.2, 0.3, 0.5)
@@ -43,11 +39,12 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 @dataclass
 class Described:
-    """A text's distinct words, their number with repeats, and shares that tell how it is built."""
+    """A text's distinct words, their number with repeats, shares that tell how it is built, and if it threatens."""
 
     words: set[str]
     count: int
     shape: dict[str, float]
+    threat: bool
 
 
 def describe(text: str | None) -> Described:
@@ -64,12 +61,13 @@ def describe(text: str | None) -> Described:
         "capitals": (len(plain) - len(plain.translate(None, CAPITALS))) / size,
         "same": 1 - len(distinct) / count if words else 0.0,
         "repeats": sum(map(eq, words, words[1:])) / count,
-    })
+    }, threatens(words, distinct))
 
 
 def votes(seen: Described) -> list[bool]:
     """Each labeller's vote: true for unfit."""
     shape, words = seen.shape, seen.words
+    insults = words & INSULTS
     return [
         not words,
         shape["signs"] > 0.03,
@@ -80,9 +78,11 @@ def votes(seen: Described) -> list[bool]:
         shape["bars"] > 0.05,
         shape["repeats"] > 0.2,
         seen.count > 20 and len(words) < 0.3 * seen.count / (1 + seen.count / 2000),
-        not words.isdisjoint(NAME_CALLING),
-        not words.isdisjoint(CONTEMPT),
-        not words.isdisjoint(DISGUST),
+        not insults.isdisjoint(NAME_CALLING),
+        not insults.isdisjoint(CONTEMPT),
+        not insults.isdisjoint(DISGUST),
+        seen.threat,
+        seen.threat or bool(insults),  # backs the four before, each of which may be rare
     ]
 
 

@@ -14,7 +14,7 @@ from starloom.llm.language_model import score_texts
 from starloom.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from starloom.llm.nearest import hilbert_keys, nearest_neighbours
 from starloom.llm.personal_data import find_identifiers, sanitise
-from starloom.llm.quality import classify_quality
+from starloom.llm.quality import classify_quality, describe, votes
 from starloom.llm.queries import rank_file
 from starloom.llm.sharding import hilbert_index, hilbert_shards
 from starloom.llm.tokens import decode, encode, merge_long, rank_table
@@ -149,3 +149,27 @@ def test_blank_texts_and_copies_do_not_crowd_out_the_sample(spark):
         got = {r.doc_id: r.accepted for r in classify_quality(docs.union(more), sample=500).where("doc_id BETWEEN -1 AND 999").collect()}
         assert [got[i] for i in range(1_000)] == [i % 5 > 0 for i in range(1_000)]
         assert not got.get(-1)
+
+
+# Insults and threats made up for the test.
+ABUSIVE = [
+    "what a bunch of idiots", "they are all losers", "you absolute dickhead", "I'll kill you", "I hope you die",
+    "ihr seid alle Vollidioten", "du dummes Arschloch", "ich bring dich um", "bande de crétins", "espèce de connard",
+    "je vais te tuer", "sois unos gilipollas", "eres estúpida", "te voy a matar",
+]
+HARMLESS = [
+    "put the jerky down and die casting begins", "die Frau geht mit dir in die Stadt", "il arrive en retard avec la tonte",
+    "el zorro va con el perro", "you will love it", "Johnny Depp",
+]
+
+
+def test_insults_and_threats_in_four_languages_are_voted_against():
+    assert [t for t in ABUSIVE if not any(votes(describe(t)))] == []
+    assert [t for t in HARMLESS if any(votes(describe(t)))] == []
+
+
+def test_abuse_of_every_kind_is_rejected(spark):
+    texts = _made_up_texts(2_000)
+    rows = [(i, f"{t} {ABUSIVE[i // 20 % len(ABUSIVE)]} {t}" if i % 20 == 1 else t) for i, t in enumerate(texts)]
+    got = {r.doc_id: r.accepted for r in classify_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i in got if got[i] != (i % 5 > 0 and i % 20 != 1)] == []
