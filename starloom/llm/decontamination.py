@@ -111,7 +111,7 @@ def _leaks(index: BenchmarkIndex, shingles: np.ndarray, size: int, hits: np.ndar
                 run = index.items[i].length - size + 1
                 starts.setdefault(index.items[i].length, set()).update(range(max(0, at - run + 1), at + 1))
     for length, own in starts.items():
-        run = length - size + 1
+        run = min(length - size + 1, len(shingles))  # a document shorter than the item is one window
         ordered = np.array(sorted(s for s in own if s + run <= len(shingles)))
         for part in np.split(ordered, np.flatnonzero(np.diff(ordered) > 1) + 1) if len(ordered) else ():
             piece = shingles[part[0] : part[-1] + run]
@@ -134,8 +134,8 @@ def find_leaks(
 ) -> DataFrame:
     """``docs`` with ``leaks``: array of (item, similarity, start, words) for the benchmark items it contains.
 
-    ``start`` counts words.  An item is contained if a window of its length
-    has a weighted similarity of ``percent`` or more in shingles of ``words``
+    ``start`` counts words.  An item is contained if a window of its length,
+    or the whole of a document that is shorter, has a weighted similarity of ``percent`` or more in shingles of ``words``
     words; an item with fewer words is one shingle.  NULL and blank texts, of
     documents or items, never match.  Repeated rows are each judged.
     """
@@ -162,7 +162,7 @@ def find_leaks(
                         if len(hits):
                             leaks += _leaks(index, shingles, size, hits, percent).items()
                 out.append([
-                    {"item": index.items[i].id, "similarity": s, "start": at, "words": index.items[i].length}
+                    {"item": index.items[i].id, "similarity": s, "start": at, "words": min(index.items[i].length, len(hashes))}
                     for i, (s, at) in sorted(leaks)
                 ])
             return [pa.array(out, element)]

@@ -173,3 +173,12 @@ def test_abuse_of_every_kind_is_rejected(spark):
     rows = [(i, f"{t} {ABUSIVE[i // 20 % len(ABUSIVE)]} {t}" if i % 20 == 1 else t) for i, t in enumerate(texts)]
     got = {r.doc_id: r.accepted for r in classify_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [i for i in got if got[i] != (i % 5 > 0 and i % 20 != 1)] == []
+
+
+def test_a_document_that_is_a_cut_item_is_a_leak(spark):
+    words = [f"w{i}" for i in range(40)]
+    item = spark.createDataFrame([(1, " ".join(words))], "item_id int, text string")
+    rows = [(0, words[:-1]), (1, words[1:]), (2, words), (3, words[:20]), (4, ["x", *words[1:], "y"])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id int, text string")
+    got = {r.doc_id: [(x.item, x.start, x.words) for x in r.leaks] for r in find_leaks(docs, item).collect()}
+    assert got[0] == got[1] == [(1, 0, 39)] and got[2] == [(1, 0, 40)] and not got[3] and got[4]
