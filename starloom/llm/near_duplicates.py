@@ -197,6 +197,10 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates; rows without an id stay."""
+    """``docs`` with one row for each group of near duplicates, and for each distinct text among rows without an id.
+
+    Of rows that share the id of a kept document, any one stays.
+    """
     gone = near_duplicates(docs, id_col, text_col, **how).where("NOT kept").select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti")
+    own_text = F.when(F.col(id_col).isNull(), F.col(text_col))
+    return docs.join(gone, id_col, "left_anti").withColumn("__text", own_text).dropDuplicates([id_col, "__text"]).drop("__text")

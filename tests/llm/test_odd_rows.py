@@ -182,3 +182,10 @@ def test_a_document_that_is_a_cut_item_is_a_leak(spark):
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id int, text string")
     got = {r.doc_id: [(x.item, x.start, x.words) for x in r.leaks] for r in find_leaks(docs, item).collect()}
     assert got[0] == got[1] == [(1, 0, 39)] and got[2] == [(1, 0, 40)] and not got[3] and got[4]
+
+
+def test_repeated_rows_are_kept_once(spark):
+    rows = [(1, "a b c d e f")] * 3 + [(2, "a b c d e f")] * 2 + [(3, None)] * 2
+    rows += [(None, "g h i j k l")] * 3 + [(None, "m n o")] + [(None, None)] * 2
+    got = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, {rows[0], (3, None), *rows[7:]}))
