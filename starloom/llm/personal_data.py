@@ -6,7 +6,8 @@ corpus, the words around its mentions are weighed by how much of the entity's
 information they disclose: pointwise mutual information of word and entity,
 as a share of the entity's own information content.  A word over the lower
 threshold is replaced by what kind of word it is, one over the higher
-threshold is removed.
+threshold is removed.  This happens wherever the word stands in a text that
+holds the entity.  In other texts it stays, as nothing there links it to one.
 """
 
 from __future__ import annotations
@@ -84,15 +85,18 @@ def _long(value: int) -> int:
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 _NEAR = pa.list_(
     pa.struct([
-        ("entity", pa.int64()), ("context", pa.int64()), ("word", pa.int64()), ("start", pa.int32()),
-        ("end", pa.int32()), ("new_pair", pa.bool_()), ("new_entity", pa.bool_()),
+        ("entity", pa.int64()), ("context", pa.int64()), ("word", pa.int64()), ("new_pair", pa.bool_()),
+        ("new_entity", pa.bool_()),
     ])
 )
+_HELD = pa.list_(pa.struct([("entity", pa.int64()), ("word", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
 _SPANS_DDL = "array<struct<start: int, `end`: int, kind: string>>"
-_NEAR_DDL = (
-    "array<struct<entity: long, context: long, word: long, start: int, `end`: int, "
-    "new_pair: boolean, new_entity: boolean>>"
-)
+_NEAR_DDL = "array<struct<entity: long, context: long, word: long, new_pair: boolean, new_entity: boolean>>"
+_HELD_DDL = "array<struct<entity: long, word: long, start: int, `end`: int>>"
+
+
+def _entity(identifier: str) -> int:
+    return _long(xxhash.xxh3_64_intdigest(identifier.lower()))
 
 
 def _words_near_identifiers(texts: list[str | None]) -> list[pa.Array]:
@@ -103,29 +107,33 @@ def _words_near_identifiers(texts: list[str | None]) -> list[pa.Array]:
         for a, b, _ in found:
             around = _nearby(text, a, b, found)
             words = signed(hash_words([_folded(text[x:y]) for x, y in around]))
-            entity = _long(xxhash.xxh3_64_intdigest(text[a:b].lower()))
+            entity = _entity(text[a:b])
             context = _long(xxhash.xxh3_64_intdigest(words.tobytes()))
-            for word, (x, y) in zip(words.tolist(), around, strict=True):
-                near.append((entity, context, word, x, y, (entity, word) not in seen, entity not in seen))
+            for word in words.tolist():
+                near.append((entity, context, word, (entity, word) not in seen, entity not in seen))
                 seen |= {entity, (entity, word)}
         out.append([dict(zip(_NEAR.value_type.names, x, strict=True)) for x in near])
     return [pa.array(out, _NEAR)]
 
 
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """A filter of fixed size that lets through every ``key`` and some other numbers."""
+    cells = keys.groupBy(F.shiftright(F.pmod("key", F.lit(FILTER_BITS)), 5).alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(pmod(key, 32) as int))")).alias("bits")
+    )
+    bitmap = np.zeros(FILTER_BITS // 32, np.int64)
+    for cell, bits in cells.collect():
+        bitmap[cell] = bits
+    return np.unpackbits(bitmap.astype("<u4").view(np.uint8), bitorder="little").astype(bool)
+
+
 def _document_frequency(texts: DataFrame, words: DataFrame) -> DataFrame:
     """``(word, n)``: in how many rows of ``texts`` each of ``words`` occurs.
 
     A bitmap of fixed size goes to the tasks and lets through every word asked
     for and some others; the join afterwards is exact.
     """
-    bit = F.pmod("word", F.lit(FILTER_BITS))
-    cells = words.groupBy(F.shiftright(bit, 5).alias("cell")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(pmod(word, 32) as int))")).alias("bits")
-    )
-    bitmap = np.zeros(FILTER_BITS // 32, np.int64)
-    for cell, bits in cells.collect():
-        bitmap[cell] = bits
-    wanted = np.unpackbits(bitmap.astype("<u4").view(np.uint8), bitorder="little").astype(bool)
+    wanted = _bitmap(words.select(F.col("word").alias("key")))
     if not wanted.any():
         return words.withColumn("n", F.lit(0).cast("long"))
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
@@ -146,17 +154,51 @@ def _document_frequency(texts: DataFrame, words: DataFrame) -> DataFrame:
     )
 
 
+def _free_words(text: str, taken: list[tuple[int, int, str]]) -> np.ndarray:
+    """(start, end) of the words of ``text`` that no identifier overlaps; ``taken`` is in order of start."""
+    spans = np.array([m.span() for m in _WORD.finditer(text)], np.int64).reshape(-1, 2)
+    reach = np.maximum.accumulate([0, *(b for _, b, _ in taken)])
+    before = np.searchsorted([a for a, _, _ in taken], spans[:, 1])  # identifiers that start before the word ends
+    return spans[reach[before] <= spans[:, 0]]
+
+
+def _occurrences(texts: DataFrame, telling: DataFrame) -> DataFrame:
+    """``(text_key, entity, word, start, end)``: all places of telling words in texts that hold their entity.
+
+    A bitmap of the pairs goes to the tasks and lets through some others.
+    """
+    wanted = _bitmap(telling.select(F.col("entity").bitwiseXOR(F.col("word")).alias("key")))
+    if not wanted.any():
+        texts = texts.limit(0)
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+
+    def find(batch: list[str]) -> list[pa.Array]:
+        out = []
+        for text in batch:
+            found, held = find_identifiers(text), []
+            if found:
+                free = _free_words(text, found)
+                words = signed(hash_words([_folded(text[a:b]) for a, b in free.tolist()]))
+                for entity in {_entity(text[a:b]) for a, b, _ in found}:
+                    for k in np.flatnonzero(shared.value[np.mod(words ^ np.int64(entity), FILTER_BITS)]).tolist():
+                        held.append({"entity": entity, "word": int(words[k]), "start": free[k][0], "end": free[k][1]})
+            out.append(held)
+        return [pa.array(out, _HELD)]
+
+    held = with_columns(texts, "text", f"held {_HELD_DDL}", find).where(F.size("held") > 0)
+    return held.select(_text_key("text").alias("text_key"), F.inline("held"))
+
+
 def _text_key(text_col: str):
     """Equal texts have equal spans, so a text stands for its row."""
     return F.struct(F.xxhash64(text_col).alias("a"), F.xxhash64(F.lit(1), text_col).alias("b"))
 
 
 def disclosing_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(text_key, words)``: in each distinct text, the spans of words that disclose an identifier near them."""
+    """``(text_key, words)``: in each distinct text, the spans of words that disclose an identifier it holds."""
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
     near = with_columns(texts, "text", f"near {_NEAR_DDL}", _words_near_identifiers).where(F.size("near") > 0)
-    near = stored(near.select(_text_key("text").alias("text_key"), F.explode("near").alias("x")), "near-identifiers")
-    near = near.select("text_key", "x.*")
+    near = stored(near.select(F.inline("near")), "near-identifiers")
     pairs = near.groupBy("entity", "word").agg(
         F.count_if("new_pair").alias("together"), F.count_distinct("context").alias("contexts")
     ).where(F.col("contexts") >= SUPPORT)
@@ -172,7 +214,8 @@ def disclosing_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
         .where(F.col("disclosed") >= GENERALISE)
         .select("entity", "word", F.when(F.col("disclosed") >= REMOVE, "remove").otherwise("generalise").alias("kind"))
     )
-    return near.join(telling, ["entity", "word"]).groupBy("text_key").agg(
+    telling = stored(telling, "telling-words")
+    return _occurrences(texts, telling).join(telling, ["entity", "word"]).groupBy("text_key").agg(
         F.collect_set(F.struct("start", "end", "kind")).alias("words")
     )
 
@@ -181,7 +224,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str =
     """``docs`` with ``spans_col``: array of (start, end, kind), by start.
 
     Kinds are those of ``KINDS``, and ``generalise`` and ``remove`` for words
-    that disclose an identifier near them.  Positions count characters.  A
+    that disclose an identifier of the same text.  Positions count characters.  A
     NULL or empty text has no span.  Every row counts, repeated ones too, but
     only differing contexts support a word.
     """

@@ -189,3 +189,13 @@ def test_repeated_rows_are_kept_once(spark):
     rows += [(None, "g h i j k l")] * 3 + [(None, "m n o")] + [(None, None)] * 2
     got = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, {rows[0], (3, None), *rows[7:]}))
+
+
+def test_a_name_is_removed_wherever_its_text_holds_the_address(spark):
+    far = "and so the talk went on about one thing or another until late " * 20
+    rows = [(i, f"x{i}q y{i}q Quendelin under q@example.org z{i}q {far} Quendelin left") for i in range(8)]
+    rows += [(8, f"q@example.org {far} said quendelin")]
+    rows += [(100 + i, f"{far} reachable under other words {i}") for i in range(200)] + [(400, f"Quendelin {far}")]
+    got = {r.doc_id: r.text for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i in range(9) if "quendelin" in got[i].lower()] == []
+    assert far in got[3] and got[400] == rows[-1][1]
