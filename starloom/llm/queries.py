@@ -20,6 +20,9 @@ from starloom.llm.nearest import nearest_neighbours
 from starloom.llm.personal_data import KINDS, find_personal_data
 from starloom.llm.quality import classify_quality
 from starloom.llm.sharding import hilbert_shards
+from starloom.llm.warc import read_archives, write_archives
+from starloom.llm.whitening import fit_whitening, whiten
+from starloom.session import new_run_dir
 
 
 def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -113,3 +116,50 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language.train_languages(docs.where(~held_out))
     found = language.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back: size and digest of each, and the page that holds its content."""
+    folder = new_run_dir(spark, "archives")
+    write_archives(_read(spark, sf_dir, "pages"), folder)
+    records = read_archives(spark, folder, with_payload=False)
+    if faults := records.where("fault IS NOT NULL").count():
+        raise OSError(f"{faults} records of {folder} can't be read")
+
+    def page(urn: str) -> Column:
+        return F.expr(f"try_cast(substring_index({urn}, ':', -1) AS long)")
+
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whitened components of all embeddings, in fixed point with 6 binary places and shifted above zero.
+
+    Entries of 2^40 or more don't fit; such vectors are left out like those that
+    hold NULL, NaN or infinity.  ``deviation`` is NULL where it exceeds 64 bits.
+    """
+    entries = F.col("embedding").cast("array<double>")
+    sound = F.forall(entries, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < 2.0**40))
+    fixed = F.transform(entries, lambda c: F.floor(c * 64).cast("long") + 1_000_000)
+    vectors = _read(spark, sf_dir, "embeddings").where(sound).select("vec_id", fixed.alias("vector"))
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    model = fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], columns)
+
+    def squared(total: Column, gap: Column) -> Column:
+        return (total + gap * gap).cast("decimal(38,0)")
+
+    gaps = F.zip_with(
+        "vector", F.array(*map(F.lit, model.sums)), lambda x, s: (x.cast("decimal(18,0)") * model.n - s).cast("decimal(19,0)")
+    )
+    deviation = F.aggregate(gaps, F.lit(0).cast("decimal(38,0)"), squared)
+    explained = F.get(F.array(*[F.lit(float(v / model.trace) if model.trace else 0.0) for v in model.values]), F.col("component") - 1)
+    found = whiten(vectors.withColumn("deviation", deviation.try_cast("long")), model)
+    found = found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return found.withColumn("component", F.col("at") + 1).select(
+        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
