@@ -6,7 +6,7 @@ each partition, so partition i holds a contiguous key range.  Within a
 partition, ``monotonically_increasing_id`` counts rows in sorted order; the
 number of rows per partition (one small row each) gives each partition its
 starting offset.  The range bounds come from sampling, so the partitioned rows
-are checkpointed once to the shared folder: the counting job and the final
+are written once to the shared folder: the counting job and the final
 projection then see the very same partitions, also after an executor loss.
 """
 
@@ -18,7 +18,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import shared_dir
+from starloom.session import stored
 
 _PART = "__key_part"
 _LOCAL = "__key_local"
@@ -38,15 +38,14 @@ def assign_keys(
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     spark = df.sparkSession
-    shared_dir(spark)  # makes sure checkpoints have a home
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     mid = F.monotonically_increasing_id()
-    ranged = (
+    ranged = stored(
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn(_PART, F.shiftright(mid, 33))
-        .withColumn(_LOCAL, mid - F.shiftleft(F.shiftright(mid, 33), 33))
-        .checkpoint(eager=True)
+        .withColumn(_LOCAL, mid - F.shiftleft(F.shiftright(mid, 33), 33)),
+        "ranked-rows",
     )
     # One row per non-empty partition: bounded by the partition count.
     counts = dict(ranged.groupBy(_PART).count().collect())

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from starloom.functions.clock import ntz_literal
 
 from starloom.operators.keys import assign_keys
-from starloom.session import shared_dir
+from starloom.session import stored
 
 FIRST_START = dt.date(1900, 1, 1)
 OPEN_END = dt.date(9999, 12, 31)
@@ -124,9 +124,10 @@ def _stamp_new(df: DataFrame, start: Column, run: LoadRun) -> DataFrame:
 
 @dataclass
 class MergeResult:
-    """Next dimension state plus the pieces a load audits."""
+    """Next dimension state, the part of it that is new or active, and the pieces a load audits."""
 
     dimension: DataFrame
+    written: DataFrame
     expired: DataFrame
     inserted: DataFrame
     expired_rows: int
@@ -201,17 +202,17 @@ def scd2_merge(
         .when(kind == "new", F.array(opened(FIRST_START)))
         .otherwise(F.array(version("a", "kept")))
     )
-    shared_dir(dimension.sparkSession)  # makes sure checkpoints have a home
     # The join runs once; the parts of the next state are read from its result.
-    versions = classified.select(F.inline(versions)).checkpoint(eager=True)
+    versions = stored(classified.select(F.inline(versions)), "merged-versions")
     counts = dict(versions.groupBy("__change").count().collect())
     if key_offset is None:
         key_offset = dimension.agg(F.max("row_key")).first()[0] or 0
     new = versions.where("__change = 'opened'").select(*spec.columns)
     inserted = assign_keys(new.drop("row_key"), list(spec.keys), offset=key_offset).select(*spec.columns)
     kept = versions.where("__change <> 'opened'").select(*spec.columns)
+    written = kept.unionByName(inserted)
     return MergeResult(
-        history.unionByName(kept).unionByName(inserted),
+        history.unionByName(written), written,
         versions.where("__change = 'expired'").select(*spec.columns), inserted,
         counts.get("expired", 0), counts.get("opened", 0),
     )

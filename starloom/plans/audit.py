@@ -1,8 +1,9 @@
 """Load auditing: job, step and exception logs.
 
-The three logs are append-only Parquet tables beside the warehouse.  A job
-appends a 'Started' row when it begins and its final status when it ends; a
-reader keeps the latest status per job_id.  Step rows carry the rows each
+The three logs are folders of small records beside the warehouse.  A job takes the
+next free number as its id, which no other process can take, writes a 'Started'
+row under it, and its final status when it ends; a reader keeps the latest status
+per job_id.  Step rows carry the rows each
 step touched.  Failures append an exception row with Spark's error condition.
 Audit rows are written as they happen, independent of the table being
 loaded, so they survive a load that is rolled back (never published).
@@ -17,7 +18,8 @@ from dataclasses import dataclass, field
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from starloom.sources.records import RecordFolder
 
 JOB_SCHEMA = (
     "job_id bigint, job_name string, log_date date, etl_start_time timestamp_ntz, "
@@ -33,6 +35,8 @@ EXCEPTION_SCHEMA = (
     "job_name string, step_id bigint, step_name string, log_date date"
 )
 
+STEPS = 100  # step ids of a job: its id times this, plus the step's index
+
 STARTED = "Started"
 COMPLETED = "Completed"
 FAILED = "Failed - Rolling back changes"
@@ -89,24 +93,13 @@ class AuditLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.jobs_path = f"{self.root}/etl_process_log"
-        self.steps_path = f"{self.root}/job_details_log"
-        self.exceptions_path = f"{self.root}/etl_exceptions"
-        self._next_ids: dict[str, int] = {}
+        self.jobs = RecordFolder(spark, f"{self.root}/etl_process_log")
+        self.steps = RecordFolder(spark, f"{self.root}/job_details_log")
+        self.exceptions = RecordFolder(spark, f"{self.root}/etl_exceptions")
 
     # -- reading -------------------------------------------------------------
-    def _read_existing(self, path: str, schema: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return None
-
-    def _read(self, path: str, schema: str) -> DataFrame:
-        df = self._read_existing(path, schema)
-        return df if df is not None else self.spark.createDataFrame([], schema)
-
     def job_events(self) -> DataFrame:
-        return self._read(self.jobs_path, JOB_SCHEMA)
+        return self.jobs.rows(JOB_SCHEMA)
 
     def job_log(self) -> DataFrame:
         """Latest status of every job run."""
@@ -117,10 +110,10 @@ class AuditLog:
         return latest.select("job_id", "j.*")
 
     def step_log(self) -> DataFrame:
-        return self._read(self.steps_path, STEP_SCHEMA)
+        return self.steps.rows(STEP_SCHEMA)
 
     def exception_log(self) -> DataFrame:
-        return self._read(self.exceptions_path, EXCEPTION_SCHEMA)
+        return self.exceptions.rows(EXCEPTION_SCHEMA)
 
     def latest_runs(self) -> DataFrame:
         """For each job name, its most recent run and that run's status."""
@@ -129,48 +122,41 @@ class AuditLog:
         ).select("job_name", F.col("r.job_id").alias("latest_job_id"), "r.status", "r.log_date")
 
     # -- writing -------------------------------------------------------------
-    def _next_id(self, kind: str, path: str, schema: str, column: str) -> int:
-        if kind not in self._next_ids:
-            existing = self._read_existing(path, schema)
-            current = existing.agg(F.max(column)).first()[0] if existing is not None else None
-            self._next_ids[kind] = (current or 0) + 1
-        value = self._next_ids[kind]
-        self._next_ids[kind] = value + 1
-        return value
+    @staticmethod
+    def _job_row(job: JobRecord) -> dict:
+        return {
+            "job_id": job.job_id, "job_name": job.job_name, "log_date": job.log_date, "etl_start_time": job.start,
+            "etl_end_time": job.end, "status": job.status, "event_seq": time.time_ns(),
+        }
 
-    def _append(self, rows: list[tuple], schema: str, path: str) -> None:
-        if rows:
-            self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+    def start_job(self, job_name: str, log_date: dt.date) -> JobRecord:
+        job = JobRecord(0, job_name, log_date, _now())
 
-    def _job_row(self, job: JobRecord) -> tuple:
-        return (job.job_id, job.job_name, job.log_date, job.start, job.end, job.status,
-                time.time_ns())
+        def started(number: int) -> dict:
+            job.job_id = number
+            return self._job_row(job)
 
-    def start_job(self, job_name: str, log_date: dt.date) -> JobRecord:
-        job_id = self._next_id("job", self.jobs_path, JOB_SCHEMA, "job_id")
-        job = JobRecord(job_id, job_name, log_date, _now())
-        self._append([self._job_row(job)], JOB_SCHEMA, self.jobs_path)
+        self.jobs.append(started)
         return job
 
     def finish_job(self, job: JobRecord, status: str) -> None:
         job.end = _now()
         job.status = status
-        rows = []
-        for step in job.steps:
-            rows.append((step.step_id, step.name, step.index, job.job_id, job.job_name, job.log_date,
-                         step.start, step.end, step.status, step.rows))
-        self._append(rows, STEP_SCHEMA, self.steps_path)
-        self._append([self._job_row(job)], JOB_SCHEMA, self.jobs_path)
+        self.steps.attach(job.job_id, [
+            {
+                "step_id": s.step_id, "step_name": s.name, "step_index": s.index, "job_id": job.job_id, "job_name": job.job_name,
+                "log_date": job.log_date, "step_start_time": s.start, "step_end_time": s.end, "status": s.status, "rows_affected": s.rows,
+            } for s in job.steps
+        ])
+        self.jobs.attach(job.job_id, [self._job_row(job)])
 
     def log_exception(self, job: JobRecord, step: StepRecord | None, exc: BaseException) -> None:
         """Record a failure; ``step`` is None when it happened between steps."""
-        exc_id = self._next_id("exception", self.exceptions_path, EXCEPTION_SCHEMA, "exception_id")
-        message = str(exc).strip() or type(exc).__name__
-        self._append(
-            [(exc_id, error_condition(exc), message, job.job_id, job.job_name,
-              step and step.step_id, step and step.name, job.log_date)],
-            EXCEPTION_SCHEMA, self.exceptions_path,
-        )
+        self.exceptions.append(lambda number: {
+            "exception_id": number, "error_code": error_condition(exc), "error_message": str(exc).strip() or type(exc).__name__,
+            "job_id": job.job_id, "job_name": job.job_name, "step_id": step and step.step_id, "step_name": step and step.name,
+            "log_date": job.log_date,
+        })
 
 
 class StepRunner:
@@ -183,8 +169,7 @@ class StepRunner:
 
     def run(self, index: int, name: str, fn):
         """Run ``fn() -> (value, rows_affected)``; a failure marks the step Failed."""
-        step_id = self.audit._next_id("step", self.audit.steps_path, STEP_SCHEMA, "step_id")
-        step = StepRecord(step_id, index, name, _now())
+        step = StepRecord(self.job.job_id * STEPS + index, index, name, _now())
         self.job.steps.append(step)
         try:
             value, rows = fn()

@@ -177,19 +177,8 @@ def latest_job_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_row_counts(warehouse: Warehouse) -> DataFrame:
     """Rows in the published version of every warehouse table (0 when never published)."""
-    parts = []
-    for name in WAREHOUSE_TABLES:
-        path = warehouse.store.current_path(name)
-        if path is None:
-            parts.append(warehouse.spark.range(1).select(
-                F.lit(name).alias("table_name"), F.lit(0).cast("bigint").alias("row_count")))
-        else:
-            parts.append(warehouse.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-                         .select(F.lit(name).alias("table_name"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = [(name, warehouse.store.current_rows(name)) for name in WAREHOUSE_TABLES]
+    return warehouse.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def restart_after_failure(spark: SparkSession, source_dir: str, stop_after: int = 3) -> DataFrame:
@@ -259,13 +248,12 @@ def _fact_load(spark: SparkSession, source_dir: str, channel) -> DataFrame:
         if outcome.status != "Completed":
             raise RuntimeError(outcome.error)
     warehouse.load_fact(src, channel)
-    path = warehouse.last_fact_candidate
     cols = ("row_key", "order_id", "order_item_id") + (
         ("company_id", "datetime_of_order", "total_order_value", "supplier_id")
         if channel is B2B else
         ("customer_id", "datetime_of_order", "total_order_value", "company_id")
     ) + ("product_id", "price", "quantity", "total_item_value")
-    return spark.read.parquet(path).select(*cols)
+    return warehouse.store.read_candidate(warehouse.last_fact_candidate).select(*cols)
 
 
 def load_fact_b2b_sales(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -70,5 +70,7 @@ def popular_products(warehouse: Warehouse) -> DataFrame:
 
 
 def monthly_sales(warehouse: Warehouse, year: int = 2021, grain: str = "line") -> DataFrame:
-    store = warehouse.store
-    return sales_by_month(store.read("fact_b2b_sales"), store.read("fact_b2c_sales"), year, grain)
+    """Monthly sales of ``year``; only the files of its months are read."""
+    months = F.col("order_month").between(year * 100 + 1, year * 100 + 12)
+    facts = [warehouse.store.read(table).where(months) for table in ("fact_b2b_sales", "fact_b2c_sales")]
+    return sales_by_month(*facts, year, grain)

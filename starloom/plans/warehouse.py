@@ -13,18 +13,19 @@ from __future__ import annotations
 
 import datetime as dt
 import getpass
-from dataclasses import dataclass
+import time
+import uuid
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from starloom.functions.clock import ntz_literal
 
 from starloom.operators.catalog import flatten_catalog
 from starloom.operators.lookup import lookup_version
-from starloom.operators.orders import B2B, CHANNELS, Channel, order_lines, price_lines
+from starloom.operators.orders import B2B, B2C, CHANNELS, Channel, order_lines, price_lines
 from starloom.operators.scd2 import (
     DIM_COMPANIES,
     DIM_COMPANY_PRODUCTS,
@@ -45,8 +46,9 @@ from starloom.plans.audit import (
     LoadFailed,
     StepRunner,
 )
-from starloom.session import new_run_dir
-from starloom.sources.store import TableStore
+from starloom.session import new_run_dir, stored, temporary_tables
+from starloom.sources.records import RecordFolder
+from starloom.sources.store import Candidate, Change, TableStore, TableVersion, partition
 from starloom.sources.tables import Sources
 
 DEFAULT_RUN = LoadRun(dt.datetime(2023, 1, 15, 0, 0, 0), "etl")
@@ -65,6 +67,14 @@ FACT_COLUMNS = {
             "total_order_value", "company_id", "product_id", "price", "quantity",
             "total_item_value"),
 }
+ERASED = "erased_customers"  # codes, keys and validity of erased customers' versions
+
+
+def order_month(column: str) -> Column:
+    """The month of a time as a number such as 202103; facts are stored by it."""
+    return (F.year(column) * 100 + F.month(column)).alias("order_month")
+
+
 def staging_table(table: str) -> str:
     """Where the rows last loaded into ``table`` are kept."""
     return f"stg_{table}"
@@ -196,8 +206,8 @@ class LoadOutcome:
     job_name: str
     status: str
     rows_written: int | None = None
-    path: str | None = None
     error: str | None = None
+    job_id: int | None = None
 
 
 def _observed(obs: Observation, name: str) -> int:
@@ -218,7 +228,7 @@ class Warehouse:
         self.keep_failed_candidates = keep_failed_candidates
         self.store = TableStore(spark, f"{self.root}/tables")
         self.audit = AuditLog(spark, f"{self.root}/audit")
-        self.last_fact_candidate: str | None = None
+        self.last_fact_candidate: Candidate | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, run: LoadRun = DEFAULT_RUN, keep_failed_candidates: bool = False) -> "Warehouse":
@@ -228,14 +238,15 @@ class Warehouse:
         job = self.audit.start_job(job_name, self.run.run_date)
         steps = StepRunner(self.audit, job)
         try:
-            outcome = body(steps)
+            with temporary_tables(self.spark):
+                outcome = body(steps)
         except Exception as exc:  # the audit records it; the caller decides to raise
             if not steps.failed:
                 self.audit.log_exception(job, None, exc)
             self.audit.finish_job(job, FAILED)
-            return LoadOutcome(job_name, "Failed", None, None, str(exc))
+            return LoadOutcome(job_name, "Failed", None, str(exc), job.job_id)
         self.audit.finish_job(job, COMPLETED)
-        return outcome
+        return replace(outcome, job_id=job.job_id)
 
     def skip(self, job_name: str) -> LoadOutcome:
         job = self.audit.start_job(job_name, self.run.run_date)
@@ -245,44 +256,48 @@ class Warehouse:
     def _stage(self, table: str, extract: DataFrame) -> tuple[DataFrame, int]:
         """Keep what is loaded into ``table`` as a staging table; the load and its audit read the same rows from it."""
         name = staging_table(table)
-        path = self.store.write_candidate(name, extract)
-        staged = self.spark.read.parquet(path)
-        rows = staged.count()
-        self.store.publish(name, path, rows)
-        return staged, rows
-
-    def _part(self, table: str, path: str, rows: int, like: DataFrame) -> str:
-        """``path``, or where it has no rows, and so no files, a new empty table with the columns of ``like``."""
-        return path if rows else self.store.write_candidate(table, self.spark.createDataFrame([], like.schema))
+        candidate = self.store.write_candidate(name, extract)
+        self.store.publish(name, candidate)
+        return self.store.read_candidate(candidate), candidate.row_count
 
     # dimensions
     def load_dimension(self, job_name: str, spec: DimensionSpec, snapshot: DataFrame) -> LoadOutcome:
+        """Merge a full snapshot into a dimension.
+
+        Active versions and those that this load expires are written; versions
+        that earlier loads expired stay in their files.
+        """
         def body(steps: StepRunner) -> LoadOutcome:
             steps.run(1, "clear staging", lambda: (None, 0))
-            staged = steps.run(2, "fill staging", lambda: self._stage(spec.name, snapshot.select(*spec.business_columns)))
-            current_path = self.store.current_path(spec.name)
-            if current_path is None:
-                merge, next_dim = None, first_load(staged, spec, self.run)
-            else:
-                current = self.spark.read.parquet(current_path)
-                merge = scd2_merge(current, staged, spec, self.run)
-                next_dim = merge.dimension
-            obs = Observation(f"merge_{spec.name}")
-            observed = next_dim.observe(obs, F.count(F.lit(1)).alias("rows"))
+            rows = snapshot.select(*spec.business_columns)
+            if spec is DIM_CUSTOMERS:
+                rows = self._without_erased(rows)
+            staged = steps.run(2, "fill staging", lambda: self._stage(spec.name, rows))
+            counts = {}
+
+            def merge(current: TableVersion | None) -> Change:
+                if current is None:
+                    candidate = self.store.write_candidate(spec.name, first_load(staged, spec, self.run), "is_active")
+                    counts.update(expired=0, inserted=candidate.row_count)
+                else:
+                    merged = scd2_merge(self.store.read(spec.name, current), staged, spec, self.run)
+                    candidate = self.store.write_candidate(spec.name, merged.written, "is_active")
+                    counts.update(expired=merged.expired_rows, inserted=merged.inserted_rows)
+                return Change(candidate, [partition("is_active", 1)])
 
             def expire():
-                # One write builds the next version: expired, kept and new rows together.
-                return self.store.write_candidate(spec.name, observed), merge.expired_rows if merge else 0
+                current = self.store.current(spec.name)
+                change = merge(current)
+                return (current, change), counts["expired"]
 
-            path = steps.run(3, "expire changed versions", expire)
-            inserted_rows = merge.inserted_rows if merge else _observed(obs, "rows")
+            current, change = steps.run(3, "expire changed versions", expire)
 
             def insert():
-                self.store.publish(spec.name, path, _observed(obs, "rows"))
-                return None, inserted_rows
+                self.store.update(spec.name, current, change, merge)
+                return None, counts["inserted"]
 
             steps.run(4, "insert new versions", insert)
-            return LoadOutcome(job_name, "Completed", inserted_rows, path)
+            return LoadOutcome(job_name, "Completed", counts["inserted"])
 
         return self._job(job_name, body)
 
@@ -295,29 +310,20 @@ class Warehouse:
             staged = steps.run(2, "fill staging", lambda: self._stage("dwh_weblogs", raw.select("logs")))
             previous = self.store.current_rows("dwh_weblogs")
             steps.run(3, "clear target", lambda: (None, previous))
-            obs = Observation("weblogs")
-            parsed = parse_lines(staged).observe(
-                obs, F.count(F.lit(1)).alias("lines"),
-                F.sum(F.when(F.col("valid"), 0).otherwise(1)).alias("invalid"),
-            )
 
             def fill_target():
                 # One pass writes valid rows and quarantined lines side by side.
-                out = parsed.select(
+                parsed = parse_lines(staged).select(
                     *PARSED_COLUMNS, "reason",
                     F.when(F.col("valid"), F.lit("parsed")).otherwise(F.lit("quarantine")).alias("part"),
                 )
-                base, like = self.store.write_candidate("dwh_weblogs", out, ["part"]), out.drop("part")
-                invalid = _observed(obs, "invalid")
-                valid = _observed(obs, "lines") - invalid
-                parsed_path = self._part("dwh_weblogs", f"{base}/part=parsed", valid, like)
-                self.store.publish("dwh_weblogs", parsed_path, valid)
-                rejected = self._part("weblog_quarantine", f"{base}/part=quarantine", invalid, like)
-                self.store.publish("weblog_quarantine", rejected, invalid)
-                return (parsed_path, valid), valid
-
-            path, valid = steps.run(4, "fill target", fill_target)
-            return LoadOutcome(job_name, "Completed", valid, path)
+                candidate = self.store.write_candidate("dwh_weblogs", parsed, "part")
+                valid = self.store.publish("dwh_weblogs", candidate, ["part=parsed"]).row_count
+                self.store.publish("weblog_quarantine", candidate, ["part=quarantine"])
+                return valid, valid
+
+            valid = steps.run(4, "fill target", fill_target)
+            return LoadOutcome(job_name, "Completed", valid)
 
         return self._job(job_name, body)
 
@@ -326,16 +332,12 @@ class Warehouse:
         job_name = "quarantine_invalid_weblogs"
 
         def body(steps: StepRunner) -> LoadOutcome:
-            obs = Observation("quarantine")
-            rejected = quarantined(raw).observe(obs, F.count(F.lit(1)).alias("invalid"))
-
             def write():
-                path = self.store.write_candidate("weblog_quarantine", rejected)
-                self.store.publish("weblog_quarantine", path, _observed(obs, "invalid"))
-                return path, _observed(obs, "invalid")
+                candidate = self.store.write_candidate("weblog_quarantine", quarantined(raw))
+                rows = self.store.publish("weblog_quarantine", candidate).row_count
+                return rows, rows
 
-            path = steps.run(1, "quarantine invalid lines", write)
-            return LoadOutcome(job_name, "Completed", _observed(obs, "invalid"), path)
+            return LoadOutcome(job_name, "Completed", steps.run(1, "quarantine invalid lines", write))
 
         return self._job(job_name, body)
 
@@ -351,10 +353,9 @@ class Warehouse:
 
         def body(steps: StepRunner) -> LoadOutcome:
             steps.run(1, "clear staging", lambda: (None, 0))
-            buyer_spec = BUYER_DIMENSION[channel.name][0]
-            buyer = self.store.read(buyer_spec.name)
+            buyer = self.buyers(channel)
             product = self.store.read(DIM_COMPANY_PRODUCTS.name)
-            orders, items = src.table(channel.orders_table), src.table(channel.items_table)
+            orders, items = self.known_orders(src, channel), src.table(channel.items_table)
             staged = steps.run(
                 2, "fill staging", lambda: self._stage(table, order_lines(orders, price_lines(items), channel))
             )
@@ -367,34 +368,60 @@ class Warehouse:
                 obs, F.count(F.lit(1)).alias("lines"),
                 F.sum(F.when(F.col("resolved"), 0).otherwise(1)).alias("unresolved"),
             )
-            out = {}
 
             def fill_target():
-                rows = observed.where("resolved").drop("resolved").withColumn(
-                    "order_year", F.year("datetime_of_order")
-                )
-                path = self.store.write_candidate(table, rows, ["order_year"])
+                rows = observed.where("resolved").drop("resolved")
+                candidate = self.last_fact_candidate = self._write_facts(table, rows)
                 lines, unresolved = _observed(obs, "lines"), _observed(obs, "unresolved")
-                out["path"] = self._part(table, path, lines - unresolved, rows)
                 if unresolved:
                     if not self.keep_failed_candidates:
-                        self.store.discard_candidate(out["path"])
+                        self.store.discard(candidate)
                     raise LoadFailed(
                         "UNRESOLVED_DIMENSION_VERSION",
                         f"{unresolved} of {lines} order lines have no buyer or product version "
                         f"valid at their order time (or no order time); nothing was published",
                     )
-                self.store.publish(table, out["path"], lines)
+                self.store.publish(table, candidate)
                 return lines, lines
 
-            try:
-                lines = steps.run(4, "fill target", fill_target)
-            finally:
-                self.last_fact_candidate = out.get("path")
-            return LoadOutcome(job_name, "Completed", lines, out["path"])
+            lines = steps.run(4, "fill target", fill_target)
+            return LoadOutcome(job_name, "Completed", lines)
 
         return self._job(job_name, body)
 
+    def _write_facts(self, table: str, facts: DataFrame) -> Candidate:
+        """Write facts by month of order; a month with many rows gets several files."""
+        by_month = facts.withColumn("order_month", order_month("datetime_of_order")).hint("rebalance", "order_month")
+        return self.store.write_candidate(table, by_month, "order_month")
+
+    def restate_month(self, channel: Channel, month: int, facts: DataFrame) -> LoadOutcome:
+        """Replace the published facts of one month (as 202103) by those rows of ``facts`` that belong to it.
+
+        Files of other months are neither read nor written.
+        """
+        table, part = FACT_TABLES[channel.name], partition("order_month", month)
+
+        def body(steps: StepRunner) -> LoadOutcome:
+            def write(current: TableVersion | None) -> Change:
+                return Change(self._write_facts(table, facts.where(order_month("datetime_of_order") == month)), [part])
+
+            def fill():
+                current = self.store.current(table)
+                change = write(current)
+                return (current, change), change.candidate.row_count
+
+            current, change = steps.run(1, "write the month", fill)
+
+            def replace():
+                removed = current.rows.get(part, 0) if current else 0
+                self.store.update(table, current, change, write)
+                return None, removed
+
+            steps.run(2, "remove its previous rows", replace)
+            return LoadOutcome(f"restate_{table}", "Completed", change.candidate.row_count)
+
+        return self._job(f"restate_{table}", body)
+
     def infer_members(self, src: Sources) -> dict[str, int]:
         """Give every buyer and listing that order lines name, but no dimension knows, a placeholder member.
 
@@ -404,25 +431,24 @@ class Warehouse:
 
         def body(steps: StepRunner) -> LoadOutcome:
             listings = []
-            named = [(DIM_COMPANY_PRODUCTS, listings)]
+            named = [(DIM_COMPANY_PRODUCTS, self.store.read(DIM_COMPANY_PRODUCTS.name), listings)]
             for channel in CHANNELS:
-                sold = src.table(channel.items_table).join(
-                    src.table(channel.orders_table).select("order_id", F.col(channel.buyer_col).alias("buyer")), "order_id"
-                )
-                spec = BUYER_DIMENSION[channel.name][0]
-                named.append((spec, [sold.select(F.col("buyer").alias(spec.keys[0]))]))
+                orders = self.known_orders(src, channel).select("order_id", F.col(channel.buyer_col).alias("buyer"))
+                sold, spec = src.table(channel.items_table).join(orders, "order_id"), BUYER_DIMENSION[channel.name][0]
+                named.append((spec, self.buyers(channel), [sold.select(F.col("buyer").alias(spec.keys[0]))]))
                 listings.append(sold.select(F.col(channel.seller_col).alias("company_cuit"), "product_id"))
             inferred = 0
-            for index, (spec, keys) in enumerate(named, start=1):
-                def add(spec=spec, keys=keys):
-                    dimension = self.store.read(spec.name)
-                    highest[spec.name] = dimension.agg(F.max("row_key")).first()[0] or 0
-                    new = placeholder_members(dimension, reduce(DataFrame.unionByName, keys), spec, self.run, highest[spec.name])
-                    known = self.store.current_rows(spec.name)
-                    path = self.store.write_candidate(spec.name, dimension.unionByName(new))
-                    rows = self.spark.read.parquet(path).count()
-                    self.store.publish(spec.name, path, rows)
-                    return rows - known, rows - known
+            for index, (spec, known, keys) in enumerate(named, start=1):
+                def infer(current: TableVersion | None, spec=spec, known=known, keys=keys) -> Change:
+                    highest[spec.name] = self.store.read(spec.name, current).agg(F.max("row_key")).first()[0] or 0
+                    new = placeholder_members(known, reduce(DataFrame.unionByName, keys), spec, self.run, highest[spec.name])
+                    return Change(self.store.write_candidate(spec.name, new, "is_active"))
+
+                def add(spec=spec, infer=infer):
+                    current = self.store.current(spec.name)
+                    change = infer(current)
+                    self.store.update(spec.name, current, change, infer)
+                    return change.candidate.row_count, change.candidate.row_count
 
                 inferred += steps.run(index, f"infer members of {spec.name}", add)
             return LoadOutcome("infer_members", "Completed", inferred)
@@ -443,10 +469,11 @@ class Warehouse:
     def erase_customers(self, keep: DataFrame) -> LoadOutcome:
         """Blank the personal data of all customers whose ``document_id`` is not in ``keep``.
 
-        All their versions keep their row_key and validity, so facts still find
-        them.  Older versions of the dimension and its staging table are removed,
-        as far as this warehouse object wrote them.  Erase the source's rows as
-        well, or the next load brings these customers back as new ones.
+        All their versions keep their row_key and validity.  A one-way code of the
+        customer's id stays beside them, so that their sales can be loaded again and
+        the source's rows don't bring them back.  Older versions of the dimension and
+        the staging tables that name these customers are replaced and removed, as
+        far as this warehouse object wrote them.
         """
         spec, keep = DIM_CUSTOMERS, keep.select("document_id").distinct()
 
@@ -454,28 +481,79 @@ class Warehouse:
             def erase():
                 dimension = self.store.read(spec.name)
                 known = dimension.join(keep.withColumn("__kept", F.lit(True)), "document_id", "left")
-                erased = known.where("__kept IS NULL").select("document_id").agg(F.count_distinct("document_id")).first()[0]
+                gone = stored(
+                    known.where("__kept IS NULL AND document_id IS NOT NULL").select(
+                        self._code("document_id").alias("document_id"), "row_key", "start_date", "end_date"
+                    ), "erased-versions",
+                )
+
+                def remember(current: TableVersion | None) -> Change:
+                    return Change(self.store.write_candidate(ERASED, gone))
+
+                current = self.store.current(ERASED)
+                self.store.update(ERASED, current, remember(current), remember)
                 blanked = known.select(*[
                     F.when(F.col("__kept"), F.col(c)).alias(c) if c in spec.business_columns else F.col(c)
                     for c in dimension.columns
                 ])
-                path = self.store.write_candidate(spec.name, blanked)
-                self.store.publish(spec.name, path, self.store.current_rows(spec.name))
-                return path, erased
+                self.store.publish(spec.name, self.store.write_candidate(spec.name, blanked, "is_active"))
+                return None, gone.agg(F.count_distinct("document_id")).first()[0]
 
-            path = steps.run(1, "erase customers", erase)
+            steps.run(1, "erase customers", erase)
 
             def clean():
-                staging = staging_table(spec.name)
-                if self.store.current_path(staging):
-                    self._stage(spec.name, self.store.read(staging).join(keep, "document_id", "left_semi"))
-                return None, self.drop_superseded(spec.name)
+                staging, lines = staging_table(spec.name), FACT_TABLES["b2c"]
+                if self.store.current(staging):
+                    self._stage(spec.name, self._without_erased(self.store.read(staging)))
+                if self.store.current(staging_table(lines)):
+                    self._stage(lines, self._coded(self.store.read(staging_table(lines))))
+                return None, self.drop_superseded(spec.name) + self.store.drop_superseded(staging_table(lines))
 
             steps.run(2, "remove older copies", clean)
-            return LoadOutcome("erase_customers", "Completed", self.store.current_rows(spec.name), path)
+            return LoadOutcome("erase_customers", "Completed", self.store.current_rows(spec.name))
 
         return self._job("erase_customers", body)
 
+    def _code(self, column: str) -> Column:
+        """A one-way code of a customer id: below zero, so that it is never an id itself.
+
+        Whoever can read the warehouse's secret can still test whether a given id
+        was erased; without it, the codes say nothing.
+        """
+        secrets = RecordFolder(self.spark, f"{self.root}/secret")
+        if not secrets.last():
+            secrets.add(1, {"secret": uuid.uuid4().hex})
+        digest = F.sha2(F.concat(F.lit(secrets.read(1)["secret"]), F.col(column).cast("string")).cast("binary"), 256)
+        return -F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint") - 1
+
+    def _without_erased(self, customers: DataFrame) -> DataFrame:
+        if not self.store.current(ERASED):
+            return customers
+        erased = self.store.read(ERASED).select(F.col("document_id").alias("__code"))
+        return customers.join(erased, self._code("document_id") == F.col("__code"), "left_anti")
+
+    def _coded(self, orders: DataFrame) -> DataFrame:
+        """Consumer orders or their lines, with the code in place of the id of an erased customer."""
+        if not self.store.current(ERASED):
+            return orders
+        erased = self.store.read(ERASED).select(F.col("document_id").alias("__code")).distinct()
+        coded = orders.join(erased, self._code("customer_id") == F.col("__code"), "left")
+        return coded.withColumn("customer_id", F.coalesce("__code", "customer_id")).drop("__code")
+
+    def known_orders(self, src: Sources, channel: Channel) -> DataFrame:
+        """A channel's order headers; erased customers have their code for an id."""
+        orders = src.table(channel.orders_table)
+        return self._coded(orders) if channel is B2C else orders
+
+    def buyers(self, channel: Channel) -> DataFrame:
+        """Key, id and validity of every buyer version; erased customers have their code for an id."""
+        spec = BUYER_DIMENSION[channel.name][0]
+        columns = ["row_key", *spec.keys, "start_date", "end_date"]
+        versions = self.store.read(spec.name).select(columns)
+        if channel is B2C and self.store.current(ERASED):
+            versions = versions.unionByName(self.store.read(ERASED).select(columns))
+        return versions
+
 
 # -- guarded publication and incremental facts ------------------------------------------
 def publish_if_valid(
@@ -496,8 +574,8 @@ def publish_if_valid(
     job_name = job_name or f"publish_{table}"
 
     def body(steps: StepRunner) -> LoadOutcome:
-        path = steps.run(1, "write candidate", lambda: (warehouse.store.write_candidate(table, candidate), None))
-        written = warehouse.spark.read.parquet(path)
+        written_apart = steps.run(1, "write candidate", lambda: (warehouse.store.write_candidate(table, candidate), None))
+        written = warehouse.store.read_candidate(written_apart)
 
         def check():
             bad = check_primary_key(written, table, key_cols).agg(F.count(F.lit(1))).first()[0]
@@ -508,9 +586,9 @@ def publish_if_valid(
             return None, 0
 
         steps.run(2, "check candidate", check)
-        rows = written.count()
-        steps.run(3, "publish", lambda: (warehouse.store.publish(table, path, rows), rows))
-        return LoadOutcome(job_name, "Completed", rows, path)
+        rows = written_apart.row_count
+        steps.run(3, "publish", lambda: (warehouse.store.publish(table, written_apart), rows))
+        return LoadOutcome(job_name, "Completed", rows)
 
     return warehouse._job(job_name, body).status == "Completed"
 
@@ -522,41 +600,57 @@ def facts_for_lines(
     return candidates_for_lines(orders, items, channel, buyer_dim, product_dim).where("resolved").drop("resolved")
 
 
-def upsert_facts(
-    warehouse: Warehouse, table: str, batch_facts: DataFrame, batch_id: str, key: str = "order_item_id"
-) -> bool:
-    """Merge a batch of fact rows into ``table`` by ``key``; returns False if already applied.
+def _batches(warehouse: Warehouse, table: str) -> RecordFolder:
+    return RecordFolder(warehouse.spark, f"{warehouse.root}/applied_batches/{table}")
+
+
+def is_applied(warehouse: Warehouse, table: str, batch_id: str) -> bool:
+    applied = _batches(warehouse, table).rows("batch_id string, applied_at timestamp_ntz")
+    return not applied.where(F.col("batch_id") == batch_id).isEmpty()
 
-    Rows of the batch replace existing rows with the same key, new keys are
-    inserted, nothing is deleted.  The merged table is written as a new
-    version and published; the batch id is recorded so a rerun is a no-op.
+
+def upsert_facts(
+    warehouse: Warehouse, channel: Channel, batch_facts: DataFrame, batch_id: str, base: TableVersion | None = None
+) -> LoadOutcome:
+    """Merge a batch of fact rows into a channel's facts by ``order_item_id``; a batch is applied once.
+
+    Rows of the batch replace existing rows with the same id, new ids are
+    inserted, nothing is deleted.  Only months that gain or lose a row are
+    written.  ``base`` is the version that the caller looked at (default: the
+    current one); if others have published since, the batch is merged into theirs.
     """
-    applied_path = f"{warehouse.root}/applied_batches"
-    try:
-        applied = warehouse.spark.read.parquet(applied_path)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        seen = 0
-    else:
-        seen = applied.where((F.col("table_name") == table) & (F.col("batch_id") == batch_id)).count()
-    if seen:
-        return False
-    batch = batch_facts.dropDuplicates([key])
-    current = warehouse.store.current_path(table)
-    if current:
-        existing = warehouse.spark.read.parquet(current).select(*batch.columns)
-        kept = existing.join(batch.select(key), key, "left_anti").select(*batch.columns)
-        merged = kept.unionByName(batch)
-    else:
-        merged = batch
-    path = warehouse.store.write_candidate(table, merged)
-    rows = warehouse.spark.read.parquet(path).count()
-    warehouse.store.publish(table, path, rows)
-    warehouse.spark.createDataFrame(
-        [(table, batch_id, dt.datetime.now())], "table_name string, batch_id string, applied_at timestamp_ntz"
-    ).coalesce(1).write.mode("append").parquet(applied_path)
-    return True
+    store, table, key, job_name = warehouse.store, FACT_TABLES[channel.name], "order_item_id", f"upsert_{FACT_TABLES[channel.name]}"
+
+    def body(steps: StepRunner) -> LoadOutcome:
+        if is_applied(warehouse, table, batch_id):
+            return LoadOutcome(job_name, "Completed", 0)
+        month = order_month("datetime_of_order").alias("order_month")
+        batch = stored(batch_facts.dropDuplicates([key]).select("*", month), "fact-batch")
+
+        def merge(current: TableVersion | None) -> Change:
+            months, rows = batch.select("order_month"), batch
+            if current:
+                existing = store.read(table, current)
+                months = months.unionByName(existing.join(batch.select(key), key, "left_semi").select("order_month"))
+            touched = [r[0] for r in months.distinct().collect()]  # one value a month
+            if current:
+                inside = F.col("order_month").isin([m for m in touched if m is not None])
+                if None in touched:
+                    inside = F.coalesce(inside, F.lit(True))
+                rows = existing.where(inside).join(batch.select(key), key, "left_anti").select(batch.columns).unionByName(batch)
+            return Change(warehouse._write_facts(table, rows), [partition("order_month", m) for m in touched])
+
+        def write():
+            current = base or store.current(table)
+            change = merge(current)
+            return (current, change), change.candidate.row_count
+
+        current, change = steps.run(1, "merge touched months", write)
+        steps.run(2, "publish", lambda: (store.update(table, current, change, merge), None))
+        _batches(warehouse, table).append(lambda number: {"batch_id": batch_id, "applied_at": dt.datetime.now()})
+        return LoadOutcome(job_name, "Completed", batch.count())
+
+    return warehouse._job(job_name, body)
 
 
 def upsert_order_lines(
@@ -565,13 +659,24 @@ def upsert_order_lines(
 ) -> bool:
     """Merge a batch of delivered order lines into the facts; returns False if already applied.
 
-    The delivered lines are kept in a table of their own.  The facts of every
-    order that the batch touches are rebuilt from all its lines so far, so an
-    order whose lines arrive in several batches ends with one total.
+    The delivered lines are added to a table of their own, where the latest
+    delivery of a line counts.  The facts of every order that the batch touches
+    are rebuilt from all its lines so far, so an order whose lines arrive in
+    several batches ends with one total.
     """
-    table, kept = FACT_TABLES[channel.name], f"lines_{channel.items_table}"
-    upsert_facts(warehouse, kept, lines, batch_id)
-    touched = lines.select("order_id").distinct()
-    known = warehouse.store.read(kept).join(touched, "order_id", "left_semi")
-    facts = facts_for_lines(orders, known, channel, buyer_dim, product_dim)
-    return upsert_facts(warehouse, table, facts, batch_id)
+    if is_applied(warehouse, FACT_TABLES[channel.name], batch_id):
+        return False
+    store, kept = warehouse.store, f"lines_{channel.items_table}"
+    delivered = lines.withColumn("delivery", F.lit(time.time_ns()))
+
+    def add(current: TableVersion | None) -> Change:
+        return Change(store.write_candidate(kept, delivered))
+
+    current = store.current(kept)
+    store.update(kept, current, add(current), add)
+    known = store.read(kept).join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    latest = known.groupBy("order_item_id").agg(F.max_by(F.struct(*lines.columns), "delivery").alias("line")).select("line.*")
+    outcome = upsert_facts(warehouse, channel, facts_for_lines(orders, latest, channel, buyer_dim, product_dim), batch_id)
+    if outcome.status != "Completed":
+        raise RuntimeError(outcome.error)
+    return True

@@ -7,6 +7,9 @@ the folder the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +69,23 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/starloom/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that ``stored`` writes inside the block when the block ends."""
+    paths: list[str] = []
+    token = _TEMPORARY.set(paths)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for path in paths:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back.
 
@@ -73,5 +93,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     is lost, read the table instead of computing it again.
     """
     path = new_run_dir(df.sparkSession, label)
+    if (temporary := _TEMPORARY.get()) is not None:
+        temporary.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

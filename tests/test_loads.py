@@ -73,7 +73,7 @@ def test_facts_without_a_resolvable_line(spark):
         fields = ", ".join(f"{c} {spec.types[c]}" for c in spec.business_columns)
         assert warehouse.load_dimension(spec.name, spec, spark.createDataFrame([], fields)).status == "Completed"
     assert warehouse.load_fact(Sources(spark, source), B2B).status == "Failed"
-    assert spark.read.parquet(warehouse.last_fact_candidate).count() == 0
+    assert warehouse.store.read_candidate(warehouse.last_fact_candidate).count() == 0
 
 
 def test_open_readers_see_new_versions(spark):
@@ -136,7 +136,7 @@ def test_superseded_versions_go_and_the_current_one_stays(spark):
     assert other.drop_superseded("dim_companies") == 0
     assert warehouse.drop_superseded("dim_companies") == 4  # two versions, and two of the staging table
     assert warehouse.drop_superseded("dim_companies") == 0
-    assert list(other.store.stored_versions("dim_companies")) == [3]
+    assert other.store.stored_versions("dim_companies") == [3]
     assert sorted(other.store.read("dim_companies").collect()) == before and len(before) == 10
 
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ def test_refresh_audits_and_keeps_previous_fact_version(spark, sf_small):
     wh = Warehouse.fresh(spark)
     # An earlier fact version, published before the refresh.
     earlier = spark.createDataFrame([(1,)], "row_key long")
-    wh.store.publish("fact_b2b_sales", wh.store.write_candidate("fact_b2b_sales", earlier), 1)
+    wh.store.publish("fact_b2b_sales", wh.store.write_candidate("fact_b2b_sales", earlier))
     try:
         refresh_warehouse(spark, sf_small, wh)
         raised = False
@@ -33,10 +34,9 @@ def test_refresh_audits_and_keeps_previous_fact_version(spark, sf_small):
     assert summary["load_fact_b2b_sales"][1] == "Failed" and summary["load_fact_b2b_sales"][2] is None
     assert wh.store.read("fact_b2b_sales").count() == 1        # previous version still published
     # the failed loads' candidate folders are removed; only the earlier published version stays
-    import os
-    b2b_versions = os.listdir(f"{wh.root}/tables/fact_b2b_sales")
-    assert [f"{wh.root}/tables/fact_b2b_sales/{v}" for v in b2b_versions] == [wh.store.current_path("fact_b2b_sales")]
-    assert not os.path.exists(f"{wh.root}/tables/fact_b2c_sales") or not os.listdir(f"{wh.root}/tables/fact_b2c_sales")
+    tables = f"{wh.root}/tables"
+    assert [f"fact_b2b_sales/{v}" for v in os.listdir(f"{tables}/fact_b2b_sales")] == list(wh.store.current("fact_b2b_sales").folders())
+    assert not os.path.exists(f"{tables}/fact_b2c_sales") or not os.listdir(f"{tables}/fact_b2c_sales")
     exc = wh.audit.exception_log().collect()
     assert sorted(r.job_name for r in exc) == ["load_fact_b2b_sales", "load_fact_b2c_sales"]
     assert all(r.error_code and r.error_message and r.step_name == "fill target" for r in exc)
@@ -82,8 +82,8 @@ def test_fact_load_of_fully_resolvable_lines_publishes(spark, sf_small):
     out = wh.load_fact(src, B2B)
     assert out.status == "Completed" and out.rows_written == 1
     fact = wh.store.read("fact_b2b_sales").collect()
-    assert [(r.row_key, r.company_id, r.product_id, r.total_item_value, r.order_year) for r in fact] == \
-        [(10, 2, 1, 6, 2021)]
+    assert [(r.row_key, r.company_id, r.product_id, r.total_item_value, r.order_month) for r in fact] == \
+        [(10, 2, 1, 6, 202101)]
 
 
 def test_reports_over_the_published_warehouse_match_the_source_reports(spark):
