@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,3 +45,35 @@ def lookup_version(
     cond += [day >= F.col(prefix + "start"), day < F.col(prefix + "end")]
     joined = facts.join(dim, cond, "left")
     return joined.drop(*[prefix + k for k in dim_keys], prefix + "start", prefix + "end")
+
+
+def lookup_in_history(
+    facts: DataFrame,
+    dimension: DataFrame,
+    fact_keys: Sequence[str],
+    dim_keys: Sequence[str],
+    ts_col: str,
+    out_col: str,
+    carry: Sequence[tuple[str, str]] = (),
+) -> DataFrame:
+    """``lookup_version`` for keys with very many versions.
+
+    Comparing each fact with all versions of its key grows with their product.
+    Here a key's days with facts and its versions are put in order once, and the
+    latest version that has started is carried forward to each day.  A key has at
+    most one row a day and one a version in this order, however many facts it has.
+    The facts then join on key and day.
+    """
+    keys = [f"__{out_col}_{i}" for i in range(len(dim_keys))]
+    day, found = f"__{out_col}_day", f"__{out_col}_version"
+    version = F.struct("end_date", F.col("row_key").alias(out_col), *[F.col(c).alias(alias) for c, alias in carry])
+    started = dimension.select(*[F.col(d).alias(k) for d, k in zip(dim_keys, keys)], F.col("start_date").alias(day), version.alias(found))
+    days = facts.select(*[F.col(f).alias(k) for f, k in zip(fact_keys, keys)], F.to_date(ts_col).alias(day)).distinct()
+    asked = days.withColumn("__asked", F.lit(True))
+    in_order = Window.partitionBy(*keys).orderBy(day, F.col("__asked").asc_nulls_first())
+    latest = F.last(found, ignorenulls=True).over(in_order)
+    known = started.unionByName(asked, allowMissingColumns=True).withColumn(found, latest)
+    known = known.where(F.col("__asked") & (F.col(day) < F.col(f"{found}.end_date"))).drop("__asked")
+    match = [F.col(f) == F.col(k) for f, k in zip(fact_keys, keys)] + [F.to_date(ts_col) == F.col(day)]
+    values = [F.col(f"{found}.{c}").alias(c) for c in (out_col, *(alias for _, alias in carry))]
+    return facts.join(known, match, "left").select(*[facts[c] for c in facts.columns], *values)

@@ -41,14 +41,17 @@ def distinct_lines(items: DataFrame) -> DataFrame:
 
     Repeated deliveries are exact copies, so any copy will do.  The aggregate
     combines copies map-side before the shuffle, so even a very large group of
-    copies sends at most one row per input partition.
+    copies sends at most one row per input partition.  A line travels as one
+    value: jobs that use the lines twice, for totals and for themselves, then ask
+    for the same columns, and Spark scans and shuffles them only once.
     """
-    return items.dropDuplicates(["order_item_id"])
+    line = F.first(F.struct(*[c for c in items.columns if c != "order_item_id"]))
+    return items.groupBy("order_item_id").agg(line.alias("line")).select("order_item_id", "line.*").select(items.columns)
 
 
 def price_lines(items: DataFrame) -> DataFrame:
     """Distinct lines with total_item_value recomputed as price * quantity."""
-    return distinct_lines(items).withColumn("total_item_value", line_value())
+    return distinct_lines(items.drop("total_item_value")).withColumn("total_item_value", line_value())
 
 
 def order_line_sums(priced_lines: DataFrame) -> DataFrame:

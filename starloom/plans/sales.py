@@ -434,8 +434,8 @@ def fact_product_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per channel and order month: source lines, lines the fact load resolves, the rest.
 
-    Lines without a header are counted in the month-less row of their
-    channel as ``header_missing``.
+    Lines without a header belong to the month-less row of their channel,
+    where ``header_missing`` counts them as well.
     """
     src = Sources(spark, source_dir)
     dims = first_load_dims(src, DEFAULT_RUN, numbered=())
@@ -454,7 +454,7 @@ def fact_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
             F.lit(1).alias("missing"),
         )
         grouped = cands.unionByName(headerless).groupBy("order_month").agg(
-            F.sum(1 - F.col("missing")).cast("bigint").alias("source_lines"),
+            F.count(F.lit(1)).alias("source_lines"),
             F.coalesce(F.sum("resolved"), F.lit(0)).cast("bigint").alias("fact_lines"),
             F.sum("missing").cast("bigint").alias("header_missing"),
         )
@@ -692,6 +692,19 @@ _FACTS_CTE = _LINES_CTE + """
 FACT_B2B_SQL = _FACTS_CTE + "SELECT * FROM f_b2b"
 FACT_B2C_SQL = _FACTS_CTE + "SELECT * FROM f_b2c"
 
+FACT_SOURCE_RECONCILIATION_SQL = _FACTS_CTE + """
+, source AS (
+  SELECT 'b2b' AS channel, order_item_id, order_id, date_trunc('month', datetime_of_order) AS order_month, o.order_id IS NULL AS missing
+  FROM b2b_l l LEFT JOIN b2b_orders o USING (order_id)
+  UNION ALL
+  SELECT 'b2c', order_item_id, order_id, date_trunc('month', datetime_of_order), o.order_id IS NULL
+  FROM b2c_l l LEFT JOIN b2c_orders o USING (order_id)
+), fact AS (SELECT 'b2b' AS channel, row_key FROM f_b2b UNION ALL SELECT 'b2c', row_key FROM f_b2c)
+SELECT s.channel, CAST(order_month AS DATE) AS order_month, COUNT(*) AS source_lines, COUNT(row_key) AS fact_lines,
+       COUNT(*) - COUNT(row_key) AS unresolved_lines, COUNT_IF(missing) AS header_missing
+FROM source s LEFT JOIN fact f ON f.channel = s.channel AND row_key = order_item_id GROUP BY ALL
+"""
+
 MONTHLY_SALES_2021_SQL = _FACTS_CTE + """
 SELECT CAST(y AS VARCHAR) || '-' || CAST(m AS VARCHAR) AS year_month, CAST(sales AS BIGINT) AS sales FROM (
   SELECT year(datetime_of_order) AS y, month(datetime_of_order) AS m, SUM(total_order_value) AS sales

@@ -342,11 +342,14 @@ class Warehouse:
         return self._job(job_name, body)
 
     # facts
-    def load_fact(self, src: Sources, channel: Channel, date_undated: bool = False) -> LoadOutcome:
+    def load_fact(
+        self, src: Sources, channel: Channel, date_undated: bool = False, leave_out_unresolved: bool = False
+    ) -> LoadOutcome:
         """Publish a channel's facts.
 
         With ``date_undated``, lines without an order time take the dimension
         versions valid at the time of the load; otherwise they are unresolved.
+        Unresolved lines make the load fail, or are left out if told so.
         """
         job_name = f"load_{FACT_TABLES[channel.name]}"
         table = FACT_TABLES[channel.name]
@@ -373,7 +376,7 @@ class Warehouse:
                 rows = observed.where("resolved").drop("resolved")
                 candidate = self.last_fact_candidate = self._write_facts(table, rows)
                 lines, unresolved = _observed(obs, "lines"), _observed(obs, "unresolved")
-                if unresolved:
+                if unresolved and not leave_out_unresolved:
                     if not self.keep_failed_candidates:
                         self.store.discard(candidate)
                     raise LoadFailed(
@@ -382,7 +385,7 @@ class Warehouse:
                         f"valid at their order time (or no order time); nothing was published",
                     )
                 self.store.publish(table, candidate)
-                return lines, lines
+                return candidate.row_count, candidate.row_count
 
             lines = steps.run(4, "fill target", fill_target)
             return LoadOutcome(job_name, "Completed", lines)

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare, duckdb_views
-from starloom.plans import calendar, quality, refresh, sales, traffic
+from starloom.plans import calendar, planning, quality, refresh, sales, traffic
 
 CASES = {
     "top_devices": (traffic.top_devices, traffic.TOP_DEVICES_SQL, True),
@@ -30,6 +30,9 @@ CASES = {
     "weekday_weekend_sales": (sales.weekday_weekend_sales, sales.WEEKDAY_WEEKEND_SALES_SQL, False),
     "weekly_sales": (sales.weekly_sales, sales.WEEKLY_SALES_SQL, False),
     "fact_product_lines": (sales.fact_product_lines, sales.FACT_PRODUCT_LINES_SQL, False),
+    "fact_source_reconciliation": (sales.fact_source_reconciliation, sales.FACT_SOURCE_RECONCILIATION_SQL, False),
+    "stock_days_left": (planning.stock_days_left, planning.STOCK_DAYS_LEFT_SQL, False),
+    "sales_by_region_at_order": (planning.sales_by_region_at_order, planning.SALES_BY_REGION_AT_ORDER_SQL, False),
     "parse_weblogs": (traffic.parse_weblogs, traffic.PARSE_WEBLOGS_SQL, False),
     "parse_weblogs_add_offset": (traffic.parse_weblogs_add_offset, traffic.PARSE_WEBLOGS_ADD_OFFSET_SQL, False),
     "quarantine_invalid_weblogs": (traffic.quarantine_invalid_weblogs, traffic.QUARANTINE_SQL, False),
