@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.session import stored
 
-PART_TURNS = 256  # turns that are numbered, hashed or joined to a text in one group
+PART_TURNS = 256  # turns that are numbered and hashed in one group
 
 
 def _prefixes(turns: DataFrame) -> DataFrame:
@@ -51,12 +51,13 @@ def _rendered(role: Column, text: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text"
-) -> DataFrame:
+    turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text",
+    most_turns: int | None = None,
+) -> DataFrame:
     """``conv_col, part, n_turns, text`` of every conversation that isn't the beginning of another.
 
-    A text holds up to ``PART_TURNS`` turns; the parts of a longer
-    conversation, from 0, follow each other.  Turns are ordered by their
+    A conversation is one text, part 0, unless ``most_turns`` limits the turns
+    of a text; the parts of a longer one, from 0, then follow each other.  Turns are ordered by their
     number, where NULL counts as -1, and then by content.  A turn that is repeated as a
     whole row counts once.  A NULL role is a user's, a NULL text is empty.
     Turns without a conversation id are passed over.
@@ -82,7 +83,7 @@ def format_conversations(
     piece = F.struct("place", _rendered(F.col("role"), F.col("said")).alias("text"))
     return (
         kept.join(spoken, ["conv", "turn", "a", "b"])
-        .withColumn("part", F.floor((F.col("place") - 1) / PART_TURNS).cast("int"))
+        .withColumn("part", (F.floor((F.col("place") - 1) / most_turns) if most_turns else F.lit(0)).cast("int"))
         .groupBy("conv", "part")
         .agg(F.count("*").alias("n_turns"), F.array_sort(F.collect_list(piece)).alias("pieces"))
         .select(F.col("conv").alias(conv_col), "part", "n_turns", F.array_join("pieces.text", "").alias("text"))

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import with_columns
-from starloom.llm.words import hash_words, shingle_hashes, split_words
+from starloom.llm.words import hash_words, shingle_hashes, signed, split_words
+from starloom.session import stored
 
 BLOCKS, RADIUS = 8, 23
 PASS_BYTES = 32_000_000  # benchmark text that the tasks hold at a time; a larger benchmark takes more passes
@@ -40,8 +41,8 @@ class Item:
 class BenchmarkIndex:
     items: list[Item]
     holders: dict[int, list[int]]  # items with a shingle
-    weights: dict[int, float]
-    most: float  # weight of a shingle that no item has
+    weights: dict[int, float]  # of shingles that several items of the whole benchmark have
+    most: float  # weight of any other shingle
     screens: dict[int, np.ndarray] = field(default_factory=dict)  # by shingle size
     prints: np.ndarray | None = None
     blocks: list[dict[int, list[int]]] = field(default_factory=list)
@@ -54,7 +55,8 @@ def fingerprints(shingles: np.ndarray, weights: np.ndarray, length: int) -> np.n
     return np.packbits(sums[length:] - sums[:-length] > 1e-9, axis=1)
 
 
-def build_index(rows: list[tuple[object, str]], words: int) -> BenchmarkIndex:
+def build_index(rows: list[tuple[object, str]], words: int, total: int, shared: dict[int, int]) -> BenchmarkIndex:
+    """Index of some items of a benchmark of ``total`` items; ``shared`` counts the items of each shingle that several have."""
     items, order = [], []
     for item_id, text in rows:
         hashes = hash_words(split_words(text))
@@ -65,16 +67,16 @@ def build_index(rows: list[tuple[object, str]], words: int) -> BenchmarkIndex:
     for i, item in enumerate(items):
         for s in item.shingles:
             holders.setdefault(s, []).append(i)
-    weights = {s: float(np.log1p(len(items) / len(own))) for s, own in holders.items()}
-    index = BenchmarkIndex(items, holders, weights, float(np.log1p(len(items))))
+    weights = {s: float(np.log1p(total / n)) for s, n in shared.items()}
+    index = BenchmarkIndex(items, holders, weights, float(np.log1p(total)))
     for item in items:
-        item.shingles = {s: weights[s] for s in item.shingles}
+        item.shingles = {s: weights.get(s, index.most) for s in item.shingles}
         item.total = sum(item.shingles.values())
         screen = index.screens.setdefault(item.size, np.zeros(_SCREEN, bool))
         screen[np.array(list(item.shingles), np.uint64) % np.uint64(_SCREEN)] = True
     if items:
         index.prints = np.concatenate([
-            fingerprints(s, np.array([weights[x] for x in s.tolist()]), len(s)) for s in order
+            fingerprints(s, np.array([weights.get(x, index.most) for x in s.tolist()]), len(s)) for s in order
         ])
         flips = [0, *(1 << a for a in range(8)), *((1 << a) | (1 << b) for a, b in combinations(range(8), 2))]
         for b in range(BLOCKS):
@@ -130,26 +132,32 @@ def _leaks(index: BenchmarkIndex, shingles: np.ndarray, size: int, hits: np.ndar
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-    item_text_col: str = "text", words: int = 5, percent: int = 80,
+    item_text_col: str = "text", words: int = 5, percent: int = 80, leaks_col: str = "leaks", pass_bytes: int = PASS_BYTES,
 ) -> DataFrame:
-    """``docs`` with ``leaks``: array of (item, similarity, start, words) for the benchmark items it contains.
+    """``docs`` with ``leaks_col``: array of (item, similarity, start, words) for the benchmark items it contains.
 
     ``start`` counts words.  An item is contained if a window of its length,
     or the whole of a document that is shorter, has a weighted similarity of ``percent`` or more in shingles of ``words``
     words; an item with fewer words is one shingle.  NULL and blank texts, of
-    documents or items, never match.  Repeated rows are each judged.
+    documents or items, never match.  Repeated rows are each judged.  A column
+    of the name ``leaks_col`` is replaced.
+
+    A benchmark of more than ``pass_bytes`` is compared part by part, with one
+    stored result after each.  Weights come from the whole benchmark, so the parts
+    don't change what is found.
     """
     kind = benchmark.schema[item_col].dataType.simpleString()
     items = benchmark.where(F.length(F.trim(item_text_col)) > 0).select(
         F.col(item_col).alias("item"), F.col(item_text_col).alias("text")
     )
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    passes = 1 + size // PASS_BYTES
+    passes = 1 + size // pass_bytes
+    total, shared_counts = _shingle_counts(items, words)
     fields = f"array<struct<item: {kind}, similarity: double, start: int, words: int>>"
-    out = docs.withColumn("leaks", F.lit([]).cast(fields))
+    out = docs.withColumn(leaks_col, F.lit([]).cast(fields))
     for turn in range(passes):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == turn).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(build_index([tuple(r) for r in rows], words))
+        shared = docs.sparkSession.sparkContext.broadcast(build_index([tuple(r) for r in rows], words, total, shared_counts))
 
         def compute(texts, shared=shared):
             index, out = shared.value, []
@@ -169,10 +177,24 @@ def find_leaks(
 
         element = _arrow_type(fields)
         out = with_columns(out, text_col, f"__more {fields}", compute)
-        out = out.withColumn("leaks", F.concat("leaks", "__more")).drop("__more")
+        out = out.withColumn(leaks_col, F.concat(leaks_col, "__more")).drop("__more")
+        if passes > 1:  # one part of the benchmark in memory at a time
+            out = stored(out, "leaks")
     return out
 
 
+def _shingle_counts(items: DataFrame, words: int) -> tuple[int, dict[int, int]]:
+    """How many items have words, and in how many items each shingle occurs that several have."""
+
+    def shingles(texts: list[str]) -> list[pa.Array]:
+        found = [np.unique(shingle_hashes(hash_words(split_words(t)), words)) for t in texts]
+        return [pa.array([signed(s) for s in found], pa.list_(pa.int64()))]
+
+    sets = with_columns(items.select("text"), "text", "shingles array<long>", shingles).where(F.size("shingles") > 0)
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    return sets.count(), {shingle % (1 << 64): n for shingle, n in counts.collect()}
+
+
 def _arrow_type(ddl: str) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
     from pyspark.sql.types import StructType
@@ -182,4 +204,4 @@ def _arrow_type(ddl: str) -> pa.DataType:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **how) -> DataFrame:
     """The documents that contain no benchmark item."""
-    return find_leaks(docs, benchmark, **how).where(F.size("leaks") == 0).drop("leaks")
+    return find_leaks(docs, benchmark, leaks_col="__leaks", **how).where(F.size("__leaks") == 0).drop("__leaks")

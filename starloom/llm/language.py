@@ -65,7 +65,8 @@ def _scripts(points: np.ndarray) -> np.ndarray:
     out = np.full(len(points), _NAMES.index("latin"), np.int8)
     high = points >= 0x370
     out[high] = _SCRIPT_OF[np.searchsorted(_STARTS, points[high], "right") - 1]
-    out[(points == SPACE) | (points < 97) | ((points > 122) & (points < 0xC0))] = -1
+    letter = (points >= 0xC0) | np.isin(points, [ord(c) for c in "ªµº"])
+    out[(points == SPACE) | (points < 97) | ((points > 122) & ~letter)] = -1
     return out
 
 

@@ -182,7 +182,8 @@ def near_duplicates(
     tied = marked.where("id IS NOT NULL AND n_shingles > 0").join(
         same.drop("coordinates"), ["set_a", "set_b", "n_shingles"]
     )
-    ties = tied.groupBy("id").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).where("a <> b").select("a", "b")
+    several = tied.groupBy("id").agg(F.min("rep").alias("a"), F.max("rep").alias("last")).where("a <> last").select("id", "a")
+    ties = tied.select("id", F.col("rep").alias("b")).distinct().join(several, "id").where("a <> b").select("a", "b")
     groups = connected_components(stored(links.union(ties), "links"))
     classes = same.select("set_a", "set_b", "n_shingles", "rep").join(
         groups, F.col("rep") == F.col("node"), "left"

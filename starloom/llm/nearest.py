@@ -103,10 +103,12 @@ def _compare(neighbours: int):
             ids, asked = rows["id"].to_numpy(), queries["id"].to_numpy()
             x = np.array(rows["vector"].to_pylist(), np.float64)
             q = np.array(queries["vector"].to_pylist(), np.float64)
-            rough = distances(q, x)
+            near, far = x - x.mean(axis=0), q - x.mean(axis=0)  # far from the origin, rounding would hide small distances
+            rough = distances(far, near) ** 2
             rough[asked[:, None] == ids] = np.inf
             k = min(neighbours, len(ids)) - 1
-            limit = np.partition(rough, k, axis=1)[:, k] + 1e-6
+            rounding = 1e-13 * ((near**2).sum(axis=1).max() + (far**2).sum(axis=1))
+            limit = np.partition(rough, k, axis=1)[:, k] + rounding
             found = []
             for i, row in enumerate(rough):
                 own = np.flatnonzero((row <= limit[i]) & np.isfinite(row))

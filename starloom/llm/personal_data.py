@@ -13,6 +13,7 @@ holds the entity.  In other texts it stays, as nothing there links it to one.
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from starloom.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT = 8  # words on either side of a mention that may disclose it
-REACH = 400  # characters in which those words are looked for
+REACH = 400  # characters in which the words before a mention are looked for first
 SUPPORT = 3  # differing contexts in which word and entity must meet
 GENERALISE, REMOVE = 0.8, 0.95  # disclosed share of the entity's information
 FILTER_BITS = 1 << 20
@@ -72,10 +73,12 @@ def find_identifiers(text: str | None) -> list[tuple[int, int, str]]:
 
 def _nearby(text: str, start: int, end: int, taken: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
     """Whole words of three letters or digits and more within ``CONTEXT`` words of a mention."""
-    low, high = max(0, start - REACH), min(len(text), end + REACH)
-    left = [m.span() for m in _WORD.finditer(text, low, start) if m.start() > low or not low]
-    right = [m.span() for m in _WORD.finditer(text, end, high) if m.end() < high or high == len(text)]
-    return [(a, b) for a, b in left[-CONTEXT:] + right[:CONTEXT] if not any(a < y and x < b for x, y, _ in taken)]
+    left, low, reach = [], start, REACH
+    while low and len(left) < CONTEXT:  # long words lie further back
+        low, reach = max(0, start - reach), 8 * reach
+        left = [m.span() for m in _WORD.finditer(text, low, start) if m.start() > low or not low]
+    right = [m.span() for m in islice(_WORD.finditer(text, end), CONTEXT)]
+    return [(a, b) for a, b in left[-CONTEXT:] + right if not any(a < y and x < b for x, y, _ in taken)]
 
 
 def _long(value: int) -> int:

@@ -19,18 +19,18 @@ from starloom.operators.keys import assign_keys
 BITS = 4
 
 
-def _as_number(df: DataFrame, column: str) -> Column:
-    """A number in the same order: strings by their first seven bytes; NULL comes first."""
-    if dict(df.dtypes)[column] == "string":
-        head = F.rpad(F.hex(F.substring(F.encode(column, "utf-8"), 1, 7)), 14, "0")
-        number = F.conv(head, 16, 10).cast("double")
-    else:
-        number = F.col(column).cast("double")
-    return F.coalesce(number, F.lit(float("-inf")))
+def _text_cuts(df: DataFrame, column: str, cells: int) -> list[str]:
+    """Strings that cut the column into runs of about equally many rows, found by Spark's range partitioning."""
+    ranged = df.where(F.col(column).isNotNull()).select(column).repartitionByRange(cells, column)
+    lowest = sorted(r[1] for r in ranged.groupBy(F.spark_partition_id()).agg(F.min(column)).collect())
+    return [lowest[i * len(lowest) // cells] for i in range(1, cells)] if lowest else []
 
 
-def _cell(number: Column, cuts: list[float]) -> Column:
-    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < number)) if cuts else F.lit(0)
+def _cell(value: Column, cuts: list, from_cut: bool) -> Column:
+    """How many cuts lie below the value, or at it with ``from_cut``; NULL is in the first cell."""
+    if not cuts:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c <= value if from_cut else c < value))
 
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -87,10 +87,14 @@ def hilbert_shards(
     once.  NULLs share the lowest cell of their dimension.  An empty table
     gives an empty result.
     """
-    numbers = {c: _as_number(df, c) for c in dimensions}
+    texts = {c for c in dimensions if dict(df.dtypes)[c] == "string"}
     share = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.agg(*[F.percentile_approx(x, share, 1000).alias(f"d{i}") for i, x in enumerate(numbers.values())]).first()
-    cells = [_cell(x, sorted(set(cuts[i] or []))) for i, x in enumerate(numbers.values())]
+    numbers = {c: F.coalesce(F.col(c).cast("double"), F.lit(float("-inf"))) for c in dimensions if c not in texts}
+    found = df.agg(F.count("*").alias("rows"), *[F.percentile_approx(x, share, 1000).alias(c) for c, x in numbers.items()]).first()
+    cells = []
+    for c in dimensions:
+        cuts = _text_cuts(df, c, 1 << bits) if c in texts else found[c]
+        cells.append(_cell(F.col(c) if c in texts else numbers[c], sorted(set(cuts or [])), c in texts))
     ranked = assign_keys(df.withColumn("curve", hilbert_index(cells, bits)), ["curve", *order_by], offset=-1, key_col="__place")
     total = ranked.count()
     return (

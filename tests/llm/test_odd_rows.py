@@ -120,7 +120,10 @@ def test_snapshots_collapse_to_the_longest_log(spark):
     said = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "well")]
     logs = [(c, t, *said[t]) for c, n in ((7, 2), (8, 4), (9, 4), (10, 1)) for t in range(n)]
     logs += [(11, t, "user", f"line {t}") for t in range(700)] + [(12, 0, "user", "bye"), (12, 0, "user", "bye"), (None, 0, "user", "x")]
-    got = format_conversations(spark.createDataFrame(logs, "conv_id long, turn int, role string, text string")).collect()
+    turns = spark.createDataFrame(logs, "conv_id long, turn int, role string, text string")
+    got = format_conversations(turns).collect()
+    assert sorted((r.conv_id, r.part, r.n_turns) for r in got) == [(8, 0, 4), (11, 0, 700), (12, 0, 1)]
+    got = format_conversations(turns, most_turns=256).collect()
     assert sorted((r.conv_id, r.part, r.n_turns) for r in got) == [(8, 0, 4), (11, 0, 256), (11, 1, 256), (11, 2, 188), (12, 0, 1)]
     assert format_conversations(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
 
