@@ -15,12 +15,14 @@ from starloom.llm.personal_data import sanitise
 from starloom.llm.quality import classify_quality
 from starloom.llm.queries import rank_file
 from starloom.llm.tokens import encode
-from starloom.session import stored
+from starloom.session import stored, temporary_tables
 
 
 def keep_fit(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return classify_quality(docs).where("accepted").select(docs.columns)
+    own = {c: f"__own_{c}" for c in docs.columns if c in ("quality", "accepted")}  # the classifier would replace them
+    fit = classify_quality(docs.withColumnsRenamed(own)).where("accepted").drop("quality", "accepted")
+    return fit.withColumnsRenamed({new: c for c, new in own.items()}).select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +55,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``; each writes a table that the next one reads."""
+    """Apply all stages to the documents in ``sf_dir``; each writes a table that the next one reads.
+
+    Only the last stage's table stays: those before it hold personal data.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with temporary_tables(spark):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"), keep=stage is STAGES[-1][1])
     return docs

@@ -86,14 +86,15 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back.
 
     This cuts the lineage: later stages, and tasks repeated after an executor
-    is lost, read the table instead of computing it again.
+    is lost, read the table instead of computing it again.  With ``keep``, the
+    table outlives a surrounding ``temporary_tables`` block.
     """
     path = new_run_dir(df.sparkSession, label)
-    if (temporary := _TEMPORARY.get()) is not None:
+    if (temporary := _TEMPORARY.get()) is not None and not keep:
         temporary.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
