@@ -83,14 +83,17 @@ def order_lines(orders: DataFrame, priced_lines: DataFrame, channel: Channel) ->
     """Lines joined to their headers, the recomputed order total on every line.
 
     Orders without lines and lines without headers drop out (inner join).
-    Totals are aggregated first (one row per order), so the line-to-header
-    join is many-to-one and a very large order only skews the line side,
-    which adaptive execution splits.
+    Totals are aggregated first (one row per order), so the line-to-header join is
+    many-to-one.  Adaptive execution splits a very large order over tasks only if
+    both sides of that join come straight from a shuffle.  The headers' key is
+    therefore computed anew: Spark then doesn't rely on how they already lie, and
+    deals these narrow rows out once more.
     """
+    key = F.bitwise_not(F.bitwise_not("order_id")).alias("__order")
     headers = backfill_order_totals(orders, priced_lines).select(
-        "order_id", channel.buyer_col, "datetime_of_order", "total_order_value"
+        key, channel.buyer_col, "datetime_of_order", "total_order_value"
     )
-    return priced_lines.join(headers, "order_id", "inner").select(
+    return priced_lines.join(headers, F.col("order_id") == F.col("__order")).select(
         "order_item_id", "order_id", channel.buyer_col, "datetime_of_order",
         "total_order_value", channel.seller_col, "product_id", "price", "quantity",
         "total_item_value",

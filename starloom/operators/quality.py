@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +44,14 @@ def check_not_null(df: DataFrame, table: str, required: Sequence[str], row_id: S
 
 
 def check_primary_key(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
-    """Key values held by more than one row, plus all rows with a NULL key part (key_value NULL)."""
-    counted = df.groupBy(key_text(keys).alias("key_value")).agg(F.count(F.lit(1)).alias("occurrences"))
-    return counted.where(F.col("key_value").isNull() | (F.col("occurrences") > 1)).select(
-        F.lit(table).alias("table_name"), "key_value", "occurrences"
+    """Key values held by more than one row, plus all rows with a NULL key part (key_value NULL).
+
+    Rows are grouped by the key's own values; only what is reported becomes text.
+    """
+    whole = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    counted = df.groupBy(*[F.when(whole, F.col(k)).alias(k) for k in keys]).agg(F.count(F.lit(1)).alias("occurrences"))
+    return counted.where(F.col(keys[0]).isNull() | (F.col("occurrences") > 1)).select(
+        F.lit(table).alias("table_name"), key_text(keys).alias("key_value"), "occurrences"
     )
 
 
@@ -123,3 +128,13 @@ def check_domain(df: DataFrame, table: str, rules: Sequence[DomainRule], row_id:
         F.lit(table).alias("table_name"), F.col(row_id).cast("string").alias("row_id"),
         F.explode(cells).alias("cell"),
     ).select("table_name", "cell.column_name", "row_id", "cell.value")
+
+
+def count_row_faults(df: DataFrame, table: str, required: Sequence[str], rules: Sequence[DomainRule]) -> DataFrame:
+    """``table_name, check_name, violations`` of the 'not_null' and 'domain' checks, both from one scan."""
+    def total(faults: Sequence[Column]) -> Column:
+        return F.coalesce(F.sum(reduce(Column.__add__, [F.coalesce(f, F.lit(False)).cast("long") for f in faults], F.lit(0))), F.lit(0))
+
+    counts = df.agg(total([F.col(c).isNull() for c in required]).alias("not_null"), total([r.violated() for r in rules]).alias("domain"))
+    checks = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("violations")) for c in ("not_null", "domain")])
+    return counts.select(F.lit(table).alias("table_name"), F.inline(checks))

@@ -13,6 +13,7 @@ from starloom.operators.quality import (
     check_not_null,
     check_primary_key,
     check_unique,
+    count_row_faults,
 )
 from starloom.operators.identity import shared_value_groups
 from starloom.operators.validity import history_faults, rebuild_history
@@ -191,17 +192,16 @@ def dq_domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations per (table, check) for every source table; zero rows included."""
+    src = Sources(spark, source_dir)
     counts = _union([
-        dq_not_null(spark, source_dir).groupBy("table_name").agg(F.count(F.lit(1)).alias("v"))
-        .withColumn("check_name", F.lit("not_null")),
+        _union([count_row_faults(src.table(t), t, REQUIRED[t], DOMAINS[t]) for t in SOURCE_TABLES])
+        .withColumnRenamed("violations", "v"),
         dq_duplicate_keys(spark, source_dir).groupBy("table_name").agg(F.sum("occurrences").alias("v"))
         .withColumn("check_name", F.lit("primary_key")),
         dq_duplicate_contacts(spark, source_dir).agg(F.count(F.lit(1)).alias("v"))
         .withColumn("table_name", F.lit("customers")).withColumn("check_name", F.lit("unique_contact")),
         dq_orphan_rows(spark, source_dir).groupBy(F.split("reference", r"\.")[0].alias("table_name"))
         .agg(F.count(F.lit(1)).alias("v")).withColumn("check_name", F.lit("foreign_key")),
-        dq_domain_violations(spark, source_dir).groupBy("table_name").agg(F.count(F.lit(1)).alias("v"))
-        .withColumn("check_name", F.lit("domain")),
     ])
     checks = []
     children = {r.child for r in REFERENCES}

@@ -8,7 +8,7 @@ from starloom.operators.orders import B2C
 from starloom.plans.warehouse import DEFAULT_RUN, first_load_dims
 from starloom.session import new_run_dir
 from starloom.sources.tables import Sources, source_path
-from starloom.streaming.facts import facts_from_matched, run_line_header_join
+from starloom.streaming.facts import facts_from_matched, matched_lines, run_line_header_join
 from starloom.streaming.weblogs import current_counts, run_hourly_device_counts, run_parse_stream
 
 
@@ -29,8 +29,7 @@ def stream_device_counts_hourly(spark: SparkSession, source_dir: str) -> DataFra
 def stream_b2c_fact_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """B2C facts from line and header streams (dimensions as first loaded at the run date)."""
     out = new_run_dir(spark, "stream-facts")
-    matched = run_line_header_join(
-        spark, source_path(source_dir, "b2c_order_items"), source_path(source_dir, "b2c_orders"), out
-    )
+    orders = source_path(source_dir, "b2c_orders")
+    lines = run_line_header_join(spark, source_path(source_dir, "b2c_order_items"), orders, out)
     dims = first_load_dims(Sources(spark, source_dir), DEFAULT_RUN)
-    return facts_from_matched(spark.read.parquet(matched), dims["dim_customers"], dims["dim_company_products"])
+    return facts_from_matched(matched_lines(spark, lines, orders), dims["dim_customers"], dims["dim_company_products"])

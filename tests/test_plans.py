@@ -6,6 +6,17 @@ from starloom.plans.warehouse import first_load_dims
 from starloom.sources.tables import Sources
 
 
+# Small tables count as large, so that adaptive execution shows what it does with them.
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -38,14 +49,7 @@ def test_hot_buyer_is_split_by_adaptive_skew_join(spark):
 
     from pyspark.sql import functions as F
 
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
+    settings = SKEW_SETTINGS
     saved = {k: spark.conf.get(k, None) for k in settings}
     try:
         for k, v in settings.items():
@@ -90,3 +94,34 @@ def test_clock_arithmetic_ignores_the_session_zone(spark):
         assert r.h == dt.datetime(2021, 3, 14, 2, 0) and r.a == dt.datetime(2021, 3, 14, 1, 30) and r.d == 3600
     finally:
         spark.conf.set("spark.sql.session.timeZone", saved)
+
+
+def test_order_lines_are_scanned_and_deduplicated_once_and_a_huge_order_is_split(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from starloom.operators.orders import B2C, order_lines, price_lines
+
+    # Made-up orders, one of which holds a third of all lines.
+    lines = spark.range(0, 60_000).select(
+        F.col("id").alias("order_item_id"), F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 20_000).alias("order_id"),
+        F.lit(5).cast("long").alias("company_id"), F.col("id").alias("product_id"), F.lit(2).alias("price"), F.lit(3).alias("quantity"),
+        F.lit(None).cast("long").alias("total_item_value"),
+    ).repartition(4)
+    orders = spark.range(0, 20_000).select(
+        F.col("id").alias("order_id"), F.lit(1).cast("long").alias("customer_id"),
+        F.lit(dt.datetime(2021, 1, 1)).cast("timestamp_ntz").alias("datetime_of_order"), F.lit(None).cast("long").alias("total_order_value"),
+    )
+    saved = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    try:
+        for k, v in SKEW_SETTINGS.items():
+            spark.conf.set(k, v)
+        priced = order_lines(orders, price_lines(lines), B2C)
+        huge = [r.total_order_value for r in priced.collect() if r.order_id == 7]
+        plan = _plan(priced).split("== Initial Plan ==")[0]
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(huge) >= 20_000 and set(huge) == {6 * len(huge)}
+    assert "ReusedExchange" in plan and "skew=true" in plan

@@ -77,3 +77,15 @@ def test_fact_rows_with_broken_keys_are_reported(spark):
     assert {tuple(r) for r in quality.fact_orphan_rows(facts, dims).collect()} == {
         ("fact_b2b_sales.company_id", 2, 9), ("fact_b2b_sales.product_id", 2, 8), ("fact_b2c_sales.customer_id", 2, 4),
     }
+
+
+def test_summary_equals_the_reports_and_scans_a_table_once_for_its_rows(spark, odd_dir):
+    summary = quality.data_quality_summary(spark, odd_dir)
+    card = {(r.table_name, r.check_name): r.violations for r in summary.collect()}
+    for check, report in (("not_null", quality.dq_not_null), ("domain", quality.dq_domain_violations)):
+        counts = dict(map(tuple, report(spark, odd_dir).groupBy("table_name").count().collect()))
+        assert {t: card[t, check] for t in quality.SOURCE_TABLES} == {t: counts.get(t, 0) for t in quality.SOURCE_TABLES}
+    one = quality.count_row_faults(
+        quality.Sources(spark, odd_dir).customers, "customers", quality.REQUIRED["customers"], quality.DOMAINS["customers"]
+    )
+    assert one._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1

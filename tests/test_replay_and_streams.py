@@ -1,5 +1,6 @@
 import datetime as dt
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -51,33 +52,58 @@ def test_log_stream_restart_neither_loses_nor_repeats(spark, sf_small):
 
 def test_fact_stream_waits_for_late_headers_and_drops_redelivered_lines(spark):
     from starloom.schemas import SOURCE_SCHEMAS
-    from starloom.streaming.facts import facts_from_matched, run_line_header_join
+    from starloom.streaming.facts import facts_from_matched, matched_lines, run_line_header_join
 
     root = tempfile.mkdtemp(prefix="starloom-factstream-")
     items, orders, out = f"{root}/items", f"{root}/orders", f"{root}/out"
     t = dt.datetime(2021, 5, 1, 10, 0)
+
+    def matched():
+        return matched_lines(spark, run_line_header_join(spark, items, orders, out), orders)
+
     # Made-up lines: order 1 arrives with its header, order 2's header comes a batch later,
     # line 11 is delivered twice, order 3 never gets a header.
     spark.createDataFrame([(10, 1, 5, 1, 2, 3, None), (11, 2, 5, 1, 4, 1, None), (12, 3, 5, 1, 1, 1, None)],
                           SOURCE_SCHEMAS["b2c_order_items"]).write.parquet(items)
     spark.createDataFrame([(1, 70, t, None)], SOURCE_SCHEMAS["b2c_orders"]).write.parquet(orders)
-    matched = run_line_header_join(spark, items, orders, out)
-    assert sorted(r.order_item_id for r in spark.read.parquet(matched).collect()) == [10]
+    assert sorted(r.order_item_id for r in matched().collect()) == [10]
     spark.createDataFrame([(2, 70, t, None)], SOURCE_SCHEMAS["b2c_orders"]).write.mode("append").parquet(orders)
     spark.createDataFrame([(11, 2, 5, 1, 4, 1, None)], SOURCE_SCHEMAS["b2c_order_items"]) \
         .write.mode("append").parquet(items)
-    run_line_header_join(spark, items, orders, out)
-    rows = spark.read.parquet(matched).collect()
-    assert sorted(r.order_item_id for r in rows) == [10, 11]
+    rows = matched()
+    assert sorted(r.order_item_id for r in rows.collect()) == [10, 11]
     customers = spark.createDataFrame([(1, 70, dt.date(1900, 1, 1), dt.date(9999, 12, 31))],
                                       "row_key long, document_id long, start_date date, end_date date")
     products = spark.createDataFrame([(9, 5, 1, dt.date(1900, 1, 1), dt.date(9999, 12, 31))],
                                      "row_key long, company_cuit long, product_id long, start_date date, end_date date")
     facts = {r.order_item_id: (r.customer_id, r.product_id, r.total_order_value)
-             for r in facts_from_matched(spark.read.parquet(matched), customers, products).collect()}
+             for r in facts_from_matched(rows, customers, products).collect()}
     assert facts == {10: (1, 9, 6), 11: (1, 9, 4)}
 
 
+def test_lines_that_waited_too_long_leave_the_stream_and_are_still_matched(spark):
+    from starloom.schemas import SOURCE_SCHEMAS
+    from starloom.streaming.facts import LINES_SCHEMA, matched_lines, run_line_header_join
+
+    root = tempfile.mkdtemp(prefix="starloom-parked-")
+    items, orders, out = f"{root}/items", f"{root}/orders", f"{root}/out"
+    day = dt.datetime(2021, 5, 1)
+    for turn in range(5):  # the header of each order, made up for the test, arrives two runs after its line
+        spark.createDataFrame([(turn, turn, 5, 1, 2, 3, None)], SOURCE_SCHEMAS["b2c_order_items"]).write.mode("append").parquet(items)
+        header = [(turn - 2, 70, day, None)] if turn > 1 else []
+        spark.createDataFrame(header, SOURCE_SCHEMAS["b2c_orders"]).write.mode("append").parquet(orders)
+        lines = run_line_header_join(spark, items, orders, out, wait="1 second")
+        time.sleep(1.5)
+        got = [r.order_item_id for r in matched_lines(spark, lines, orders).collect()]
+        assert set(got) <= set(range(turn - 1)) and len(got) == len(set(got))
+    spark.createDataFrame([(99, 99, 5, 1, 2, 3, None)], SOURCE_SCHEMAS["b2c_order_items"]).write.mode("append").parquet(items)
+    spark.createDataFrame([(98, 70, day, None)], SOURCE_SCHEMAS["b2c_orders"]).write.mode("append").parquet(orders)
+    lines = run_line_header_join(spark, items, orders, out, wait="1 second")
+    assert sorted(r.order_item_id for r in matched_lines(spark, lines, orders).collect()) == [0, 1, 2]
+    parked = [r.order_item_id for r in spark.read.schema(LINES_SCHEMA).parquet(lines).where("parked").collect()]
+    assert {0, 1, 2, 3} <= set(parked) and len(parked) == len(set(parked))  # so they are in the state no more
+
+
 def test_hourly_stream_final_and_open_hours_cover_the_batch_count(spark, sf_small):
     from starloom.operators.weblogs import valid_parsed
     from starloom.functions.clock import trunc_hour
