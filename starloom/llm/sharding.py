@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,17 @@ BITS = 4
 
 
 def _text_cuts(df: DataFrame, column: str, cells: int) -> list[str]:
-    """Strings that cut the column into runs of about equally many rows, found by Spark's range partitioning."""
-    ranged = df.where(F.col(column).isNotNull()).select(column).repartitionByRange(cells, column)
-    lowest = sorted(r[1] for r in ranged.groupBy(F.spark_partition_id()).agg(F.min(column)).collect())
-    return [lowest[i * len(lowest) // cells] for i in range(1, cells)] if lowest else []
+    """Strings that cut the column into runs of about equally many rows.
+
+    Rows are counted by value first, so that a frequent value is one row; Spark then
+    deals the values out by range, and whole ranges are put together.
+    """
+    values = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
+    ranges = values.repartitionByRange(16 * cells, column).groupBy(F.spark_partition_id()).agg(F.min(column), F.sum("n")).collect()
+    lowest = sorted((low, n) for _, low, n in ranges)
+    before, total = accumulate((n for _, n in lowest), initial=0), sum(n for _, n in lowest)
+    places = [(low, rows * cells // total) for (low, _), rows in zip(lowest, before)]
+    return [low for (low, cell), (_, last) in zip(places[1:], places) if cell > last]
 
 
 def _cell(value: Column, cuts: list, from_cut: bool) -> Column:
