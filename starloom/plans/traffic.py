@@ -175,8 +175,11 @@ def checkout_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sessionize_weblogs(spark: SparkSession, source_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per visitor (address and agent), split by ``gap_minutes`` of inactivity."""
-    valid = _valid(spark, source_dir).dropDuplicates(["logs"])
+    """Sessions per visitor (address and agent), split by ``gap_minutes`` of inactivity.
+
+    Repeated lines are dropped before they are parsed, so only the lines are shuffled.
+    """
+    valid = valid_parsed(raw_lines(spark, source_dir).distinct())
     return sessionize(valid, ["client_ip", "user_agent"], "time", gap_minutes * 60)
 
 
