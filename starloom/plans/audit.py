@@ -167,8 +167,11 @@ class StepRunner:
         self.job = job
         self.failed = False
 
-    def run(self, index: int, name: str, fn):
-        """Run ``fn() -> (value, rows_affected)``; a failure marks the step Failed."""
+    def run(self, index: int, name: str, fn, undoes: int | None = None):
+        """Run ``fn() -> (value, rows_affected)``; a failure marks the step Failed.
+
+        It also means that the earlier step ``undoes`` has changed no row after all.
+        """
         step = StepRecord(self.job.job_id * STEPS + index, index, name, _now())
         self.job.steps.append(step)
         try:
@@ -178,6 +181,9 @@ class StepRunner:
             step.status = "Failed"
             step.rows = None
             self.failed = True
+            for earlier in self.job.steps:
+                if earlier.index == undoes:
+                    earlier.rows = 0
             self.audit.log_exception(self.job, step, exc)
             raise
         step.end = _now()

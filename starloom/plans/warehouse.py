@@ -322,7 +322,7 @@ class Warehouse:
                 self.store.publish("weblog_quarantine", candidate, ["part=quarantine"])
                 return valid, valid
 
-            valid = steps.run(4, "fill target", fill_target)
+            valid = steps.run(4, "fill target", fill_target, undoes=3)
             return LoadOutcome(job_name, "Completed", valid)
 
         return self._job(job_name, body)
@@ -387,7 +387,7 @@ class Warehouse:
                 self.store.publish(table, candidate)
                 return candidate.row_count, candidate.row_count
 
-            lines = steps.run(4, "fill target", fill_target)
+            lines = steps.run(4, "fill target", fill_target, undoes=3)
             return LoadOutcome(job_name, "Completed", lines)
 
         return self._job(job_name, body)

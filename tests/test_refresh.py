@@ -42,6 +42,8 @@ def test_refresh_audits_and_keeps_previous_fact_version(spark, sf_small):
     assert all(r.error_code and r.error_message and r.step_name == "fill target" for r in exc)
     steps = wh.audit.step_log()
     assert steps.count() == 24
+    cleared = {r.job_name: r.rows_affected for r in steps.where("step_name = 'clear target'").collect()}
+    assert cleared["load_fact_b2b_sales"] == 0  # its one row is still there
     assert steps.where(F.col("status") == "Failed").where(F.col("rows_affected").isNotNull()).count() == 0
     jobs = wh.audit.job_log().orderBy("job_id").collect()
     assert [r.job_id for r in jobs] == [1, 2, 3, 4, 5, 6]
