@@ -37,13 +37,13 @@ def _prefixes(turns: DataFrame) -> DataFrame:
         "conv", "piece",
         F.coalesce(F.bit_xor("s1").over(before), F.lit(0)).alias("e1"),
         F.coalesce(F.bit_xor("s2").over(before), F.lit(0)).alias("e2"),
-    )
+    )
     upto = Window.partitionBy("conv", "piece").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     running = placed.withColumn("r1", F.bit_xor("t1").over(upto)).withColumn("r2", F.bit_xor("t2").over(upto))
     return running.join(earlier, ["conv", "piece"]).select(
         "conv", "turn", "a", "b", "place", F.col("r1").bitwiseXOR(F.col("e1")).alias("h1"),
         F.col("r2").bitwiseXOR(F.col("e2")).alias("h2"),
-    )
+    )
 
 
 def _rendered(role: Column, text: Column) -> Column:
@@ -53,7 +53,7 @@ def _rendered(role: Column, text: Column) -> Column:
 def format_conversations(
     turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text",
     most_turns: int | None = None,
-) -> DataFrame:
+) -> DataFrame:
     """``conv_col, part, n_turns, text`` of every conversation that isn't the beginning of another.
 
     A conversation is one text, part 0, unless ``most_turns`` limits the turns
@@ -67,14 +67,14 @@ def format_conversations(
     ).withColumns({
         "a": F.xxhash64(F.coalesce("role", F.lit("user")), F.coalesce("said", F.lit(""))),
         "b": F.xxhash64(F.lit(1), F.coalesce("said", F.lit("")), F.coalesce("role", F.lit("user"))),
-    })
+    })
     prefixes = stored(_prefixes(rows.select("conv", "turn", "a", "b").distinct()), "turn-prefixes")
     ends = prefixes.groupBy("conv").agg(F.max(F.struct("place", "h1", "h2")).alias("e")).select("conv", "e.*")
     ends = stored(ends, "conversation-ends")
     inner = (
         prefixes.join(ends.select("conv", F.col("place").alias("length")), "conv")
         .where(F.col("place") < F.col("length")).select("place", "h1", "h2").distinct()
-    )
+    )
     whole = ends.groupBy("place", "h1", "h2").agg(F.min("conv").alias("conv"))
     maximal = whole.join(inner, ["place", "h1", "h2"], "left_anti").select("conv")
     # Of rows that agree in turn, role and text one is rendered.

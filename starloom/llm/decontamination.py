@@ -133,7 +133,7 @@ def _leaks(index: BenchmarkIndex, shingles: np.ndarray, size: int, hits: np.ndar
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
     item_text_col: str = "text", words: int = 5, percent: int = 80, leaks_col: str = "leaks", pass_bytes: int = PASS_BYTES,
-) -> DataFrame:
+) -> DataFrame:
     """``docs`` with ``leaks_col``: array of (item, similarity, start, words) for the benchmark items it contains.
 
     ``start`` counts words.  An item is contained if a window of its length,

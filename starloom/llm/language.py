@@ -27,7 +27,7 @@ SCRIPTS = [
     (0x10A0, "georgian"), (0x1100, "hangul"), (0x1200, "other"), (0x1E00, "latin"), (0x1F00, "greek"),
     (0x2000, "other"), (0x3040, "kana"), (0x3100, "han"), (0xAC00, "hangul"), (0xD7B0, "other"),
     (0xF900, "han"), (0xFB00, "other"),
-]
+]
 BUCKETS = 1 << 16
 SWITCH = 12.0  # natural log units that a change of language costs
 SCRIPT_SHARE = 0.001  # of a language's letters, from which a script belongs to it

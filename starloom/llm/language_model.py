@@ -146,7 +146,7 @@ def _requests(buckets: int, order: int):
                      "keys": b.keys[own].tobytes(), "counts": _packed(counts[own])}
                     for k in range(buckets)
                     if len(own := dealt[edges[k] : edges[k + 1]])
-                ]
+                ]
                 yield pa.RecordBatch.from_pylist(rows)
 
     return run
@@ -164,7 +164,7 @@ def _totals(group: pa.Table) -> pa.Table:
         own = where[at : at + len(k)]
         is_word[own[: r["words"]]] = True
         out.append({"block": r["block"], "bucket": r["bucket"], "totals": _packed(total[own].astype(np.uint64)),
-                    "all_tokens": 0, "all_words": 0})
+                    "all_tokens": 0, "all_words": 0})
         at += len(k)
     out[0]["all_tokens"], out[0]["all_words"] = int(total[is_word].sum()), int((total[is_word] > 0).sum())
     return pa.Table.from_pylist(out)
@@ -210,7 +210,7 @@ def build_automaton(grams: list[Grams], counts: list[np.ndarray], end: int, tota
     return Automaton(
         len(root), root, states[0], keys[order], weights[order], targets[order], np.concatenate(failure), np.concatenate(penalty),
         int(states[0][end]),
-    )
+    )
 
 
 def traverse(automaton: Automaton, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:

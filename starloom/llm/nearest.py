@@ -137,7 +137,7 @@ def nearest_neighbours(
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
         F.coalesce(asked, F.lit(False)).alias("asked"),
-    ).where(F.col("id").isNotNull() & sound)
+    ).where(F.col("id").isNotNull() & sound)
     lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     result = "query_id long, vec_id long, score double"
     if lengths is None:
@@ -154,7 +154,7 @@ def nearest_neighbours(
         with_columns(rows, "vector", "places array<double>", lambda x: [
             pa.array(list(shared.value.places(np.array(x))) if x else [], pa.list_(pa.float64()))
         ]), "placed-vectors",
-    )
+    )
     ranges = -(-total // RANGE_ROWS)
 
     def at(place):

@@ -116,7 +116,7 @@ def prefix_trie(
     rows = turns.where(F.col(conv_col).isNotNull()).select(
         conv, F.coalesce(F.col(turn_col).cast("long"), F.lit(-(2**63))).alias("turn"), F.xxhash64(role, text).alias("a"),
         F.xxhash64(F.lit(1), text, role).alias("b"), F.char_length(text).cast("long").alias("length"),
-    )
+    )
     named = rows.select("conv")
     if conversations is not None:
         named = named.unionByName(conversations.where(F.col(conv_col).isNotNull()).select(conv))
@@ -150,4 +150,4 @@ def prefix_trie(
             "conv_id", "depth", "parent_conv_id", "n_convs", F.coalesce("n_children", F.lit(0)).alias("n_children"), "n_leaves",
             "saved_tokens", F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256"),
         )
-    )
+    )

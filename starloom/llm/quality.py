@@ -61,7 +61,7 @@ def describe(text: str | None) -> Described:
         "capitals": (len(plain) - len(plain.translate(None, CAPITALS))) / size,
         "same": 1 - len(distinct) / count if words else 0.0,
         "repeats": sum(map(eq, words, words[1:])) / count,
-    }, threatens(words, distinct))
+    }, threatens(words, distinct))
 
 
 def votes(seen: Described) -> list[bool]:
@@ -132,7 +132,7 @@ def fit_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = ROUNDS) -> L
 def fit_scorer(
     rows: list[np.ndarray], unfit: np.ndarray, counts: np.ndarray,
     rounds: int = 150, rate: float = 0.2, ridge: float = 3e-4,
-) -> np.ndarray:
+) -> np.ndarray:
     """Weights of a logistic regression on ``rows`` of feature numbers; unsure rows count less.
 
     Each row stands for as many as ``counts`` says.  Features of fewer than 3

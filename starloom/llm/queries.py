@@ -46,7 +46,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "source", "lang", "n_chars",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.coalesce(F.crc32(text), F.lit(0)).cast("long").alias("text_crc32"),
-    )
+    )
     sharded = hilbert_shards(docs, ["source", "lang", "n_chars"], ["text_crc32", "doc_id"])
     return sharded.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
@@ -162,4 +162,4 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.withColumn("component", F.col("at") + 1).select(
         "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
-    )
+    )

@@ -76,7 +76,7 @@ def hilbert_index(cells: Sequence[Column], bits: int = BITS) -> Column:
             Column.__add__,
             [F.when(y[i].bitwiseAND(F.lit(1 << b)) > 0, F.lit(1 << (b * n + n - 1 - i)).cast("long")).otherwise(F.lit(0).cast("long"))
              for b in down for i in range(n)],
-        ))
+        ))
 
     x = F.array(*[c.cast("int") for c in cells])
     for b in range(bits - 1, 0, -1):

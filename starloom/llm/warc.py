@@ -52,7 +52,7 @@ def _record(page: dict, date: str) -> bytes:
     revisit, payload = page["refers_to"] is not None, page["payload"] or b""
     block = _headers("HTTP/1.1 200 OK", {
         "Content-Type": "text/html; charset=utf-8", "Content-Length": str(page["payload_bytes"]),
-    }) + payload
+    }) + payload
     uri = page["target_uri"]
     head = _headers("WARC/1.1", {
         "WARC-Type": "revisit" if revisit else "response",
@@ -65,7 +65,7 @@ def _record(page: dict, date: str) -> bytes:
         "WARC-Block-Digest": f"sha1:{base32_sha1(block)}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block)),
-    })
+    })
     return head + block + b"\r\n\r\n"
 
 
@@ -96,7 +96,7 @@ def write_archives(
         rows.where(F.col("payload_bytes") >= least_bytes)
         .groupBy("sha1").agg(F.max("id").alias("holder"), F.count("*").alias("copies"))
         .where("copies > 1 AND holder IS NOT NULL").select("sha1", "holder")
-    )
+    )
     revisit = F.coalesce(F.col("id") < F.col("holder"), F.col("holder").isNotNull())
 
     def urn(column: str):
@@ -105,7 +105,7 @@ def write_archives(
     records = rows.join(shared, "sha1", "left").select(
         urn("id").alias("record_id"), "target_uri", F.when(revisit, urn("holder")).alias("refers_to"),
         "sha1", "payload_bytes", F.when(~revisit, F.col("payload")).alias("payload"),
-    )
+    )
     store, base = FileSystem.from_uri(folder)
     store.create_dir(base, recursive=True)
     stamp = (date or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -208,7 +208,7 @@ def read_records(archive: BinaryIO) -> Iterator[dict]:
                 "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
                 "payload_digest": fields.get("warc-payload-digest", "").partition(":")[2] or None,
                 "payload_bytes": size, "payload": payload, "fault": fault,
-            }
+            }
     except (EOFError, zlib.error) as broken:
         yield {"fault": "truncated" if isinstance(broken, EOFError) else "compression"}
 
@@ -228,7 +228,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
         schema = StructType([f for f in schema if f.name != "payload"])
     types = pa.schema([
         (f.name, {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}[f.dataType.simpleString()]) for f in schema
-    ])
+    ])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0

@@ -159,11 +159,11 @@ ABUSIVE = [
     "what a bunch of idiots", "they are all losers", "you absolute dickhead", "I'll kill you", "I hope you die",
     "ihr seid alle Vollidioten", "du dummes Arschloch", "ich bring dich um", "bande de crétins", "espèce de connard",
     "je vais te tuer", "sois unos gilipollas", "eres estúpida", "te voy a matar",
-]
+]
 HARMLESS = [
     "put the jerky down and die casting begins", "die Frau geht mit dir in die Stadt", "il arrive en retard avec la tonte",
     "el zorro va con el perro", "you will love it", "Johnny Depp",
-]
+]
 
 
 def test_insults_and_threats_in_four_languages_are_voted_against():

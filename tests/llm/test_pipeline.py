@@ -34,7 +34,7 @@ def corpus(spark):
         (100, None, None, None, None), (101, "", None, None, 0), (102, " \t", "en", None, 2), (103, clean[3][1], "en", "web", 400),
         clean[4], (104, clean[5][1] + " " + item, "en", "web", 500), (105, clean[6][1] * 500, "en", None, None),
         (106, CLEAN.format("x", "y", "z") + " Write to ann.lee@mail.example today.", "en", "web", 450),
-    ]
+    ]
     return _folder(spark, [*clean, *odd])[0]
 
 

@@ -24,7 +24,7 @@ def brute_force(conversations: dict[int, list[tuple[str, str]]]) -> set[tuple]:
             min(convs), len(node), min(members[node[:-1]]) if node else None, len(convs),
             sum(len(n) == len(node) + 1 for n in below), sum(n not in parents for n in below), sum((len(members[n]) - 1) * len(n[-1][1]) for n in below if n),
             hashlib.sha256(",".join(map(str, sorted(ends[node]))).encode()).hexdigest(),
-        ))
+        ))
     return rows
 
 

@@ -15,7 +15,7 @@ LONG = "<p>long page</p>" * 200_000
 PAGES = [
     (1, "http://a.example/x y", "<p>a</p>"), (2, None, "<p>a</p>"), (3, "http://c.example/\r\nX: 1", "é"), (4, "u", None), (5, "u", ""),
     (6, "u", LONG), (7, "u", LONG), (7, "u", LONG), (None, "u", "<p>a</p>"), (None, "u", "alone"), (8, "u", "a\r\n\r\nWARC/1.1\r\n\r\n"),
-]
+]
 SCHEMA = "page_id long, url string, html string"
 
 
@@ -75,7 +75,7 @@ def test_damage_is_named():
         (whole + whole, [None, None]), (_member(record + b"abd\r\n\r\n") + whole, ["block digest", None]),
         (whole + whole[:-20], [None, "truncated"]), (whole + b"plain text", [None, "compression"]),
         (_member(record + b"abcd\r\n\r\n"), ["length"]), (_member(b"HTTP/1.1 200 OK\r\n\r\n"), ["header"]), (b"", []),
-    ]
+    ]
     for archive, faults in cases:
         assert [r["fault"] for r in read_records(io.BytesIO(archive))] == faults
     assert next(read_records(io.BytesIO(whole)))["payload"] == b"abc"

@@ -13,7 +13,7 @@ MATRICES = {
     "full": MIXED @ MIXED.T, "one entry": np.array([[3.0]]), "zeros": np.zeros((4, 4)), "equal eigenvalues": np.eye(6),
     "groups of equal ones": TURNED @ np.diag([5.0] * 10 + [1.0] * 15 + [0.0] * 5) @ TURNED.T, "rank one": np.ones((8, 8)),
     "close ones": TURNED @ np.diag(1 + np.arange(30) * 1e-13) @ TURNED.T, "negative": -np.diag(np.arange(5.0)),
-}
+}
 
 
 @pytest.mark.parametrize("name", MATRICES)

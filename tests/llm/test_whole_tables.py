@@ -142,7 +142,7 @@ def test_document_log_probabilities(spark, folder, docs):
             r["n_tokens"] == len(w) and r["n_known"] == sum(train[x] > 0 for x in w)
             and r["base_score"] == pytest.approx(sum(np.log10((train[x] + 0.1) / (total + 0.1 * (distinct + 1))) for x in w))
             for w in tokens[r["doc_id"]]
-        )
+        )
     # On texts it hasn't seen, the automaton does better than word counts alone.
     assert sum(r["score"] for r in got if r["held_out"]) > sum(r["base_score"] for r in got if r["held_out"])
 
