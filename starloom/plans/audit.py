@@ -127,7 +127,7 @@ class AuditLog:
         return {
             "job_id": job.job_id, "job_name": job.job_name, "log_date": job.log_date, "etl_start_time": job.start,
             "etl_end_time": job.end, "status": job.status, "event_seq": time.time_ns(),
-        }
+        }
 
     def start_job(self, job_name: str, log_date: dt.date) -> JobRecord:
         job = JobRecord(0, job_name, log_date, _now())
@@ -147,7 +147,7 @@ class AuditLog:
                 "step_id": s.step_id, "step_name": s.name, "step_index": s.index, "job_id": job.job_id, "job_name": job.job_name,
                 "log_date": job.log_date, "step_start_time": s.start, "step_end_time": s.end, "status": s.status, "rows_affected": s.rows,
             } for s in job.steps
-        ])
+        ])
         self.jobs.attach(job.job_id, [self._job_row(job)])
 
     def log_exception(self, job: JobRecord, step: StepRecord | None, exc: BaseException) -> None:
@@ -156,7 +156,7 @@ class AuditLog:
             "exception_id": number, "error_code": error_condition(exc), "error_message": str(exc).strip() or type(exc).__name__,
             "job_id": job.job_id, "job_name": job.job_name, "step_id": step and step.step_id, "step_name": step and step.name,
             "log_date": job.log_date,
-        })
+        })
 
 
 class StepRunner:

@@ -58,7 +58,7 @@ def sales_by_region_at_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return placed.groupBy(F.year("datetime_of_order").alias("year"), F.upper(F.trim("region")).alias("region")).agg(
         F.count_distinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("orders"),
         F.sum("total_order_value").alias("value"),
-    )
+    )
 
 
 # -- recommendations --------------------------------------------------------------------
@@ -85,7 +85,7 @@ def recommend_items(
     model = ALS(
         rank=rank, maxIter=8, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=seed,
         userCol="user_key", itemCol="item_key", ratingCol="times",
-    ).fit(ratings)
+    ).fit(ratings)
 
     # A customer with up to ``most`` items bought has ``per_customer`` others among the best ``per_customer + most``.
     highest, least, most, parts = people.agg(F.max("kinds")).first()[0], 0, 16, []
@@ -98,7 +98,7 @@ def recommend_items(
     chosen = best.groupBy("user_key").agg(
         F.slice(F.sort_array(F.collect_list(F.struct(F.col("rating").alias("score"), (-F.col("item_key")).alias("order"))), False), 1, per_customer)
         .alias("best")
-    )
+    )
     chosen = chosen.select("user_key", F.posexplode("best").alias("at", "b")).select(
         "user_key", (F.col("at") + 1).alias("rank"), (-F.col("b.order")).alias("item_key"), "b.score"
     )

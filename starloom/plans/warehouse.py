@@ -488,7 +488,7 @@ class Warehouse:
                     known.where("__kept IS NULL AND document_id IS NOT NULL").select(
                         self._code("document_id").alias("document_id"), "row_key", "start_date", "end_date"
                     ), "erased-versions",
-                )
+                )
 
                 def remember(current: TableVersion | None) -> Change:
                     return Change(self.store.write_candidate(ERASED, gone))

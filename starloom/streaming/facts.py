@@ -34,7 +34,7 @@ LINES_SCHEMA = (
 def run_line_header_join(
     spark: SparkSession, items_path: str, orders_path: str, out_root: str, files_per_batch: int | None = None,
     wait: str = "3 days",
-) -> str:
+) -> str:
     """Match lines that have arrived with their headers; returns the folder of matched and parked lines."""
     def stream(path: str, table: str, arrived: str) -> DataFrame:
         # The time of the micro-batch: it never runs backwards, so no row is late, and a repeated batch has the same.

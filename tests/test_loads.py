@@ -67,7 +67,7 @@ def test_log_tables_are_readable_without_rows(spark, lines, valid):
 def test_facts_without_a_resolvable_line(spark):
     source = write_source_dir(spark, {
         "b2b_orders": [(1, 7, dt.datetime(2021, 1, 1), None)], "b2b_order_items": [(10, 1, 5, 1, 2, 3, None)],
-    })
+    })
     warehouse = Warehouse.fresh(spark, keep_failed_candidates=True)
     for spec in (DIM_COMPANIES, DIM_COMPANY_PRODUCTS, DIM_CUSTOMERS):
         fields = ", ".join(f"{c} {spec.types[c]}" for c in spec.business_columns)
@@ -93,12 +93,12 @@ def test_history_faults(spark, sf_small, odd_dir):
     day = dt.date
     versions = [(1, day(1900, 1, 1), day(2020, 1, 1)), (1, day(2020, 1, 5), day(9999, 12, 31)),
                 (1, day(2021, 1, 1), day(2021, 2, 1)), (2, day(1900, 1, 1), day(2000, 1, 1)),
-                (2, day(2000, 1, 1), day(9999, 12, 31)), (3, day(2000, 1, 2), day(2000, 1, 1))]
+                (2, day(2000, 1, 1), day(9999, 12, 31)), (3, day(2000, 1, 2), day(2000, 1, 1))]
     df = spark.createDataFrame(versions, "document_id long, start_date date, end_date date")
     assert {tuple(r) for r in history_faults(df, ["document_id"]).collect()} == {
         (1, "gap", day(2020, 1, 1), day(2020, 1, 5)), (1, "overlap", day(2021, 1, 1), day(2021, 2, 1)),
         (3, "gap", day(1900, 1, 1), day(9999, 12, 31)),
-    }
+    }
     for folder in (sf_small, odd_dir):
         same, why = compare(
             quality.customer_history_faults(spark, folder), duckdb_views(folder), quality.CUSTOMER_HISTORY_FAULTS_SQL
@@ -114,7 +114,7 @@ def test_an_order_split_over_two_batches_has_one_total(spark):
         "companies": [(5, "S"), (7, "B")], "categories": [(1, "c")], "products": [(1, "p", 1)],
         "company_products": [(5, 1, "u", 1, 1)], "b2b_orders": [(1, 7, dt.datetime(2021, 1, 1), None)],
         "b2b_order_items": lines,
-    }))
+    }))
     warehouse, dims = Warehouse.fresh(spark), first_load_dims(source)
     for item in (10, 11, 11):  # the last batch is delivered twice
         batch = source.b2b_order_items.where(F.col("order_item_id") == item)

@@ -46,10 +46,10 @@ def test_lookup_in_history_equals_the_range_join(spark):
             end = b if chance.random() < 0.9 else (a + b) // 2  # some versions end before the next one starts
             versions.append((len(versions), key, start + dt.timedelta(a), start + dt.timedelta(end), f"v{a}"))
     facts = [(i, chance.choice([None, *range(10)]), dt.datetime(2020, 1, 1) + dt.timedelta(hours=chance.randrange(-99, 25_000)))
-             for i in range(3_000)]
+             for i in range(3_000)]
     dimension = spark.createDataFrame(versions, "row_key long, k long, start_date date, end_date date, name string")
     asked = spark.createDataFrame([*facts, (-1, 1, None)], "id long, customer long, at timestamp_ntz").withColumn("name", F.lit("own"))
     args = (asked, dimension, ["customer"], ["k"], "at", "found", [("name", "version_name")])
     one, other = (sorted(map(str, f(*args).select("id", "customer", "at", "name", "found", "version_name").collect()))
-                  for f in (lookup_version, lookup_in_history))
+                  for f in (lookup_version, lookup_in_history))
     assert one == other and len(one) == 3_001

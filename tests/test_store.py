@@ -118,7 +118,7 @@ def test_a_load_writes_active_and_newly_expired_versions_only(spark):
     assert history.columns == list(DIM_COMPANIES.columns) and dict(history.dtypes)["is_active"] == "tinyint"
     assert sorted((r.cuit_number, r.name) for r in history.where("is_active = 0").collect()) == [
         (0, "c0"), (0, "c0 2"), (1, "c1"), (1, "c1 2"), (2, "c2")
-    ]
+    ]
     plan = history.where("is_active = 1")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(is_active" in plan
 
@@ -142,7 +142,7 @@ def shop(spark):
         "companies": [(5, "S"), (7, "B")], "customers": people, "categories": [(1, "c")], "products": [(1, "p", 1)],
         "company_products": [(5, 1, "u", 1, 1)], "b2c_orders": [(i - 70, i, day, None) for i in (71, 72, 73)],
         "b2c_order_items": [(10 * i, i - 70, 5, 1, 2, 3, None) for i in (71, 72, 73)],
-    }))
+    }))
 
 
 def test_sales_load_again_after_an_erasure_and_no_name_is_left(spark, shop):
