@@ -16,12 +16,9 @@ _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "fal
 _NO_SPLIT = "\u0001"
 
 
-def write_log_csv(lines: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write raw lines as CSV under the header ``logs``; returns ``path``."""
-    df = lines.select("logs")
-    if single_file:
-        df = df.coalesce(1)
-    (df.write.mode("errorifexists").options(**_CSV_OPTIONS).option("quoteAll", "true")
+def write_log_csv(lines: DataFrame, path: str) -> str:
+    """Write raw lines as CSV; returns ``path``, a folder of part files that each have the header ``logs``."""
+    (lines.select("logs").write.mode("errorifexists").options(**_CSV_OPTIONS).option("quoteAll", "true")
      .option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
@@ -51,7 +48,7 @@ def append_raw_logs(lines: DataFrame, table_path: str) -> None:
 
 
 def ingest_log_file(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
-    """Read a CSV log file and append every data line to the raw log table.
+    """Read a CSV log file, or a folder of its parts, and append every data line to the raw log table.
 
     No deduplication and no trimming: repeated, blank and malformed lines are
     appended as they are.  Returns the raw table after the append.
