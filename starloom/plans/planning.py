@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.clock import ntz_literal
 from starloom.operators.keys import assign_keys
 from starloom.operators.lookup import lookup_in_history
+from starloom.operators.matching import best_items
 from starloom.operators.orders import B2C, CHANNELS, distinct_lines
 from starloom.operators.validity import rebuild_history
 from starloom.plans.sales import channel_orders
@@ -68,10 +68,9 @@ def recommend_items(
     """``user, rank, *item, score``: items that each customer has not bought and others of similar taste have.
 
     ``purchases`` holds one row per purchase.  Customers and items get factors by
-    alternating least squares on how often who bought what.  Spark compares
-    factors block by block and keeps only the best of each customer.  What a
-    customer bought is taken out afterwards, so more is asked for those who bought
-    much.  Customers without a purchase get the items bought most often, with a NULL
+    alternating least squares on how often who bought what.  Each customer is
+    compared only with items that can be among the best (``best_items``).
+    Customers without a purchase get the items bought most often, with a NULL
     score; customers who have bought every item get none.
     """
     purchases = purchases.where(" AND ".join(f"{c} IS NOT NULL" for c in (user, *item)))
@@ -79,7 +78,7 @@ def recommend_items(
     items = stored(assign_keys(bought.groupBy(*item).agg(F.sum("times").alias("sold")), item, key_col="item_key"), "items")
     if items.isEmpty():
         return customers.select(user).limit(0).crossJoin(items.select(*item)).selectExpr(user, "1 AS rank", *item, "CAST(NULL AS float) AS score")
-    people = stored(assign_keys(bought.groupBy(user).agg(F.count("*").alias("kinds")), [user], key_col="user_key"), "buyers")
+    people = stored(assign_keys(bought.select(user).distinct(), [user], key_col="user_key"), "buyers")
     ratings = bought.join(items, item).join(people, user)
     ratings = stored(ratings.select(F.col("user_key").cast("int"), F.col("item_key").cast("int"), "times"), "ratings")
     model = ALS(
@@ -87,16 +86,9 @@ def recommend_items(
         userCol="user_key", itemCol="item_key", ratingCol="times",
     ).fit(ratings)
 
-    # A customer with up to ``most`` items bought has ``per_customer`` others among the best ``per_customer + most``.
-    highest, least, most, parts = people.agg(F.max("kinds")).first()[0], 0, 16, []
-    while least < highest:
-        group = people.where((F.col("kinds") > least) & (F.col("kinds") <= most)).select(F.col("user_key").cast("int"))
-        best = model.recommendForUserSubset(group, per_customer + min(most, highest))
-        parts.append(best.select("user_key", F.inline("recommendations")))
-        least, most = most, most * 16
-    best = reduce(DataFrame.unionByName, parts).join(ratings, ["user_key", "item_key"], "left_anti")
+    best = best_items(model.userFactors, model.itemFactors, ratings, per_customer)
     chosen = best.groupBy("user_key").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct(F.col("rating").alias("score"), (-F.col("item_key")).alias("order"))), False), 1, per_customer)
+        F.slice(F.sort_array(F.collect_list(F.struct("score", (-F.col("item_key")).alias("order"))), False), 1, per_customer)
         .alias("best")
     )
     chosen = chosen.select("user_key", F.posexplode("best").alias("at", "b")).select(

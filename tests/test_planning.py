@@ -4,9 +4,11 @@ import datetime as dt
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import lookup_in_history, lookup_version
+from starloom.operators.matching import best_items, open_visits
 from starloom.plans.planning import recommend_items
 
 
@@ -31,6 +33,33 @@ def test_recommendations_follow_taste_and_beat_the_most_popular(spark):
     assert hits > 0.9 * len(taste) > 2 * baseline
 
 
+def test_best_items_equal_those_of_all_pairs(spark):
+    chance = np.random.default_rng(5)
+    items = (chance.normal(size=(300, 4)) / np.arange(1, 301)[:, None] ** 0.3).astype(np.float32)
+    people = chance.normal(size=(60, 4)).astype(np.float32)
+    people[7] = 0
+    bought = {(u, int(i)) for u in range(60) for i in chance.choice(300, 295 if u == 3 else 20, replace=False)}
+    frames = [spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "id int, features array<float>") for v in (people, items)]
+    got = {}
+    for r in best_items(*frames, spark.createDataFrame(sorted(bought), "user_key int, item_key int"), 6, head=20, part=50).collect():
+        assert (r.user_key, r.item_key) not in bought
+        assert abs(r.score - people[r.user_key] @ items[r.item_key]) < 1e-5
+        got.setdefault(r.user_key, {})[r.item_key] = r.score
+    for u, x in enumerate(people):
+        want = sorted((float(x @ v) for i, v in enumerate(items) if (u, i) not in bought), reverse=True)[:6]
+        assert np.allclose(sorted(got[u].values(), reverse=True)[:6], want, atol=1e-5)
+    assert len(got[3]) == 5
+
+
+def test_customers_meet_only_items_that_can_beat_what_was_found(spark):
+    people = spark.createDataFrame([(1, 1.0), (2, 1.0), (3, 0.0), (4, 1.0)], "user_key int, length double")
+    found = spark.createDataFrame([(1, 9, 0.9), (1, 8, 0.6), (2, 9, 0.3), (2, 8, 0.2), (3, 9, 0.0), (3, 8, 0.0), (4, 9, 0.9)],
+                                  "user_key int, item_key int, score float")
+    parts = spark.createDataFrame([(1, 0.5), (2, 0.1)], "part long, longest double")
+    got = sorted((r.user_key, r.part) for r in open_visits(people, found, parts, 2).collect())
+    assert got == [(2, 1), (4, 1), (4, 2)]  # customer 4 has found one item only
+
+
 def test_no_purchases_give_no_recommendations(spark):
     purchases = spark.createDataFrame([], "customer long, product long")
     got = recommend_items(purchases, spark.createDataFrame([(1,)], "customer long"), "customer", ["product"])
